@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_index, month_of, percent_label
+from .facts import CUSTOMER_REGIONS_SQL, SALES_SELECTION_SQL
 from .quantiles import exact_quantile
 
 SEGMENT_VIP = "VIP"
@@ -185,3 +186,45 @@ SELECT r.*, CASE
   ELSE 'Comum' END AS segment
 FROM r, q
 """
+
+_COHORT_REVENUE_TEMPLATE = """
+WITH s AS ({sel}),
+f AS (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort FROM s GROUP BY 1)
+SELECT f.cohort,
+       CAST(date_diff('month', f.cohort, date_trunc('month', s.order_date)::DATE) AS INTEGER) AS period,
+       count(DISTINCT s.customer_id) AS customers, sum(s.revenue) AS revenue
+FROM s JOIN f USING (customer_id) GROUP BY 1, 2
+"""
+
+_SEGMENT_MIX_TEMPLATE = """
+SELECT segment, count(*) AS customers, count(*) / sum(count(*)) OVER () AS share
+FROM ({segments}) GROUP BY 1
+"""
+
+_SEGMENT_BY_REGION_TEMPLATE = """
+SELECT s.segment, r.region, count(*) AS customers, sum(s.monetary) AS revenue
+FROM ({segments}) s LEFT JOIN ({regions}) r USING (customer_id) GROUP BY 1, 2
+"""
+
+_CUSTOMER_PROFILE_TEMPLATE = """
+WITH s AS ({sel}),
+p AS (SELECT customer_id, any_value(customer_name) AS name, min(order_date) AS first_order,
+             max(order_date) AS last_order, count(DISTINCT order_id) AS orders,
+             sum(revenue) AS revenue FROM s GROUP BY 1)
+SELECT p.customer_id, p.name, p.first_order, p.last_order, p.orders, p.revenue,
+       date_trunc('month', p.first_order)::DATE AS cohort, g.segment, r.region
+FROM p LEFT JOIN ({segments}) g USING (customer_id) LEFT JOIN ({regions}) r USING (customer_id)
+"""
+
+# Reference SQL (DuckDB) for the customer reports, over the default selection.
+CUSTOMER_COHORTS_SQL = _COHORTS_TEMPLATE.format(sel=SALES_SELECTION_SQL)
+COHORT_COUNTS_SQL = _COHORT_COUNTS_TEMPLATE.format(cohorts=CUSTOMER_COHORTS_SQL)
+COHORT_RETENTION_SQL = _COHORT_RETENTION_TEMPLATE.format(counts=COHORT_COUNTS_SQL)
+COHORT_REVENUE_SQL = _COHORT_REVENUE_TEMPLATE.format(sel=SALES_SELECTION_SQL)
+RFM_SCORES_SQL = _RFM_TEMPLATE.format(sel=SALES_SELECTION_SQL)
+RFM_SEGMENTS_SQL = _RFM_SEGMENTS_TEMPLATE.format(rfm=RFM_SCORES_SQL)
+SEGMENT_MIX_SQL = _SEGMENT_MIX_TEMPLATE.format(segments=RFM_SEGMENTS_SQL)
+SEGMENT_BY_REGION_SQL = _SEGMENT_BY_REGION_TEMPLATE.format(segments=RFM_SEGMENTS_SQL,
+                                                           regions=CUSTOMER_REGIONS_SQL)
+CUSTOMER_PROFILE_SQL = _CUSTOMER_PROFILE_TEMPLATE.format(
+    sel=SALES_SELECTION_SQL, segments=RFM_SEGMENTS_SQL, regions=CUSTOMER_REGIONS_SQL)

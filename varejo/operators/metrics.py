@@ -173,3 +173,18 @@ SELECT day, pow(1.12, date_diff('day', (SELECT min(day) FROM d), day) / 365.25)
          AS revenue_deflated
 FROM d
 """
+
+DAY_SNAPSHOT_SQL = _CLEAN_LINES + """
+, d AS (SELECT max(order_date) AS day FROM cl),
+m AS (SELECT coalesce(sum(revenue), 0) AS revenue, count(DISTINCT order_id) AS orders,
+             count(DISTINCT customer_id) AS active_customers
+      FROM cl WHERE order_date = (SELECT day FROM d)),
+t AS (SELECT p.name FROM cl JOIN shop_product p ON p.id = cl.product_id
+      GROUP BY p.name ORDER BY sum(cl.quantity) DESC, p.name DESC LIMIT 1)
+SELECT (SELECT day FROM d) AS day, m.revenue, m.orders, m.active_customers,
+       CASE WHEN m.revenue <> 0 AND m.orders <> 0
+            THEN CAST(m.revenue AS DOUBLE) / m.orders END AS ticket,
+       (SELECT name FROM t) AS top_product,
+       substr((SELECT name FROM t), 1, 20) || '...' AS top_label
+FROM m
+"""

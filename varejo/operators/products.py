@@ -244,3 +244,61 @@ SELECT 'product' AS kind, id,
             ELSE 1.0 END AS weight
 FROM shop_product
 """
+
+_LIFECYCLE_REASONS_TEMPLATE = """
+WITH c AS ({catalog})
+SELECT product_id, name, category, lifecycle,
+  CASE coalesce(lifecycle, 'Stable')
+    WHEN 'Viral' THEN CASE
+      WHEN quantity > 1000 THEN 'Alto volume: ' || format('{{:,}}', quantity) || ' unidades'
+      WHEN unit_price_sum > 50000 THEN 'Alto faturamento: R$ ' || format('{{:,}}', CAST(round_even(unit_price_sum, 0) AS BIGINT))
+      ELSE 'Tendência crescente' END
+    WHEN 'Stable' THEN CASE
+      WHEN quantity > 500 THEN 'Volume consistente: ' || format('{{:,}}', quantity) || ' unidades'
+      WHEN unit_price_sum > 20000 THEN 'Faturamento estável: R$ ' || format('{{:,}}', CAST(round_even(unit_price_sum, 0) AS BIGINT))
+      ELSE 'Desempenho previsível' END
+    ELSE CASE
+      WHEN quantity < 100 THEN 'Baixo volume: ' || format('{{:,}}', quantity) || ' unidades'
+      ELSE 'Vendas em declínio: ' || format('{{:,}}', quantity) || ' unidades' END
+  END AS reason
+FROM c
+"""
+
+_PICK_WEIGHTS_TEMPLATE = """
+SELECT 'product' AS kind, id,
+       CASE lifecycle WHEN 'Viral' THEN 5.0 WHEN 'Stable' THEN 1.0 WHEN 'Obsolete' THEN 0.1
+            ELSE 1.0 END AS weight
+FROM shop_product
+UNION ALL
+SELECT 'customer', customer_id,
+       CASE segment WHEN 'VIP' THEN 15.0 WHEN 'Leal' THEN 5.0 ELSE 1.0 END
+FROM ({segments})
+"""
+
+
+def _reference_sql():
+    from .customers import RFM_SEGMENTS_SQL
+    from .facts import SALES_FACT_SQL, SALES_SELECTION_SQL
+    sales = _PRODUCT_SALES_TEMPLATE.format(fact=SALES_FACT_SQL)
+    catalog = _CATALOG_SALES_TEMPLATE.format(sales=sales)
+    pairs = _BASKET_PAIRS_TEMPLATE.format(sel=SALES_SELECTION_SQL)
+    return {
+        "PRODUCT_SALES_SQL": sales,
+        "CATALOG_SALES_SQL": catalog,
+        "LIFECYCLE_REASONS_SQL": _LIFECYCLE_REASONS_TEMPLATE.format(catalog=catalog),
+        "TOP_PRODUCTS_SQL": _TOP_PRODUCTS_TEMPLATE.format(sel=SALES_SELECTION_SQL),
+        "BASKET_PAIRS_SQL": pairs,
+        "TOP_PAIRS_SQL": _TOP_PAIRS_TEMPLATE.format(pairs=pairs),
+        "PICK_WEIGHTS_SQL": _PICK_WEIGHTS_TEMPLATE.format(segments=RFM_SEGMENTS_SQL),
+    }
+
+
+# Reference SQL (DuckDB) for the product reports.
+_SQL = _reference_sql()
+PRODUCT_SALES_SQL = _SQL["PRODUCT_SALES_SQL"]
+CATALOG_SALES_SQL = _SQL["CATALOG_SALES_SQL"]
+LIFECYCLE_REASONS_SQL = _SQL["LIFECYCLE_REASONS_SQL"]
+TOP_PRODUCTS_SQL = _SQL["TOP_PRODUCTS_SQL"]
+BASKET_PAIRS_SQL = _SQL["BASKET_PAIRS_SQL"]
+TOP_PAIRS_SQL = _SQL["TOP_PAIRS_SQL"]
+PICK_WEIGHTS_SQL = _SQL["PICK_WEIGHTS_SQL"]

@@ -333,3 +333,23 @@ FROM (SELECT DISTINCT * FROM shop_order)
 UNION ALL SELECT 'item', i.id, 'Order ' || CAST(i.order_id AS VARCHAR) || ' - ' || p.name
 FROM (SELECT DISTINCT * FROM shop_order_item) i LEFT JOIN shop_product p ON p.id = i.product_id
 """
+
+
+def _column_violations_sql() -> str:
+    from ..sources.schemas import SCHEMAS
+    parts = []
+    for tbl in STORE_TABLES:
+        src = f"(SELECT DISTINCT * FROM {tbl})"
+        for f in SCHEMAS[tbl].fields:
+            parts.append(f"SELECT '{tbl}' AS tbl, id, 'not_null:{f.name}' AS rule FROM {src} "
+                         f"WHERE {f.name} IS NULL")
+        for c, n in MAX_LENGTHS[tbl].items():
+            parts.append(f"SELECT '{tbl}', id, 'max_length:{c}' FROM {src} WHERE length({c}) > {n}")
+        for c, allowed in CHOICES[tbl].items():
+            vals = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{tbl}', id, 'choice:{c}' FROM {src} WHERE {c} NOT IN ({vals})")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the column rules, generated from the same rule tables.
+COLUMN_VIOLATIONS_SQL = _column_violations_sql()

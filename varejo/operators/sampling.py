@@ -174,3 +174,12 @@ def assign_keys(feed: DataFrame) -> DataFrame:
     line_keys = dense_keys(events, "event_id", "new_line_id")
     return (events.join(order_keys, "order_id", "left").join(line_keys, "event_id")
             .select("event_id", "order_id", "new_order_id", "new_line_id"))
+
+
+CAP_PER_CUSTOMER_SQL = """
+SELECT id, customer_id, order_date, seq FROM (
+  SELECT id, customer_id, order_date,
+         CAST(row_number() OVER (PARTITION BY customer_id ORDER BY order_date, id) AS INTEGER) AS seq
+  FROM (SELECT DISTINCT * FROM shop_order) WHERE customer_id IS NOT NULL)
+WHERE seq <= 30
+"""

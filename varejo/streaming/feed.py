@@ -187,3 +187,35 @@ def batch_daily_metrics(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
                         (F.col("unit_price") * F.col("quantity")).alias("revenue"),
                         utc_day(F.col("ts")).alias("day"))
     return daily_from_lines(lines)
+
+
+# Reference SQL (DuckDB): the final tables of the streams, computed in batch.
+_FEED_LINES = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM shop_line_feed),
+ok AS (SELECT * FROM ev WHERE lower(trim(status)) = 'completed' AND quantity > 0)
+"""
+
+STREAM_LINE_INGEST_SQL = "SELECT DISTINCT ON (event_id) * FROM shop_line_feed"
+
+STREAM_DAILY_METRICS_SQL = _FEED_LINES + """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, sum(unit_price * quantity) AS revenue,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS active_customers,
+       CASE WHEN sum(unit_price * quantity) <> 0
+            THEN CAST(sum(unit_price * quantity) AS DOUBLE) / count(DISTINCT order_id) END AS ticket
+FROM ok WHERE unit_price >= 0 AND NOT (arrived_at > ts + INTERVAL 1 DAY)
+GROUP BY 1
+"""
+
+STREAM_PRODUCT_LEADERBOARD_SQL = _FEED_LINES + """
+SELECT CAST(row_number() OVER (ORDER BY quantity DESC, name DESC) AS INTEGER) AS rank, name, quantity
+FROM (SELECT p.name, sum(ok.quantity)::BIGINT AS quantity FROM ok JOIN shop_product p
+      ON p.id = ok.product_id GROUP BY 1)
+ORDER BY quantity DESC, name DESC LIMIT 10
+"""
+
+STREAM_REGIONAL_TOTALS_SQL = _FEED_LINES + """
+, r(region) AS (VALUES ('Sudeste'), ('Sul'), ('Nordeste'), ('Centro-Oeste'), ('Norte')),
+t AS (SELECT trim(c.region) AS region, sum(ok.unit_price * ok.quantity) AS revenue
+      FROM ok JOIN shop_customer c ON c.id = ok.customer_id WHERE ok.unit_price >= 0 GROUP BY 1)
+SELECT r.region, coalesce(t.revenue, 0) AS revenue FROM r LEFT JOIN t USING (region)
+"""
