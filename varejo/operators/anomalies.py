@@ -5,15 +5,19 @@ Isolation forest (Liu, Ting and Zhou, 2008), distributed:
 
 1. Sampling.  Each tree t needs a uniform sample of psi = min(256, n) rows
    without replacement.  Every row draws a hash-uniform u(seed, t, key) per
-   tree; rows whose u falls under a small threshold (about 2 psi / n) become
-   candidates of that tree, and each tree keeps its psi smallest draws.  The
-   candidate table has about 2 psi rows per tree whatever n is.
+   tree; rows whose u falls under a small threshold (about 1.4 psi / n)
+   become candidates of that tree, and each tree keeps its psi smallest
+   draws.  The candidate table has about 1.4 psi rows per tree whatever n
+   is, and a gate draw per row skips the per-tree draws for almost all rows.
 2. Fitting.  ``applyInPandas`` grouped by tree builds each tree from its
    bounded sample with NumPy (random feature, random split between the
    node's minimum and maximum, depth limit ceil(log2 psi)).
 3. Scoring.  The forest (at most 2 psi nodes per tree) is broadcast and every
    row is scored in Arrow batches with ``mapInPandas``: score =
-   2 ^ (-E[h(x)] / c(psi)); higher means more anomalous.
+   2 ^ (-E[h(x)] / c(psi)); higher means more anomalous.  A row outside a
+   tree's sample range in some feature counts as isolated by that tree's
+   first split (path length 1); otherwise a huge value would follow the
+   path of the sample's own extreme and look ordinary.
 4. Labels.  Rows scoring above the exact 99th percentile of all scores get
    -1, the others 1.
 """
@@ -30,6 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .quantiles import exact_quantiles
 
 # The tree fitting and scoring functions run in Python workers.  Shipping
@@ -105,18 +110,26 @@ def fit_forest(df: DataFrame, features=FEATURES, key: str = "item_id", n: int |
     if n is None:
         n = df.count()
     psi = min(max_samples, n)
-    thr = min(1.0, (2.0 * psi + 10.0 * math.sqrt(psi) + 20.0) / max(n, 1))
+    # Each row is a candidate of tree t with probability thr, independently
+    # per row, so about psi + 6 sqrt(psi) + 20 candidates per tree: more than
+    # psi except with negligible probability.  A first draw per row gates
+    # the per-tree draws, so at scale almost every row costs one hash.
+    thr = min(1.0, (psi + 6.0 * math.sqrt(psi) + 20.0) / max(n, 1))
+    gate = min(1.0, n_trees * thr)
+    thr_t = thr / gate
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
-    def draw(t):
-        h = F.xxhash64(F.lit(seed), F.lit("isolation_tree"), t, F.col(key))
+    def draw(tag, t=None):
+        parts = [F.lit(seed), F.lit(tag)] + ([t] if t is not None else []) + [F.col(key)]
+        h = F.xxhash64(*parts)
         return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
 
     cand = (df.select(key, *[F.col(c).cast("double").alias(c) for c in feats])
+            .where(draw("isolation_gate") < F.lit(gate))
             .withColumn("_trees", F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                                           lambda t: draw(t) < F.lit(thr)))
+                                           lambda t: draw("isolation_pick", t) < F.lit(thr_t)))
             .select("*", F.explode("_trees").alias("tree")).drop("_trees")
-            .withColumn("_u", draw(F.col("tree"))))
+            .withColumn("_u", draw("isolation_order", F.col("tree"))))
     sample = (cand.withColumn("_rn", F.row_number().over(
         Window.partitionBy("tree").orderBy("_u", key)))
         .where(F.col("_rn") <= psi).drop("_rn", "_u"))
@@ -126,12 +139,16 @@ def fit_forest(df: DataFrame, features=FEATURES, key: str = "item_id", n: int |
         rng = np.random.default_rng([seed, tree])
         x = pdf[feats].to_numpy(dtype=float)
         f, t, lft, rgt, size, depth = _fit_tree(x, rng, max_depth)
-        return pd.DataFrame({"tree": tree, "node": np.arange(len(f)), "feature": f,
-                             "threshold": t, "left": lft, "right": rgt, "size": size,
-                             "depth": depth})
+        out = pd.DataFrame({"tree": tree, "node": np.arange(len(f)), "feature": f,
+                            "threshold": t, "left": lft, "right": rgt, "size": size,
+                            "depth": depth})
+        # The sample's range in every feature, kept on the root row.
+        out["lo"] = [list(x.min(axis=0))] + [[] for _ in range(len(f) - 1)]
+        out["hi"] = [list(x.max(axis=0))] + [[] for _ in range(len(f) - 1)]
+        return out
 
     schema = ("tree int, node int, feature int, threshold double, left int, right int, "
-              "size int, depth int")
+              "size int, depth int, lo array<double>, hi array<double>")
     nodes = sample.groupBy("tree").applyInPandas(fit, schema)
     out = nodes.toPandas()
     out.attrs["psi"] = psi
@@ -139,18 +156,30 @@ def fit_forest(df: DataFrame, features=FEATURES, key: str = "item_id", n: int |
     return out
 
 
-def _pack(nodes: pd.DataFrame):
-    trees = []
-    for _, g in nodes.sort_values(["tree", "node"]).groupby("tree"):
-        trees.append(tuple(g[c].to_numpy() for c in
-                           ("feature", "threshold", "left", "right", "size", "depth")))
-    return trees
+def _pack(nodes: pd.DataFrame) -> dict:
+    """The forest as (trees x nodes) arrays, padded with leaves."""
+    n_trees = int(nodes["tree"].max()) + 1
+    width = int(nodes["node"].max()) + 1
+    out = {"feature": np.full((n_trees, width), -1, dtype=np.int64),
+           "threshold": np.zeros((n_trees, width)),
+           "left": np.zeros((n_trees, width), dtype=np.int64),
+           "right": np.zeros((n_trees, width), dtype=np.int64),
+           "size": np.zeros((n_trees, width)),
+           "depth": np.zeros((n_trees, width))}
+    t = nodes["tree"].to_numpy()
+    k = nodes["node"].to_numpy()
+    for c in out:
+        out[c][t, k] = nodes[c].to_numpy()
+    roots = nodes[nodes["node"] == 0].sort_values("tree")
+    out["lo"] = np.stack([np.asarray(v, dtype=float) for v in roots["lo"]])
+    out["hi"] = np.stack([np.asarray(v, dtype=float) for v in roots["hi"]])
+    return out
 
 
 def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
                key: str = "item_id") -> DataFrame:
     """Adds ``score`` to every row by walking the broadcast forest in Arrow
-    batches."""
+    batches: all trees advance together, one level per step."""
     feats = list(features)
     spark = df.sparkSession
     psi = nodes.attrs["psi"]
@@ -159,29 +188,35 @@ def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
     c_psi = float(average_path_length([psi])[0]) or 1.0
 
     def score(batches):
-        trees = forest.value
+        f = forest.value
+        n_trees = f["feature"].shape[0]
+        trees = np.arange(n_trees)[None, :]
         for pdf in batches:
             x = pdf[feats].to_numpy(dtype=float)
-            total = np.zeros(len(pdf))
-            for f, t, lft, rgt, size, depth in trees:
-                node = np.zeros(len(pdf), dtype=np.int64)
-                for _ in range(max_depth + 1):
-                    feat = f[node]
-                    internal = feat >= 0
-                    if not internal.any():
-                        break
-                    xi = x[np.arange(len(pdf)), np.where(internal, feat, 0)]
-                    go_left = xi < t[node]
-                    nxt = np.where(go_left, lft[node], rgt[node])
-                    node = np.where(internal, nxt, node)
-                total += depth[node] + average_path_length(size[node])
+            rows = np.arange(len(pdf))[:, None]
+            node = np.zeros((len(pdf), n_trees), dtype=np.int64)
+            for _ in range(max_depth + 1):
+                feat = f["feature"][trees, node]
+                internal = feat >= 0
+                if not internal.any():
+                    break
+                xi = x[rows, np.where(internal, feat, 0)]
+                nxt = np.where(xi < f["threshold"][trees, node],
+                               f["left"][trees, node], f["right"][trees, node])
+                node = np.where(internal, nxt, node)
+            h = f["depth"][trees, node] + average_path_length(f["size"][trees, node])
+            # A value beyond the tree's sample range in any feature would be
+            # cut off by the first split drawn over the extended range, so the
+            # row is isolated at depth 1 in that tree.
+            outside = ((x[:, None, :] < f["lo"][None, :, :])
+                       | (x[:, None, :] > f["hi"][None, :, :])).any(axis=2)
+            h = np.where(outside, 1.0, h)
             out = pdf[[key]].copy()
-            out["score"] = np.power(2.0, -(total / len(trees)) / c_psi)
+            out["score"] = np.power(2.0, -h.mean(axis=1) / c_psi)
             yield out
 
     base = df.select(key, *[F.col(c).cast("double").alias(c) for c in feats])
-    scored = base.mapInPandas(score, f"{key} long, score double")
-    return scored
+    return base.mapInPandas(score, f"{key} long, score double")
 
 
 def isolation_forest(df: DataFrame, features=FEATURES, key: str = "item_id",
@@ -204,7 +239,7 @@ def isolation_forest(df: DataFrame, features=FEATURES, key: str = "item_id",
     nodes = fit_forest(rows, feats, key, n, n_trees, max_samples, seed)
     # Scores feed both the cut and the labels, so they are materialised once
     # in the shared checkpoint folder instead of being recomputed.
-    scored = score_rows(rows, nodes, feats, key).checkpoint()
+    scored = materialize(score_rows(rows, nodes, feats, key))
     cut = exact_quantiles(scored, {"q": "score"}, 1.0 - contamination)["q"]
     return scored.withColumn("label", F.when(F.col("score") > F.lit(cut), -1).otherwise(1)
                              .cast("int"))

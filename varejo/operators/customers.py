@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import month_index, month_of, percent_label
 from .facts import CUSTOMER_REGIONS_SQL, SALES_SELECTION_SQL
+from ..session import materialize
 from .quantiles import exact_quantile
 
 SEGMENT_VIP = "VIP"
@@ -91,12 +92,14 @@ def rfm(sel: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
 
     ``as_of`` defaults to the selection's last order day, one scalar.
     """
-    per = sel.groupBy("customer_id").agg(
+    # One row per customer; materialised because the reference day, the
+    # 95th percentile of monetary value and the segments all read it.
+    per = materialize(sel.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
-        F.sum("revenue").alias("monetary"))
+        F.sum("revenue").alias("monetary")))
     if as_of is None:
-        as_of = sel.agg(F.max("order_date")).first()[0]
+        as_of = per.agg(F.max("_last")).first()[0]
     ref = F.lit(as_of).cast("date")
     return per.select("customer_id", F.datediff(ref, "_last").cast("int").alias("recency"),
                       "frequency", "monetary")

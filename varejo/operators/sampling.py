@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import LIFECYCLE_WEIGHTS, lookup_weight, uniform
+from ..session import materialize
 from .facts import distinct_rows
 
 DEFAULT_PERSONAS = (("OneTime", 0.7), ("Leal", 0.2), ("VIP", 0.1))
@@ -148,11 +149,10 @@ def dense_keys(df: DataFrame, key: str, out: str, partitions: int | None = None)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     mask = (1 << 33) - 1
-    ranged = (keys.repartitionByRange(n_parts, key).sortWithinPartitions(key)
+    ranged = materialize(keys.repartitionByRange(n_parts, key).sortWithinPartitions(key)
               .withColumn("_mono", F.monotonically_increasing_id())
               .select(key, F.shiftright("_mono", 33).alias("_part"),
-                      (F.col("_mono").bitwiseAND(F.lit(mask)) + 1).alias("_pos"))
-              .checkpoint())
+                      (F.col("_mono").bitwiseAND(F.lit(mask)) + 1).alias("_pos")))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

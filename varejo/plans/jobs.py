@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import anomalies, facts, finance, forecast, metrics, products, quality
 from ..operators import customers as cust
+from ..session import materialize
 from ..sources import sinks
 from ..sources.schemas import STORE_TABLES
 from ..sources.tables import Store
@@ -62,7 +63,7 @@ def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False)
     """
     spark = store.spark
     tables = _store_tables(store)
-    violations = quarantine_rules(tables).checkpoint()
+    violations = materialize(quarantine_rules(tables))
     bad = violations.select("tbl", "id").distinct()
     clean = {}
     for tbl in STORE_TABLES:
@@ -70,23 +71,31 @@ def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False)
         ids = bad.where(F.col("tbl") == tbl).select(F.col("id").alias("_bad"))
         clean[tbl] = d.join(ids, d["id"].eqNullSafe(ids["_bad"]), "left_anti")
     if not (only_if_empty and sinks.holds_data(spark, dest)):
-        quarantined = violations.groupBy("tbl", "id").agg(
+        quarantine = violations.groupBy("tbl", "id").agg(
             F.sort_array(F.collect_set("rule")).alias("rules"))
-        base = sinks.publish_tables(spark, {**clean, "quarantine": quarantined}, dest)
+        base = sinks.publish_tables(spark, {**clean, "quarantine": quarantine}, dest)
         published = {t: spark.read.parquet(f"{base}/{t}") for t in STORE_TABLES}
     else:
         published = clean
-    parts = []
-    for tbl in STORE_TABLES:
-        raw = tables[tbl].agg(F.count(F.lit(1)).alias("rows_read"))
-        dist = facts.distinct_rows(tables[tbl]).agg(F.count(F.lit(1)).alias("rows_distinct"))
-        q = bad.where(F.col("tbl") == tbl).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-        pub = published[tbl].agg(F.count(F.lit(1)).alias("rows_published"))
-        row = raw.first()[0], dist.first()[0], q.first()[0], pub.first()[0]
-        parts.append((tbl, *row))
+    # Three count jobs, each a union over the four tables, and one grouped
+    # count of the quarantined keys.
+    def counts(frames: dict) -> dict:
+        parts = [frames[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("tbl"), "n")
+                 for t in STORE_TABLES]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return {r["tbl"]: r["n"] for r in union.collect()}
+
+    read = counts(tables)
+    distinct = counts({t: facts.distinct_rows(tables[t]) for t in STORE_TABLES})
+    quarantined = {r["tbl"]: r["n"] for r in
+                   bad.groupBy("tbl").agg(F.count(F.lit(1)).alias("n")).collect()}
+    pub = counts(published)
+    rows = [(t, read[t], distinct[t], quarantined.get(t, 0), pub[t]) for t in STORE_TABLES]
     return spark.createDataFrame(
-        parts, "tbl string, rows_read bigint, rows_distinct bigint, rows_quarantined bigint, "
-               "rows_published bigint")
+        rows, "tbl string, rows_read bigint, rows_distinct bigint, rows_quarantined bigint, "
+              "rows_published bigint")
 
 
 def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime,
@@ -99,7 +108,7 @@ def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime,
     overwrite); the leaderboard and regional totals are replaced whole.
     Returns the daily metrics.
     """
-    lines = metrics.completed_lines(store.orders, store.items).checkpoint()
+    lines = materialize(metrics.completed_lines(store.orders, store.items))
     daily = metrics.daily_metrics(lines)
     active = metrics.active_customers(lines)
     board = products.product_leaderboard(
@@ -127,10 +136,10 @@ def read_metric_store(spark: SparkSession, dest: str, table: str = "daily_metric
 def anomaly_report(sel: DataFrame, dest: str, seed: int = 42) -> tuple[DataFrame, int, str]:
     """Flags lines with the isolation forest, explains each flag and writes
     the report as one CSV file.  Returns (report, flagged count, csv path)."""
-    feats = anomalies.anomaly_features(sel).checkpoint()
+    feats = materialize(anomalies.anomaly_features(sel))
     flags = anomalies.isolation_forest(feats, seed=seed)
     cats = anomalies.categorize_anomalies(feats)
-    report = anomalies.anomaly_export(flags, sel, cats).checkpoint()
+    report = materialize(anomalies.anomaly_export(flags, sel, cats))
     path = sinks.export_csv(report, f"{dest}/anomaly_report")
     return report, report.count(), path
 
@@ -144,10 +153,11 @@ def dashboard_extract(store: Store, dest: str, start=None, end=None,
     figure with its row count.
     """
     spark = store.spark
-    fact = facts.sales_fact(store.orders, store.items, store.products, store.customers,
-                            store.state_regions).checkpoint()
+    fact = materialize(facts.sales_fact(store.orders, store.items, store.products,
+                                        store.customers, store.state_regions))
     from ..functions import REGIONS
-    sel = facts.filter_sales(fact, start, end, REGIONS if regions is None else regions).checkpoint()
+    sel = materialize(facts.filter_sales(fact, start, end,
+                                         REGIONS if regions is None else regions))
     regions_df = facts.customer_region_table(store.customers, store.state_regions)
     cohorts = cust.assign_cohort(sel)
     counts = cust.cohort_counts(cohorts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import anomalies, calendar, facts, finance, forecast, metrics, products
 from ..operators import customers as cust
 from ..operators import quality, quantiles, sampling
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.schemas import SHOP_LINE_FEED, STORE_TABLES
 from ..sources.tables import load_tables
 from ..streaming import feed
@@ -261,9 +261,20 @@ def _quantile_inputs(fact: DataFrame):
 
 
 def revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact 95th percentiles of customer revenue and line measures."""
-    fact = fact_of(spark, base_dir)
-    rows = [(name, quantiles.exact_quantile(df, c, 0.95)) for name, df, c in _quantile_inputs(fact)]
+    """Exact 95th percentiles of customer revenue and line measures.
+
+    The three line measures share one pass over the (materialised) lines;
+    customer revenue is ranked over the per-customer totals.
+    """
+    lines = materialize(fact_of(spark, base_dir).select("customer_id", "quantity",
+                                                        "unit_price", "revenue"))
+    per_customer = materialize(lines.groupBy("customer_id").agg(F.sum("revenue").alias("v")))
+    q = quantiles.exact_quantiles(lines, {"line_quantity": "quantity",
+                                          "line_unit_price": "unit_price",
+                                          "line_revenue": "revenue"}, 0.95)
+    q["customer_revenue"] = quantiles.exact_quantile(per_customer, "v", 0.95)
+    rows = [(m, q[m]) for m in ("customer_revenue", "line_quantity", "line_unit_price",
+                                "line_revenue")]
     return spark.createDataFrame(rows, "measure string, p95 double")
 
 
@@ -390,13 +401,16 @@ def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Anomalies --------------------------------------------------------------------
 
+def _anomaly_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return materialize(anomalies.anomaly_features(selection_of(spark, base_dir)))
+
+
 def isolation_forest_flags(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    feats = anomalies.anomaly_features(selection_of(spark, base_dir))
-    return anomalies.isolation_forest(feats, seed=seed)
+    return anomalies.isolation_forest(_anomaly_lines(spark, base_dir), seed=seed)
 
 
 def anomaly_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return anomalies.categorize_anomalies(anomalies.anomaly_features(selection_of(spark, base_dir)))
+    return anomalies.categorize_anomalies(_anomaly_lines(spark, base_dir))
 
 
 def anomaly_export(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:

@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage (an eager checkpoint in the
+    shared checkpoint folder).
+
+    Used for small intermediate results that feed several actions, such as
+    per-customer aggregates behind a quantile and the rows they segment: the
+    joins above them run once, and a lost executor does not force their
+    recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
