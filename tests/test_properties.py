@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from varejo.operators import calendar, facts, forecast, quantiles, sampling
+from varejo.operators import calendar, facts, quantiles, sampling
 from varejo.plans import reports
 from varejo.sources.tables import load_tables
 

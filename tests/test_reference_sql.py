@@ -26,6 +26,8 @@ CASES = {
     "state_summary": (reports.state_summary, finance.STATE_SUMMARY_SQL),
     "top_states": (reports.top_states, finance.TOP_STATES_SQL),
     "weekly_revenue": (reports.weekly_revenue, finance.WEEKLY_REVENUE_SQL),
+    "channel_summary": (reports.channel_summary, finance.CHANNEL_SUMMARY_SQL),
+    "delivery_lead_times": (reports.delivery_lead_times, finance.DELIVERY_LEAD_TIMES_SQL),
     "customer_cohorts": (reports.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
     "cohort_counts": (reports.cohort_counts, customers.COHORT_COUNTS_SQL),
     "cohort_retention": (reports.cohort_retention, customers.COHORT_RETENTION_SQL),
@@ -76,7 +78,8 @@ CASES = {
 }
 
 # Reports whose row order is part of their result.
-ORDERED = {"product_catalog", "top_states", "monthly_trend", "weekly_revenue"}
+ORDERED = {"product_catalog", "top_states", "monthly_trend", "weekly_revenue",
+           "delivery_lead_times"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import month_of, safe_ratio, week_ending
 from .facts import SALES_SELECTION_SQL, clean_lines, distinct_rows
 
+
 def _zero(dtype: str):
     return F.lit(0).cast(dtype)
 
@@ -115,6 +116,35 @@ def bi_sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame,
             .orderBy(F.desc("month"), F.desc("revenue")))
 
 
+def channel_summary(sel: DataFrame) -> DataFrame:
+    """Per stored order channel (null is its own group): revenue, distinct
+    orders and buyers, and average ticket; largest revenue first."""
+    return (sel.groupBy("channel")
+            .agg(F.sum("revenue").alias("revenue"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("customer_id").alias("customers"))
+            .withColumn("ticket", safe_ratio("revenue", "orders"))
+            .orderBy(F.desc("revenue"), F.asc_nulls_last("channel")))
+
+
+def delivery_lead_times(orders: DataFrame, statuses=("Completed",), p: float = 0.95) -> DataFrame:
+    """Per order month: distinct orders in ``statuses`` delivered on or after
+    their order day, and the mean and exact ``p`` quantile of days to delivery.
+
+    Days to delivery take few distinct values, so the exact per-month
+    percentile holds a small value-count map per group whatever the volume.
+    """
+    from ..functions import is_status
+    d = (distinct_rows(orders.where(is_status("status", statuses)))
+         .where(F.col("delivery_date") >= F.col("order_date"))
+         .withColumn("_days", F.datediff("delivery_date", "order_date")))
+    return (d.groupBy(month_of("order_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.avg("_days").cast("double").alias("mean_days"),
+                 F.percentile("_days", F.lit(p)).cast("double").alias("p95_days"))
+            .orderBy("month"))
+
+
 def with_share(df: DataFrame, count_col: str, out: str = "share") -> DataFrame:
     """Adds count / total over a small, already aggregated frame."""
     total = F.sum(count_col).over(Window.partitionBy())
@@ -182,7 +212,23 @@ JOIN shop_customer c ON o.customer_id = c.id
 GROUP BY ALL ORDER BY month DESC, revenue DESC
 """
 
+_CHANNEL_SUMMARY_TEMPLATE = """
+SELECT channel, sum(revenue) AS revenue, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers,
+       CAST(sum(revenue) AS DOUBLE) / count(DISTINCT order_id) AS ticket
+FROM ({sel}) GROUP BY 1 ORDER BY revenue DESC, channel NULLS LAST
+"""
+
+DELIVERY_LEAD_TIMES_SQL = """
+SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS orders,
+       avg(date_diff('day', order_date, delivery_date)) AS mean_days,
+       quantile_cont(CAST(date_diff('day', order_date, delivery_date) AS DOUBLE), 0.95) AS p95_days
+FROM (SELECT DISTINCT * FROM shop_order WHERE lower(trim(status)) = 'completed')
+WHERE delivery_date >= order_date GROUP BY 1 ORDER BY 1
+"""
+
 # Reference SQL (DuckDB) for the reports above, over the default selection.
+CHANNEL_SUMMARY_SQL = _CHANNEL_SUMMARY_TEMPLATE.format(sel=SALES_SELECTION_SQL)
 FINANCIAL_SUMMARY_SQL = _FINANCIAL_SUMMARY_TEMPLATE.format(sel=SALES_SELECTION_SQL)
 MONTHLY_TREND_SQL = _MONTHLY_TREND_TEMPLATE.format(sel=SALES_SELECTION_SQL)
 REVENUE_BY_REGION_SQL = _REVENUE_BY_REGION_TEMPLATE.format(sel=SALES_SELECTION_SQL)

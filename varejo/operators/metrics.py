@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import REGIONS, safe_ratio, short_label
 from .facts import clean_lines, completed_orders
-from .products import product_leaderboard, quantity_by_name
+from .products import quantity_by_name
 
 METRIC_TTL_SECONDS = 86_400
 METRIC_NAMES = ("revenue", "orders", "active_customers")

@@ -86,6 +86,14 @@ def weekly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return finance.weekly_revenue(selection_of(spark, base_dir))
 
 
+def channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return finance.channel_summary(selection_of(spark, base_dir))
+
+
+def delivery_lead_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return finance.delivery_lead_times(load_tables(spark, base_dir).orders)
+
+
 def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cust.assign_cohort(selection_of(spark, base_dir))
 

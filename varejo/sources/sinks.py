@@ -10,9 +10,7 @@ committed batch in a ledger, so a retried batch adds nothing twice.
 from __future__ import annotations
 
 import json
-import os
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,20 +39,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -158,15 +142,6 @@ def export_csv(df: DataFrame, path: str) -> str:
     return parts[0] if parts else path
 
 
-def local_path(path: str) -> str:
-    u = urlparse(path)
-    return u.path if u.scheme in ("", "file") else path
-
-
-def is_local(path: str) -> bool:
-    return urlparse(path).scheme in ("", "file") and os.path.isabs(local_path(path))
-
-
 def upsert_version(df: DataFrame, dest: str, keys: list[str], name: str = "data") -> str:
     """Publishes a new version of a small keyed table: the rows of ``df``
     replace stored rows with the same keys, other stored rows are kept.
