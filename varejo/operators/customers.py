@@ -64,6 +64,7 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
     The matrix is built from the aggregated retention table, which has one
     row per (cohort, period) and so stays small.
     """
+    retention = materialize(retention)
     p_max = retention.agg(F.max("period").alias("p")).first()["p"]
     if p_max is None:
         return retention.sparkSession.createDataFrame([], "cohort date, cells array<string>")
@@ -137,16 +138,25 @@ def segment_by_region(segments: DataFrame, regions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue")))
 
 
-def customer_profile(sel: DataFrame, segments: DataFrame, regions: DataFrame) -> DataFrame:
+def customer_profile(sel: DataFrame, regions: DataFrame, p: float = 0.95) -> DataFrame:
     """One row per buying customer with name, first and last order, orders,
-    revenue, cohort, segment and derived region."""
-    per = sel.groupBy("customer_id").agg(
+    revenue, cohort, RFM segment and derived region.
+
+    One per-customer aggregate feeds everything: its orders and revenue are
+    the RFM frequency and monetary value, its last order gives the recency.
+    """
+    per = materialize(sel.groupBy("customer_id").agg(
         F.first("customer_name", ignorenulls=True).alias("name"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         F.count_distinct("order_id").alias("orders"),
-        F.sum("revenue").alias("revenue"))
-    return (per.join(segments.select("customer_id", "segment"), "customer_id", "left")
+        F.sum("revenue").alias("revenue")))
+    as_of = per.agg(F.max("last_order")).first()[0]
+    q = exact_quantile(per, "revenue", p)
+    scored = per.withColumns({
+        "recency": F.datediff(F.lit(as_of).cast("date"), "last_order"),
+        "frequency": F.col("orders"), "monetary": F.col("revenue")})
+    return (scored.withColumn("segment", segment_rule(q))
             .join(regions.select("customer_id", "region"), "customer_id", "left")
             .select("customer_id", "name", "first_order", "last_order", "orders", "revenue",
                     month_of("first_order").alias("cohort"), "segment", "region"))

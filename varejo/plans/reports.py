@@ -132,8 +132,7 @@ def segment_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cust.customer_profile(selection_of(spark, base_dir), rfm_segments(spark, base_dir),
-                                 customer_regions(spark, base_dir))
+    return cust.customer_profile(selection_of(spark, base_dir), customer_regions(spark, base_dir))
 
 
 # Products -------------------------------------------------------------------
