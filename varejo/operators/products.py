@@ -118,8 +118,8 @@ def top_products(sel: DataFrame, n: int = 10) -> DataFrame:
 def product_leaderboard(quantities: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` (5 to 100) names by units; ties by name descending, as the
     cached leaderboard orders them."""
-    if not 1 <= n <= 100:
-        raise ValueError("n must lie between 1 and 100")
+    if not 5 <= n <= 100:
+        raise ValueError("n must lie between 5 and 100")
     return ranked_top(quantities, n, [F.desc("quantity"), F.desc("name")], ["name", "quantity"])
 
 
