@@ -29,6 +29,8 @@ WEEKEND_RANGE = (1.0, 1.3)
 FACTOR_FLOOR = 0.5
 GROWTH_RATE = 0.12
 BASE_DAILY_ORDERS = 30
+# Largest event-day table that is broadcast to the facts.
+BROADCAST_ROWS = 1_000_000
 
 
 def season_of(d: Column) -> Column:
@@ -83,7 +85,7 @@ def event_days(events: DataFrame) -> DataFrame:
     """One row per day an event runs, [start_date, end_date).
 
     The event calendar holds a handful of short, non-overlapping events, so
-    this table has at most a few dozen rows and is broadcast to the facts.
+    this table normally has a few dozen rows.
     """
     return events.where(F.col("end_date") > F.col("start_date")).select(
         F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("_event_day"),
@@ -91,8 +93,13 @@ def event_days(events: DataFrame) -> DataFrame:
 
 
 def with_market_events(df: DataFrame, events: DataFrame, date_col: str = "order_date") -> DataFrame:
-    """Adds the running event's type and demand factor (1.0 without one)."""
-    ev = F.broadcast(event_days(events).dropDuplicates(["_event_day"]))
+    """Adds the running event's type and demand factor (1.0 without one).
+
+    The event-day table is broadcast after its size is checked; a calendar
+    too large for that (malformed, very long events) is joined normally.
+    """
+    days = event_days(events).dropDuplicates(["_event_day"])
+    ev = F.broadcast(days) if days.count() <= BROADCAST_ROWS else days
     out = df.join(ev, F.col(date_col) == F.col("_event_day"), "left").drop("_event_day")
     return out.withColumn("event_factor",
                           lookup("event_type", EVENT_FACTORS, 1.0).cast("double"))

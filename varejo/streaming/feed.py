@@ -4,7 +4,8 @@ The feed is a folder of Parquet files of order-line events, read as a
 stream with its fixed schema.  Redelivered events are exact copies that
 share an ``event_id``; every job drops them with streaming deduplication,
 whose state lives in the checkpoint, so a restart neither loses nor doubles
-an event.
+an event.  ``distinct_events`` can instead bound that state to a
+redelivery window when copies are known to arrive within it.
 
 * ``ingest_lines``: exactly-once append into a lines table (the file sink
   commits each micro-batch through its metadata log).
@@ -41,9 +42,18 @@ def read_feed(spark: SparkSession, source_dir: str, pattern: str = FEED_PATTERN,
     return r.parquet(source_dir)
 
 
-def distinct_events(lines: DataFrame) -> DataFrame:
-    """Drops redelivered copies (same event_id), however late they come."""
-    return lines.dropDuplicates(["event_id"])
+def distinct_events(lines: DataFrame, redelivery_within: str | None = None) -> DataFrame:
+    """Drops redelivered copies (same event_id).
+
+    By default copies are dropped however late they come, which keeps every
+    event id in the state store.  With ``redelivery_within`` (for example
+    ``"2 days"``) only copies arriving within that delay of the first one are
+    guaranteed to be dropped, and the state holds just that window of ids.
+    """
+    if redelivery_within is None:
+        return lines.dropDuplicates(["event_id"])
+    return (lines.withWatermark("arrived_at", redelivery_within)
+            .dropDuplicatesWithinWatermark(["event_id"]))
 
 
 def utc_day(ts: Column) -> Column:
