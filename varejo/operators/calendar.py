@@ -107,7 +107,7 @@ def with_market_events(df: DataFrame, events: DataFrame, date_col: str = "order_
 
 def market_event_tags(orders: DataFrame, events: DataFrame) -> DataFrame:
     from .facts import distinct_rows
-    return with_market_events(distinct_rows(orders).select("id", "order_date"), events).select(
+    return with_market_events(distinct_rows(orders, ["id", "order_date"]), events).select(
         "id", "order_date", "event_type", "event_factor")
 
 

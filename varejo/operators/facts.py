@@ -1,7 +1,7 @@
 """The sales fact and the selections every dashboard report starts from.
 
-Plan shape: order lines are deduplicated by their key and filtered to valid
-lines, joined to completed orders on ``order_id``, then to products and to
+Plan shape: order lines are filtered to valid lines and deduplicated over
+the columns the fact needs, joined to completed orders on ``order_id``, then to products and to
 customers (with the derived region).  Only the columns a report reads reach
 the Parquet scans, and status and value filters are pushed into them.  The
 joins are plain equi-joins so that adaptive execution can pick broadcast or
@@ -25,24 +25,28 @@ FACT_COLUMNS = (
 )
 
 
-def distinct_rows(df: DataFrame, key: str = "id") -> DataFrame:
-    """Drop exact repeats.
+def distinct_rows(df: DataFrame, columns=None) -> DataFrame:
+    """Drop exact repeats, keeping ``columns`` (default: all).
 
     Stored rows that share their key are copies of each other (a retried
-    load), so deduplicating on the key alone is the same as deduplicating on
-    every column and shuffles far less data.
+    load), so the distinct rows of any column subset that includes the key
+    are the distinct stored rows restricted to those columns.  Selecting
+    first keeps the scan narrow, and because every kept column is a
+    grouping column of the distinct, filters written above it are still
+    pushed down into the Parquet scan.  Copies collapse in the map-side
+    partial aggregation, however many there are of one row.
     """
-    return df.dropDuplicates([key])
+    return (df.select(*columns) if columns else df).distinct()
 
 
-def clean_lines(items: DataFrame) -> DataFrame:
+def clean_lines(items: DataFrame, columns=None) -> DataFrame:
     """Distinct order lines that sell something at a non-negative price."""
-    return distinct_rows(items.where(valid_line()))
+    return distinct_rows(items.where(valid_line()), columns)
 
 
-def completed_orders(orders: DataFrame, statuses=("Completed",)) -> DataFrame:
+def completed_orders(orders: DataFrame, statuses=("Completed",), columns=None) -> DataFrame:
     """Distinct orders whose status, trimmed and case-folded, is listed."""
-    return distinct_rows(orders.where(is_status("status", statuses)))
+    return distinct_rows(orders.where(is_status("status", statuses)), columns)
 
 
 def with_line_measures(items: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def with_line_measures(items: DataFrame) -> DataFrame:
 
 def line_measures(items: DataFrame) -> DataFrame:
     """Revenue and profit of every distinct stored order line, as they are."""
-    return with_line_measures(distinct_rows(items)).select(
+    cols = ["id", "quantity", "unit_price", "unit_cost"]
+    return with_line_measures(distinct_rows(items, cols)).select(
         F.col("id").alias("item_id"), "revenue", "profit")
 
 
@@ -88,11 +93,10 @@ def sales_fact(orders: DataFrame, items: DataFrame, products: DataFrame,
 
     Lines of unknown orders, products or customers drop out (inner joins).
     """
-    lines = clean_lines(items).select(
-        F.col("id").alias("item_id"), "order_id", "product_id", "quantity",
-        "unit_price", "unit_cost")
-    ords = completed_orders(orders, statuses).select(
-        F.col("id").alias("order_id"), "customer_id", "order_date", "channel")
+    lines = clean_lines(items, ["id", "order_id", "product_id", "quantity", "unit_price",
+                                "unit_cost"]).withColumnRenamed("id", "item_id")
+    ords = completed_orders(orders, statuses, ["id", "customer_id", "order_date", "channel"]) \
+        .withColumnRenamed("id", "order_id")
     prods = products.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"),
         "category", "brand", "lifecycle")

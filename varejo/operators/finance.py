@@ -97,14 +97,13 @@ def bi_sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame,
     dimensions are the stored values exactly as written, null included.
     """
     from ..functions import is_status
-    ords = distinct_rows(orders)
     if statuses:
-        ords = ords.where(is_status("status", statuses))
-    lines = clean_lines(items).select("order_id", "product_id", "quantity", "unit_price",
-                                      "unit_cost")
+        orders = orders.where(is_status("status", statuses))
+    ords = distinct_rows(orders, ["id", "customer_id", "order_date", "channel"])
+    lines = clean_lines(items, ["id", "order_id", "product_id", "quantity", "unit_price",
+                                "unit_cost"])
     fact = (lines
-            .join(ords.select(F.col("id").alias("order_id"), "customer_id", "order_date",
-                              "channel"), "order_id")
+            .join(ords.withColumnRenamed("id", "order_id"), "order_id")
             .join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
             .join(customers.select(F.col("id").alias("customer_id"), "region", "state"),
                   "customer_id"))
@@ -135,7 +134,8 @@ def delivery_lead_times(orders: DataFrame, statuses=("Completed",), p: float = 0
     percentile holds a small value-count map per group whatever the volume.
     """
     from ..functions import is_status
-    d = (distinct_rows(orders.where(is_status("status", statuses)))
+    d = (distinct_rows(orders.where(is_status("status", statuses)),
+                       ["id", "order_date", "delivery_date"])
          .where(F.col("delivery_date") >= F.col("order_date"))
          .withColumn("_days", F.datediff("delivery_date", "order_date")))
     return (d.groupBy(month_of("order_date").alias("month"))

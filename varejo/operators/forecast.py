@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .finance import weekly_revenue
 
 MIN_WEEKS = 5
@@ -63,7 +64,9 @@ def forecast_revenue(weekly: DataFrame, by: tuple[str, ...] = (), horizon: int =
     """``Real`` rows (revenue and fitted trend) followed by ``horizon``
     ``Previsto`` rows a week apart, valued at the trend floored at 0."""
     by = list(by)
-    fit = fit_cubic(weekly, tuple(by))
+    # One row per week and series; both the fitted rows and the forecast
+    # rows read it, so it is computed once.
+    fit = materialize(fit_cubic(weekly, tuple(by)))
     real = fit.select(*by, "week", F.lit("Real").alias("kind"), "idx",
                       F.col("y").alias("revenue"), F.col("fitted").alias("trend"))
     last = fit.where(F.col("idx") == F.col("n") - 1)

@@ -23,10 +23,10 @@ METRIC_NAMES = ("revenue", "orders", "active_customers")
 
 def completed_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Clean lines of completed orders with the order's day and customer."""
-    lines = clean_lines(items).select(F.col("id").alias("item_id"), "order_id", "product_id",
-                                      "quantity", "unit_price")
-    ords = completed_orders(orders).select(F.col("id").alias("order_id"), "customer_id",
-                                           "order_date")
+    lines = clean_lines(items, ["id", "order_id", "product_id", "quantity", "unit_price"]) \
+        .withColumnRenamed("id", "item_id")
+    ords = completed_orders(orders, columns=["id", "customer_id", "order_date"]) \
+        .withColumnRenamed("id", "order_id")
     return lines.join(ords, "order_id").withColumn(
         "revenue", F.col("unit_price") * F.col("quantity"))
 

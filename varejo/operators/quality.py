@@ -114,7 +114,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     order_ids = ords.select(F.col("id").alias("_ref"))
 
     def missing(df, col, parents, tbl, rule):
-        d = distinct_rows(df).where(F.col(col).isNotNull())
+        d = distinct_rows(df, ["id", col]).where(F.col(col).isNotNull())
         return (d.join(parents.distinct(), d[col] == parents["_ref"], "left_anti")
                 .select(F.lit(tbl).alias("tbl"), "id", F.lit(rule).alias("rule")))
 
@@ -128,7 +128,7 @@ def fill_defaults(products: DataFrame, items: DataFrame) -> DataFrame:
     p = products.select(F.lit("shop_product").alias("tbl"), "id",
                         F.coalesce("lifecycle", F.lit("Stable")).alias("lifecycle"),
                         F.lit(None).cast("decimal(5,2)").alias("discount_applied"))
-    i = distinct_rows(items).select(
+    i = distinct_rows(items, ["id", "discount_applied"]).select(
         F.lit("shop_order_item").alias("tbl"), "id", F.lit(None).cast("string").alias("lifecycle"),
         F.coalesce("discount_applied", F.lit(Decimal("0.00"))).cast("decimal(5,2)")
         .alias("discount_applied"))
@@ -151,7 +151,7 @@ def apply_defaults(df: DataFrame, tbl: str) -> DataFrame:
 
 def late_deliveries(orders: DataFrame, days: int = 20) -> DataFrame:
     """Orders delivered more than ``days`` days after purchase."""
-    d = distinct_rows(orders)
+    d = distinct_rows(orders, ["id", "order_date", "delivery_date"])
     return (d.where(F.col("delivery_date") > F.date_add("order_date", days))
             .select("id", "order_date", "delivery_date",
                     F.datediff("delivery_date", "order_date").cast("int").alias("days_taken")))
@@ -159,14 +159,16 @@ def late_deliveries(orders: DataFrame, days: int = 20) -> DataFrame:
 
 def bulk_purchases(items: DataFrame, min_qty: int = 20) -> DataFrame:
     """Lines of ``min_qty`` units or more."""
-    return (distinct_rows(items).where(F.col("quantity") >= min_qty)
+    return (distinct_rows(items, ["id", "order_id", "product_id", "quantity"])
+            .where(F.col("quantity") >= min_qty)
             .select("id", "order_id", "product_id", "quantity"))
 
 
 def price_errors(items: DataFrame, max_price=Decimal("2.00")) -> DataFrame:
     """Lines charged ``max_price`` or less per unit (zero and negative too)."""
     limit = F.lit(Decimal(str(max_price)))
-    return (distinct_rows(items).where(F.col("unit_price") <= limit)
+    return (distinct_rows(items, ["id", "order_id", "product_id", "unit_price"])
+            .where(F.col("unit_price") <= limit)
             .select("id", "order_id", "product_id", "unit_price"))
 
 
@@ -174,7 +176,7 @@ def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders placed before their (known) customer's signup day."""
     c = customers.select(F.col("id").alias("customer_id"), "created_at") \
         .where(F.col("created_at").isNotNull())
-    return (distinct_rows(orders).join(c, "customer_id")
+    return (distinct_rows(orders, ["id", "customer_id", "order_date"]).join(c, "customer_id")
             .where(F.col("created_at") > F.col("order_date"))
             .select("id", "customer_id", "order_date", "created_at",
                     F.datediff("created_at", "order_date").cast("int").alias("days_early")))
@@ -207,13 +209,14 @@ def entity_labels(tables: dict[str, DataFrame]) -> DataFrame:
         F.concat("name", F.lit(" ("), "segment", F.lit(")")).alias("label"))
     p = distinct_rows(tables["shop_product"]).select(
         F.lit("product").alias("kind"), "id", F.concat("name", F.lit(" - "), "brand").alias("label"))
-    o = distinct_rows(tables["shop_order"]).select(
+    o = distinct_rows(tables["shop_order"], ["id", "status"]).select(
         F.lit("order").alias("kind"), "id",
         F.concat(F.lit("Order "), F.col("id").cast("string"), F.lit(" - "), "status")
         .alias("label"))
     names = tables["shop_product"].select(F.col("id").alias("product_id"),
                                           F.col("name").alias("_pname"))
-    i = (distinct_rows(tables["shop_order_item"]).join(names, "product_id", "left")
+    i = (distinct_rows(tables["shop_order_item"], ["id", "order_id", "product_id"])
+         .join(names, "product_id", "left")
          .select(F.lit("item").alias("kind"), "id",
                  F.concat(F.lit("Order "), F.col("order_id").cast("string"), F.lit(" - "),
                           "_pname").alias("label")))

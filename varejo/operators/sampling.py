@@ -83,7 +83,8 @@ def cap_per_customer(orders: DataFrame, cap: int = PURCHASE_CAP) -> DataFrame:
     shuffle, so a customer with millions of orders sends at most ``cap``
     rows per partition.
     """
-    d = distinct_rows(orders).where(F.col("customer_id").isNotNull())
+    d = distinct_rows(orders, ["id", "customer_id", "order_date"]) \
+        .where(F.col("customer_id").isNotNull())
     win = Window.partitionBy("customer_id").orderBy("order_date", "id")
     return (d.withColumn("seq", F.row_number().over(win).cast("int"))
             .where(F.col("seq") <= cap).select("id", "customer_id", "order_date", "seq"))

@@ -70,6 +70,9 @@ def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False)
         d = facts.distinct_rows(tables[tbl])
         ids = bad.where(F.col("tbl") == tbl).select(F.col("id").alias("_bad"))
         clean[tbl] = d.join(ids, d["id"].eqNullSafe(ids["_bad"]), "left_anti")
+    # Orders are written sorted by day within each file, so Parquet row-group
+    # statistics let date-range selections skip most of the table.
+    clean["shop_order"] = clean["shop_order"].sortWithinPartitions("order_date", "id")
     if not (only_if_empty and sinks.holds_data(spark, dest)):
         quarantine = violations.groupBy("tbl", "id").agg(
             F.sort_array(F.collect_set("rule")).alias("rules"))
