@@ -67,9 +67,10 @@ def customer_regions(customers: DataFrame, state_region: DataFrame) -> DataFrame
     The state is trimmed and upper-cased and looked up in the state table;
     an unknown or missing state falls back to the stored region, trimmed, with
     an empty string read as null.  The state table has one row per state of
-    the country, so it is broadcast.
+    the country; the planner broadcasts it after checking its size against
+    the broadcast threshold, like any other small table.
     """
-    lookup = F.broadcast(state_region.select(
+    lookup = (state_region.select(
         F.col("state").alias("_state_key"), F.col("region").alias("_state_region"))
         .dropDuplicates(["_state_key"]))
     c = customers.withColumn("_state_key", F.upper(F.trim("state")))
