@@ -157,23 +157,54 @@ def fit_forest(df: DataFrame, features=FEATURES, key: str = "item_id", n: int |
 
 
 def _pack(nodes: pd.DataFrame) -> dict:
-    """The forest as (trees x nodes) arrays, padded with leaves."""
+    """The forest as flat arrays indexed by tree * width + node.
+
+    Children are stored as local node numbers; ``path`` is the node's depth
+    plus c(size), the path length a row ending there is charged.
+    """
     n_trees = int(nodes["tree"].max()) + 1
     width = int(nodes["node"].max()) + 1
-    out = {"feature": np.full((n_trees, width), -1, dtype=np.int64),
-           "threshold": np.zeros((n_trees, width)),
-           "left": np.zeros((n_trees, width), dtype=np.int64),
-           "right": np.zeros((n_trees, width), dtype=np.int64),
-           "size": np.zeros((n_trees, width)),
-           "depth": np.zeros((n_trees, width))}
-    t = nodes["tree"].to_numpy()
-    k = nodes["node"].to_numpy()
-    for c in out:
-        out[c][t, k] = nodes[c].to_numpy()
+    cells = n_trees * width
+    feature = np.full(cells, -1, dtype=np.int32)
+    threshold = np.zeros(cells)
+    left = np.zeros(cells, dtype=np.int32)
+    right = np.zeros(cells, dtype=np.int32)
+    path = np.zeros(cells)
+    g = nodes["tree"].to_numpy() * width + nodes["node"].to_numpy()
+    feature[g] = nodes["feature"].to_numpy()
+    threshold[g] = nodes["threshold"].to_numpy()
+    left[g] = nodes["left"].to_numpy()
+    right[g] = nodes["right"].to_numpy()
+    path[g] = nodes["depth"].to_numpy() + average_path_length(nodes["size"].to_numpy())
     roots = nodes[nodes["node"] == 0].sort_values("tree")
-    out["lo"] = np.stack([np.asarray(v, dtype=float) for v in roots["lo"]])
-    out["hi"] = np.stack([np.asarray(v, dtype=float) for v in roots["hi"]])
-    return out
+    return {"n_trees": n_trees, "width": width, "feature": feature, "threshold": threshold,
+            "left": left, "right": right, "path": path,
+            "lo": np.stack([np.asarray(v, dtype=float) for v in roots["lo"]]),
+            "hi": np.stack([np.asarray(v, dtype=float) for v in roots["hi"]])}
+
+
+def path_lengths(x: np.ndarray, f: dict, max_depth: int) -> np.ndarray:
+    """(rows x trees) path lengths of the rows of ``x`` in every tree."""
+    m, n_feat = x.shape
+    base = (np.arange(f["n_trees"], dtype=np.int64) * f["width"])[None, :]
+    g = np.repeat(base, m, axis=0)
+    flat = x.ravel()
+    row_start = (np.arange(m, dtype=np.int64) * n_feat)[:, None]
+    for _ in range(max_depth + 1):
+        feat = f["feature"].take(g)
+        internal = feat >= 0
+        if not internal.any():
+            break
+        xi = flat.take(row_start + np.maximum(feat, 0))
+        child = np.where(xi < f["threshold"].take(g), f["left"].take(g), f["right"].take(g))
+        g = np.where(internal, base + child, g)
+    h = f["path"].take(g)
+    # A value beyond the tree's sample range in any feature would be cut
+    # off by the first split drawn over the extended range, so the row is
+    # isolated at depth 1 in that tree.
+    outside = ((x[:, None, :] < f["lo"][None, :, :])
+               | (x[:, None, :] > f["hi"][None, :, :])).any(axis=2)
+    return np.where(outside, 1.0, h)
 
 
 def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
@@ -189,28 +220,8 @@ def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
 
     def score(batches):
         f = forest.value
-        n_trees = f["feature"].shape[0]
-        trees = np.arange(n_trees)[None, :]
         for pdf in batches:
-            x = pdf[feats].to_numpy(dtype=float)
-            rows = np.arange(len(pdf))[:, None]
-            node = np.zeros((len(pdf), n_trees), dtype=np.int64)
-            for _ in range(max_depth + 1):
-                feat = f["feature"][trees, node]
-                internal = feat >= 0
-                if not internal.any():
-                    break
-                xi = x[rows, np.where(internal, feat, 0)]
-                nxt = np.where(xi < f["threshold"][trees, node],
-                               f["left"][trees, node], f["right"][trees, node])
-                node = np.where(internal, nxt, node)
-            h = f["depth"][trees, node] + average_path_length(f["size"][trees, node])
-            # A value beyond the tree's sample range in any feature would be
-            # cut off by the first split drawn over the extended range, so the
-            # row is isolated at depth 1 in that tree.
-            outside = ((x[:, None, :] < f["lo"][None, :, :])
-                       | (x[:, None, :] > f["hi"][None, :, :])).any(axis=2)
-            h = np.where(outside, 1.0, h)
+            h = path_lengths(pdf[feats].to_numpy(dtype=float), f, max_depth)
             out = pdf[[key]].copy()
             out["score"] = np.power(2.0, -h.mean(axis=1) / c_psi)
             yield out
