@@ -127,7 +127,9 @@ def run_daily_metrics(stream: DataFrame, dest: str, checkpoint: str,
             rows.unpersist()
         if not months:
             return
-        touched = spark.read.parquet(lines_path).where(F.col("month").isin(months))
+        # Only the touched months' folders are listed and read.
+        touched = (spark.read.option("basePath", lines_path)
+                   .parquet(*[f"{lines_path}/month={m}" for m in months]))
         (daily_from_lines(touched).withColumn("month", F.date_format("day", "yyyy-MM"))
          .repartition("month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(daily_path))
