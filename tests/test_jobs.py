@@ -36,14 +36,14 @@ def test_load_validate_publish_laws(spark, sf01):
     counts = {r["tbl"]: r for r in jobs.load_validate_publish(store, dest).collect()}
     version = sinks.latest_version(spark, dest)
     assert version is not None
-    quarantine = spark.read.parquet(f"{dest}/{version}/quarantine")
     for tbl in STORE_TABLES:
         r = counts[tbl]
         assert r["rows_read"] >= r["rows_distinct"] >= r["rows_published"] >= 0
         assert r["rows_published"] == r["rows_distinct"] - r["rows_quarantined"]
         published = spark.read.parquet(f"{dest}/{version}/{tbl}")
         assert published.count() == r["rows_published"]
-        bad = quarantine.where(F.col("tbl") == tbl)
+        bad = spark.read.parquet(f"{dest}/{version}/quarantine_{tbl}")
+        assert set(published.columns) < set(bad.columns)
         assert bad.count() == r["rows_quarantined"]
         assert bad.where(F.size("rules") == 0).count() == 0
         assert published.join(bad, "id", "left_semi").count() == 0

@@ -74,9 +74,17 @@ def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False)
     # statistics let date-range selections skip most of the table.
     clean["shop_order"] = clean["shop_order"].sortWithinPartitions("order_date", "id")
     if not (only_if_empty and sinks.holds_data(spark, dest)):
-        quarantine = violations.groupBy("tbl", "id").agg(
+        rules = violations.groupBy("tbl", "id").agg(
             F.sort_array(F.collect_set("rule")).alias("rules"))
-        base = sinks.publish_tables(spark, {**clean, "quarantine": quarantine}, dest)
+        # Each quarantine table holds the violating rows themselves, with the
+        # names of the rules they break.
+        quarantine = {}
+        for tbl in STORE_TABLES:
+            d = facts.distinct_rows(tables[tbl])
+            r = rules.where(F.col("tbl") == tbl).select(F.col("id").alias("_qid"), "rules")
+            quarantine[f"quarantine_{tbl}"] = (d.join(r, d["id"].eqNullSafe(r["_qid"]))
+                                               .drop("_qid"))
+        base = sinks.publish_tables(spark, {**clean, **quarantine}, dest)
         published = {t: spark.read.parquet(f"{base}/{t}") for t in STORE_TABLES}
     else:
         published = clean
