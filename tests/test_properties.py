@@ -252,3 +252,23 @@ def test_growth_factor_below_one_before_start(spark):
         F.to_date("d").alias("day"), F.col("revenue").cast("decimal(31,2)").alias("revenue"))
     got = {r["day"].year: r["growth"] for r in calendar.with_growth(daily, "2024-07-01").collect()}
     assert got[2024] < 1 < got[2025]
+
+
+def test_weighted_choice_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    # Made-up choice table: 1,500 names with skewed weights, a few of them zero.
+    weights = np.round(rng.pareto(1.2, 1500) + 0.01, 4)
+    weights[::97] = 0.0
+    names = [f"c{i:05d}" for i in range(1500)]
+    choices = spark.createDataFrame(pd.DataFrame({"choice": names, "weight": weights}))
+    rows = spark.range(6000).withColumnRenamed("id", "id")
+    got = sampling.weighted_choice(rows, choices, seed=5).toPandas().sort_values("id")
+    assert len(got) == 6000 and got["id"].is_unique
+    u = rows.select("id", sampling.uniform(5, "weighted_choice", "id").alias("u")) \
+        .toPandas().sort_values("id")["u"].to_numpy()
+    keep = weights > 0
+    cum = np.cumsum(weights[keep]) / weights[keep].sum()
+    want = np.array(names)[keep][np.minimum(np.searchsorted(cum, u, side="right"),
+                                            keep.sum() - 1)]
+    assert (got["choice"].to_numpy() == want).mean() > 0.999
+    assert not set(got["choice"]) & {n for n, w in zip(names, weights) if w == 0}

@@ -16,6 +16,8 @@ from .facts import distinct_rows
 
 DEFAULT_PERSONAS = (("OneTime", 0.7), ("Leal", 0.2), ("VIP", 0.1))
 PURCHASE_CAP = 30
+# Longest choice list drawn with a CASE expression rather than a range join.
+SMALL_CHOICES = 64
 
 LATE_DELIVERY_RATE = 0.005
 BULK_LINE_RATE = 0.002
@@ -56,8 +58,15 @@ def weighted_assign(df: DataFrame, choices=DEFAULT_PERSONAS, key: str = "id",
     """One independent weighted draw per row, with replacement.
 
     The cumulative weights cut (0, 1) into one interval per choice, and the
-    row's hash-uniform picks the interval.
+    row's hash-uniform picks the interval.  A short list of choices becomes a
+    CASE expression; a long list, or a choice table given as a DataFrame
+    with ``choice`` and ``weight`` columns, goes through ``weighted_choice``.
     """
+    if isinstance(choices, DataFrame) or len(choices) > SMALL_CHOICES:
+        if not isinstance(choices, DataFrame):
+            choices = df.sparkSession.createDataFrame(
+                [(str(n), float(w)) for n, w in choices], "choice string, weight double")
+        return weighted_choice(df, choices, key, seed=seed, out=out)
     total = float(sum(w for _, w in choices))
     if total <= 0:
         raise ValueError("weights must add up to a positive number")
@@ -71,6 +80,71 @@ def weighted_assign(df: DataFrame, choices=DEFAULT_PERSONAS, key: str = "id",
     return df.withColumn(out, expr)
 
 
+def prefix_sums(df: DataFrame, order: list[str], value: str, out: str = "_before",
+                partitions: int | None = None) -> DataFrame:
+    """Adds ``out`` = sum of ``value`` over all rows ordered before each row.
+
+    Distributed: rows are range-partitioned on ``order`` (which must be
+    unique), each partition sums its own rows in order, and a prefix sum over
+    the per-partition totals (one row per partition) gives each partition its
+    offset.  The ranged table is materialised so both uses see the same
+    partitions.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n_parts, *order)
+                         .withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0.0)).alias("_off"))
+    return (ranged.withColumn("_in", F.coalesce(F.sum(value).over(local), F.lit(0.0)))
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_off") + F.col("_in"))
+            .drop("_part", "_in", "_off"))
+
+
+def weighted_choice(rows: DataFrame, choices: DataFrame, key: str = "id",
+                    choice: str = "choice", weight: str = "weight", seed: int = 42,
+                    out: str = "choice") -> DataFrame:
+    """One independent weighted draw per row from a choice table of any size.
+
+    The choices, in ``choice`` order, cut (0, 1) into intervals [lo, hi)
+    proportional to their weights (prefix sums, computed distributed).  Each
+    row's hash-uniform u picks the interval holding it through a bucketed
+    range join: u and every interval are mapped to buckets of width 1/B, the
+    join is an equi-join on the bucket followed by lo <= u < hi, and an
+    interval is copied once per bucket it overlaps, so the bucket table has
+    at most (choices + B) rows.
+    """
+    spark = rows.sparkSession
+    c = choices.select(F.col(choice).alias("_c"), F.col(weight).cast("double").alias("_w")) \
+        .where(F.col("_w") > 0)
+    c = prefix_sums(c, ["_c"], "_w")
+    stats = c.agg(F.sum("_w").alias("total"), F.count(F.lit(1)).alias("n"),
+                  F.max("_before").alias("last")).first()
+    if not stats["n"]:
+        raise ValueError("no choice has a positive weight")
+    total, buckets = float(stats["total"]), int(min(max(stats["n"], 1), 1 << 20))
+    lo = F.col("_before") / total
+    # The last interval is closed at the top so rounding never leaves u uncovered.
+    hi = F.when(F.col("_before") == F.lit(stats["last"]), F.lit(2.0)) \
+        .otherwise((F.col("_before") + F.col("_w")) / total)
+    intervals = c.select("_c", lo.alias("_lo"), hi.alias("_hi"))
+    first_b = F.floor(F.col("_lo") * buckets).cast("long")
+    last_b = F.least(F.ceil(F.col("_hi") * buckets).cast("long") - 1, F.lit(buckets - 1))
+    spread = intervals.select("*", F.explode(F.sequence(first_b, F.greatest(first_b, last_b)))
+                              .alias("_b"))
+    u = uniform(seed, "weighted_choice", key)
+    drawn = rows.withColumn("_u", u).withColumn(
+        "_b", F.least(F.floor(F.col("_u") * buckets).cast("long"), F.lit(buckets - 1)))
+    joined = drawn.join(spread, "_b").where((F.col("_lo") <= F.col("_u"))
+                                            & (F.col("_u") < F.col("_hi")))
+    return joined.drop("_b", "_u", "_lo", "_hi").withColumnRenamed("_c", out)
+
+
 def assign_personas(customers: DataFrame, choices=DEFAULT_PERSONAS, seed: int = 42) -> DataFrame:
     return weighted_assign(customers, choices, "id", seed).select(
         F.col("id").alias("customer_id"), "persona")
