@@ -66,3 +66,31 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf01):
 def test_no_cartesian_or_nested_loop_joins(spark, sf01, name):
     text = plan(getattr(reports, name)(spark, sf01))
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_hot_product_partition_is_split(spark):
+    """With broadcasts off, the join to products meets one product holding
+    about a tenth of all lines; adaptive execution splits its partition."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.shuffle.partitions": "64"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = reports.sales_fact(spark, base)
+        rows = len(df.collect())
+        text = plan(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows > 0 and "isFinalPlan=true" in text
+    assert any("SortMergeJoin(skew=true)" in line and "product_id" in line
+               for line in text.splitlines())
