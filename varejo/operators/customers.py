@@ -135,7 +135,8 @@ def segment_by_region(segments: DataFrame, regions: DataFrame) -> DataFrame:
     """Customers and revenue per (segment, derived region)."""
     return (segments.join(regions.select("customer_id", "region"), "customer_id", "left")
             .groupBy("segment", "region")
-            .agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("monetary").cast("decimal(31,2)").alias("revenue")))
 
 
 def customer_profile(sel: DataFrame, regions: DataFrame, p: float = 0.95) -> DataFrame:

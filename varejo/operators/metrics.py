@@ -101,7 +101,7 @@ def day_snapshot(daily: DataFrame, active: DataFrame, leaderboard: DataFrame,
              .unionByName(part(leaderboard.where(F.col("rank") == 1),
                                top_product=F.col("name"))))
     out = parts.agg(
-        F.coalesce(F.sum(rev), F.lit(0).cast("decimal(31,2)")).alias(rev),
+        F.coalesce(F.sum(rev), F.lit(0)).cast("decimal(31,2)").alias(rev),
         F.coalesce(F.sum(ords), F.lit(0).cast("long")).alias(ords),
         F.coalesce(F.sum(act), F.lit(0).cast("long")).alias(act),
         F.max(name).alias(name))
