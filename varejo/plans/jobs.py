@@ -130,12 +130,13 @@ def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime,
     # kept unpartitioned and published as a new version; daily rows replace
     # stored rows of the same day.
     sinks.upsert_version(metrics.stamp(store_rows, computed_at), f"{dest}/daily_metrics",
-                         ["metric", "day"])
-    sinks.upsert_version(metrics.stamp(active, computed_at), f"{dest}/active_customers", ["day"])
+                         ["metric", "day"], single_file=True)
+    sinks.upsert_version(metrics.stamp(active, computed_at), f"{dest}/active_customers", ["day"],
+                         single_file=True)
     sinks.publish_tables(store.spark, {"data": metrics.stamp(board, computed_at)},
-                         f"{dest}/leaderboard")
+                         f"{dest}/leaderboard", single_file=True)
     sinks.publish_tables(store.spark, {"data": metrics.stamp(regional, computed_at)},
-                         f"{dest}/regional_totals")
+                         f"{dest}/regional_totals", single_file=True)
     return daily
 
 

@@ -59,20 +59,23 @@ def latest_version(spark: SparkSession, dest: str) -> str | None:
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str,
-                   only_if_empty: bool = False, version: str | None = None) -> str | None:
+                   only_if_empty: bool = False, version: str | None = None,
+                   single_file: bool = False) -> str | None:
     """Writes every table into a new version folder, then publishes it.
 
     The marker is written only after all tables are complete, so a crash
     midway leaves an unpublished folder that readers ignore.  With
     ``only_if_empty`` nothing is written when ``dest`` already holds a
-    published version.  Returns the version path (None when skipped).
+    published version.  ``single_file`` writes each table as one file, for
+    tables whose size is bounded (metric tables).  Returns the version path
+    (None when skipped).
     """
     if only_if_empty and holds_data(spark, dest):
         return None
     version = version or f"v={_version_stamp()}"
     base = f"{dest.rstrip('/')}/{version}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(f"{base}/{name}")
     write_text(spark, f"{base}/{PUBLISHED_MARKER}", json.dumps(sorted(tables)))
     return base
 
@@ -142,7 +145,8 @@ def export_csv(df: DataFrame, path: str) -> str:
     return parts[0] if parts else path
 
 
-def upsert_version(df: DataFrame, dest: str, keys: list[str], name: str = "data") -> str:
+def upsert_version(df: DataFrame, dest: str, keys: list[str], name: str = "data",
+                   single_file: bool = False) -> str:
     """Publishes a new version of a small keyed table: the rows of ``df``
     replace stored rows with the same keys, other stored rows are kept.
 
@@ -156,4 +160,4 @@ def upsert_version(df: DataFrame, dest: str, keys: list[str], name: str = "data"
     if prev is not None:
         old = spark.read.parquet(f"{dest.rstrip('/')}/{prev}/{name}")
         merged = df.unionByName(old.join(df.select(*keys), keys, "left_anti"))
-    return publish_tables(spark, {name: merged}, dest)
+    return publish_tables(spark, {name: merged}, dest, single_file=single_file)
