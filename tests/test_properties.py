@@ -272,3 +272,15 @@ def test_weighted_choice_matches_brute_force(spark):
                                             keep.sum() - 1)]
     assert (got["choice"].to_numpy() == want).mean() > 0.999
     assert not set(got["choice"]) & {n for n, w in zip(names, weights) if w == 0}
+
+
+def test_retention_matrix_matches_pandas(spark, sf01):
+    ret = reports.cohort_retention(spark, sf01).toPandas()
+    got = {r["cohort"]: r["cells"] for r in reports.retention_matrix(spark, sf01).collect()}
+    p_max = int(ret["period"].max())
+    table = ret.pivot(index="cohort", columns="period", values="retention")
+    table = table.reindex(columns=range(p_max + 1))
+    assert set(got) == set(table.index)
+    for cohort, row in table.iterrows():
+        want = ["" if pd.isna(v) else f"{v * 100:.0f}%" for v in row]
+        assert got[cohort] == want

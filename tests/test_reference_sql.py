@@ -6,7 +6,7 @@ import os
 import pytest
 
 from varejo.operators import calendar, customers, facts, finance, metrics, products, quality
-from varejo.operators import sampling
+from varejo.operators import quantiles, sampling
 from varejo.plans import reports
 from varejo.streaming import feed
 
@@ -56,6 +56,7 @@ CASES = {
     "daily_metrics_rollup": (reports.daily_metrics_rollup, metrics.DAILY_METRICS_ROLLUP_SQL),
     "day_snapshot": (reports.day_snapshot, metrics.DAY_SNAPSHOT_SQL),
     "growth_factor": (reports.growth_factor, metrics.GROWTH_FACTOR_SQL),
+    "revenue_quantiles": (reports.revenue_quantiles, quantiles.REVENUE_QUANTILES_SQL),
     "table_counts": (reports.table_counts, quality.TABLE_COUNTS_SQL),
     "item_rule_violations": (reports.item_rule_violations, quality.ITEM_RULE_VIOLATIONS_SQL),
     "column_violations": (reports.column_violations, quality.COLUMN_VIOLATIONS_SQL),

@@ -111,3 +111,19 @@ def approx_quantiles(df: DataFrame, columns: dict, p: float = 0.95,
                                        p, accuracy).alias(k) for k, v in columns.items()])
     stack = ", ".join(f"'{k}', `{k}`" for k in columns)
     return row.selectExpr(f"stack({len(columns)}, {stack}) AS (measure, p95)")
+
+
+def _revenue_quantiles_sql() -> str:
+    from .facts import SALES_FACT_SQL
+    return f"""
+WITH f AS ({SALES_FACT_SQL}),
+c AS (SELECT customer_id, sum(revenue) AS v FROM f GROUP BY 1)
+SELECT 'customer_revenue' AS measure, quantile_cont(CAST(v AS DOUBLE), 0.95) AS p95 FROM c
+UNION ALL SELECT 'line_quantity', quantile_cont(CAST(quantity AS DOUBLE), 0.95) FROM f
+UNION ALL SELECT 'line_unit_price', quantile_cont(CAST(unit_price AS DOUBLE), 0.95) FROM f
+UNION ALL SELECT 'line_revenue', quantile_cont(CAST(revenue AS DOUBLE), 0.95) FROM f
+"""
+
+
+# Reference SQL (DuckDB) for the exact 95th percentiles of the sales fact.
+REVENUE_QUANTILES_SQL = _revenue_quantiles_sql()
