@@ -293,3 +293,18 @@ def test_metric_lookup_expires(spark):
     assert gone.first()["value"] == 0.0
     missing = metrics.read_metric(store, "orders", D(2024, 1, 1), at)
     assert missing.first()["value"] == 0.0
+
+
+def test_label_functions(spark):
+    from varejo.functions import (LIFECYCLE_WEIGHTS, day_key, day_label, lookup_weight,
+                                  money_label, percent_label, short_label)
+    df = spark.createDataFrame([(M("1234.50"), 0.125, D(2024, 3, 7), "Um nome bem comprido demais",
+                                 "Viral"), (M("0.00"), 0.5, D(2024, 12, 31), "curto", None)],
+                               "v decimal(31,2), r double, d date, s string, life string")
+    got = df.select(money_label("v").alias("m"), percent_label("r").alias("p"),
+                    day_key("d").alias("k"), day_label("d").alias("l"),
+                    short_label("s").alias("s"),
+                    lookup_weight("life", LIFECYCLE_WEIGHTS).alias("w")).collect()
+    assert tuple(got[0]) == ("R$ 1,234.50", "12%", "2024-03-07", "07/03/2024",
+                             "Um nome bem comprido...", 5.0)
+    assert tuple(got[1]) == ("R$ 0.00", "50%", "2024-12-31", "31/12/2024", "curto...", 1.0)
