@@ -61,18 +61,17 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
     """One row per cohort with a cell per period 0..P (P the largest period):
     whole percent (halves to even) or an empty string where no one bought.
 
-    The matrix is built from the aggregated retention table, which has one
-    row per (cohort, period) and so stays small.
+    The matrix is built from the aggregated retention table: one row per
+    cohort after the grouping, so the largest period is a window over at
+    most one row per calendar month.
     """
-    retention = materialize(retention)
-    p_max = retention.agg(F.max("period").alias("p")).first()["p"]
-    if p_max is None:
-        return retention.sparkSession.createDataFrame([], "cohort date, cells array<string>")
     cells = (retention.groupBy("cohort")
              .agg(F.map_from_entries(F.collect_list(F.struct(
-                 "period", percent_label("retention")))).alias("_m")))
+                 "period", percent_label("retention")))).alias("_m"),
+                  F.max("period").alias("_p")))
+    p_max = F.max("_p").over(Window.partitionBy())
     return (cells.select("cohort", F.transform(
-        F.sequence(F.lit(0), F.lit(int(p_max))),
+        F.sequence(F.lit(0), p_max),
         lambda k: F.coalesce(F.try_element_at(F.col("_m"), k), F.lit(""))).alias("cells"))
         .orderBy("cohort"))
 
