@@ -8,9 +8,7 @@ Every draw is a hash of (seed, day), so reruns and any partitioning agree.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import EVENT_FACTORS, lookup, uniform_between
@@ -73,9 +71,13 @@ def growth_factor(d: Column, start, rate: float = GROWTH_RATE) -> Column:
 
 
 def with_growth(daily: DataFrame, start=None, rate: float = GROWTH_RATE) -> DataFrame:
-    """Adds ``growth`` and ``revenue_deflated`` = revenue / growth."""
+    """Adds ``growth`` and ``revenue_deflated`` = revenue / growth.
+
+    ``start`` defaults to the first day of ``daily``, taken with a window
+    over the per-day rows (one per calendar day, so the window stays small).
+    """
     if start is None:
-        start = daily.agg(F.min("day")).first()[0]
+        start = F.min("day").over(Window.partitionBy())
     g = growth_factor(F.col("day"), start, rate)
     return daily.select("day", g.alias("growth"), "revenue",
                         (F.col("revenue").cast("double") / g).alias("revenue_deflated"))
@@ -111,10 +113,14 @@ def market_event_tags(orders: DataFrame, events: DataFrame) -> DataFrame:
         "id", "order_date", "event_type", "event_factor")
 
 
-def day_spine(lo: dt.date, hi: dt.date, spark) -> DataFrame:
-    """Every day from lo to hi inclusive (one row per calendar day)."""
-    return spark.range(1).select(F.explode(F.sequence(F.lit(lo).cast("date"),
-                                                      F.lit(hi).cast("date"))).alias("day"))
+def day_spine(orders: DataFrame) -> DataFrame:
+    """Every day from the first to the last order day (columns day, _first).
+
+    One aggregate row holds the range and is exploded into the calendar
+    days between, so the spine has one row per day however many orders.
+    """
+    bounds = orders.agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    return bounds.select(F.explode(F.sequence("_first", "_last")).alias("day"), "_first")
 
 
 def demand_baseline(orders: DataFrame, daily: DataFrame, events: DataFrame,
@@ -122,19 +128,12 @@ def demand_baseline(orders: DataFrame, daily: DataFrame, events: DataFrame,
                     rate: float = GROWTH_RATE) -> DataFrame:
     """Expected orders = base x demand factor x growth x event factor for
     every day of the order range, next to actual completed orders."""
-    lo, hi = orders.agg(F.min("order_date"), F.max("order_date")).first()
-    spark = orders.sparkSession
-    if lo is None:
-        return spark.createDataFrame(
-            [], "day date, actual_orders bigint, growth double, event_factor double, "
-                "demand_factor double, expected_orders double, ratio double")
-    days = day_spine(lo, hi, spark)
-    cal = with_retail_calendar(days, "day", seed)
+    cal = with_retail_calendar(day_spine(orders), "day", seed)
     ev = with_market_events(cal, events, "day")
     actual = daily.select("day", F.col("orders").alias("_actual"))
     out = (ev.join(actual, "day", "left")
            .withColumn("actual_orders", F.coalesce("_actual", F.lit(0).cast("long")))
-           .withColumn("growth", growth_factor(F.col("day"), lo, rate)))
+           .withColumn("growth", growth_factor(F.col("day"), F.col("_first"), rate)))
     expected = F.lit(float(base)) * F.col("demand_factor") * F.col("growth") * F.col("event_factor")
     return out.select("day", "actual_orders", "growth", "event_factor", "demand_factor",
                       expected.alias("expected_orders"),
