@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import month_of, safe_ratio, week_ending
+from ..functions import is_status, month_of, safe_ratio, week_ending
 from .facts import SALES_SELECTION_SQL, clean_lines, distinct_rows
 
 
@@ -96,7 +96,6 @@ def bi_sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame,
     Orders of every status count unless ``statuses`` narrows them; the four
     dimensions are the stored values exactly as written, null included.
     """
-    from ..functions import is_status
     if statuses:
         orders = orders.where(is_status("status", statuses))
     ords = distinct_rows(orders, ["id", "customer_id", "order_date", "channel"])
@@ -133,7 +132,6 @@ def delivery_lead_times(orders: DataFrame, statuses=("Completed",), p: float = 0
     Days to delivery take few distinct values, so the exact per-month
     percentile holds a small value-count map per group whatever the volume.
     """
-    from ..functions import is_status
     d = (distinct_rows(orders.where(is_status("status", statuses)),
                        ["id", "order_date", "delivery_date"])
          .where(F.col("delivery_date") >= F.col("order_date"))
