@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,46 +65,45 @@ def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False)
     spark = store.spark
     tables = _store_tables(store)
     violations = materialize(quarantine_rules(tables))
-    bad = violations.select("tbl", "id").distinct()
-    clean = {}
+    rules = violations.groupBy("tbl", "id").agg(
+        F.sort_array(F.collect_set("rule")).alias("rules"))
+    # Each table's distinct rows are tagged once with the rules they break
+    # (null when none) and kept for this job: the clean table, the
+    # quarantine table and all counts are read from the tagged rows.
+    tagged = {}
     for tbl in STORE_TABLES:
         d = facts.distinct_rows(tables[tbl])
-        ids = bad.where(F.col("tbl") == tbl).select(F.col("id").alias("_bad"))
-        clean[tbl] = d.join(ids, d["id"].eqNullSafe(ids["_bad"]), "left_anti")
-    # Orders are written sorted by day within each file, so Parquet row-group
-    # statistics let date-range selections skip most of the table.
-    clean["shop_order"] = clean["shop_order"].sortWithinPartitions("order_date", "id")
-    if not (only_if_empty and sinks.holds_data(spark, dest)):
-        rules = violations.groupBy("tbl", "id").agg(
-            F.sort_array(F.collect_set("rule")).alias("rules"))
-        # Each quarantine table holds the violating rows themselves, with the
-        # names of the rules they break.
-        quarantine = {}
-        for tbl in STORE_TABLES:
-            d = facts.distinct_rows(tables[tbl])
-            r = rules.where(F.col("tbl") == tbl).select(F.col("id").alias("_qid"), "rules")
-            quarantine[f"quarantine_{tbl}"] = (d.join(r, d["id"].eqNullSafe(r["_qid"]))
-                                               .drop("_qid"))
-        base = sinks.publish_tables(spark, {**clean, **quarantine}, dest)
-        published = {t: spark.read.parquet(f"{base}/{t}") for t in STORE_TABLES}
-    else:
-        published = clean
-    # Three count jobs, each a union over the four tables, and one grouped
-    # count of the quarantined keys.
-    def counts(frames: dict) -> dict:
-        parts = [frames[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("tbl"), "n")
-                 for t in STORE_TABLES]
+        r = rules.where(F.col("tbl") == tbl).select(F.col("id").alias("_qid"), "rules")
+        tagged[tbl] = (d.join(r, d["id"].eqNullSafe(r["_qid"]), "left").drop("_qid")
+                       .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        clean = {t: tagged[t].where(F.col("rules").isNull()).drop("rules") for t in STORE_TABLES}
+        # Orders are written sorted by day within each file, so Parquet
+        # row-group statistics let date-range selections skip most of them.
+        clean["shop_order"] = clean["shop_order"].sortWithinPartitions("order_date", "id")
+        if not (only_if_empty and sinks.holds_data(spark, dest)):
+            # Each quarantine table holds the violating rows themselves, with
+            # the names of the rules they break.
+            quarantine = {f"quarantine_{t}": tagged[t].where(F.col("rules").isNotNull())
+                          for t in STORE_TABLES}
+            sinks.publish_tables(spark, {**clean, **quarantine}, dest)
+        parts = []
+        for t in STORE_TABLES:
+            parts.append(tables[t].agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(t).alias("tbl"), F.lit("read").alias("what"), "n"))
+            parts.append(tagged[t].agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(t).alias("tbl"), F.lit("distinct").alias("what"), "n"))
+            parts.append(tagged[t].agg(F.count("rules").alias("n"))
+                         .select(F.lit(t).alias("tbl"), F.lit("quarantined").alias("what"), "n"))
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        return {r["tbl"]: r["n"] for r in union.collect()}
-
-    read = counts(tables)
-    distinct = counts({t: facts.distinct_rows(tables[t]) for t in STORE_TABLES})
-    quarantined = {r["tbl"]: r["n"] for r in
-                   bad.groupBy("tbl").agg(F.count(F.lit(1)).alias("n")).collect()}
-    pub = counts(published)
-    rows = [(t, read[t], distinct[t], quarantined.get(t, 0), pub[t]) for t in STORE_TABLES]
+        n = {(r["tbl"], r["what"]): r["n"] for r in union.collect()}
+    finally:
+        for df in tagged.values():
+            df.unpersist()
+    rows = [(t, n[(t, "read")], n[(t, "distinct")], n[(t, "quarantined")],
+             n[(t, "distinct")] - n[(t, "quarantined")]) for t in STORE_TABLES]
     return spark.createDataFrame(
         rows, "tbl string, rows_read bigint, rows_distinct bigint, rows_quarantined bigint, "
               "rows_published bigint")
