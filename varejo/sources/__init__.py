@@ -1,0 +1,2 @@
+"""Fixed table schemas, readers (Parquet, JDBC) and writers (versioned
+publishing, ledgered appends, keyed upserts, CSV export)."""
