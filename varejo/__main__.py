@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from .session import RECOMMENDED_CONF
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"varejo-{args.report}")
     if args.master:
         builder = builder.master(args.master)
@@ -57,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
         writer.option("header", True).csv(args.out)
     else:
         writer.parquet(args.out)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
