@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from varejo.llm import encoding, packing, token_counts
+from varejo.llm import byte_pairs, encoding, packing, token_counts
 
 TEXTS = ["The cat sat on the mat.", "", None, "x", "Très  bien,\n\n ça   va ?  ", "a" * 3000, " lead", "trail ",
          "tab\t and 123 456's isn't", "日本語 text 🙂🙂", "  wide   spaces", "<|endoftext|> is text", " " * 1500 + "end",
@@ -78,3 +78,13 @@ def test_whole_sequences(spark):
     whole = packing.sequences(pieces, 64).collect()
     assert all(len(r["ids"]) == 256 for r in whole) and sum(r["length"] < 64 for r in whole) <= 1
     assert zlib.crc32(b"") == 0 and packing.pack(documents(spark, []), 64).count() == 0
+
+
+def test_byte_pairs_equal_library_and_decode(spark, library):
+    texts = [*TEXTS, "b" * 900, "x\0y", "don't WON'T 12345 ½ ²"]
+    rows = byte_pairs.encode(documents(spark, texts), decoded=True).collect()
+    assert {r["doc_id"]: np.frombuffer(r["ids"], np.uint32).tolist() for r in rows} == dict(enumerate(map(library, texts)))
+    assert all(r["decoded"] == (texts[r["doc_id"]] or "").encode() for r in rows)
+    again = byte_pairs.decode(byte_pairs.encode(documents(spark, texts))).collect()
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in again} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    assert byte_pairs.encode(documents(spark, [])).count() == 0

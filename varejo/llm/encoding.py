@@ -37,6 +37,14 @@ def read_ranks(folder: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def long_word_ids(folder: str, text: str) -> bytes:
+    """Ids from the library whose time and memory stay in proportion to the
+    length even of a single endless word or run of white space."""
+    tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = True
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class Encoder(dict):
     """Encodes texts to ids, as little-endian unsigned 32-bit integers."""
 
@@ -54,9 +62,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         if LONG_SPACE.search(text):
-            tokenizer = Tokenizer.from_file(os.path.join(self.folder, TOKENIZER_FILE))
-            tokenizer.encode_special_tokens = True
-            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return long_word_ids(self.folder, text)
         if SPACE_BEFORE_SPACE.search(text):
             return array("I", self.library.encode_ordinary(text)).tobytes()
         first, *rest = text.split(" ")

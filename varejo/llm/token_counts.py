@@ -64,21 +64,24 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 def kept_at(limits: DataFrame, lengths: list[int]) -> DataFrame:
     """(context_limit, longer_documents, kept_tokens) for any limits, from the
     rows of ``context_limits``."""
-    frames = limits.sparkSession.createDataFrame([(n,) for n in lengths], "context_limit long")
-    below = limits.join(F.broadcast(frames), F.col("n_tokens") <= F.col("context_limit"), "right")
-    last = below.groupBy("context_limit").agg(
-        F.max_by(F.struct("n_tokens", "longer_documents", "kept_tokens"), "n_tokens").alias("last"))
-    every = limits.agg(F.sum("documents").alias("n"))
-    return last.crossJoin(F.broadcast(every)).select(
-        "context_limit", F.coalesce("last.longer_documents", "n", F.lit(0)).alias("longer_documents"),
-        F.coalesce(F.col("last.kept_tokens") + (F.col("context_limit") - F.col("last.n_tokens"))
-                   * F.col("last.longer_documents"), F.col("context_limit") * F.col("n"), F.lit(0))
-        .alias("kept_tokens"))
+    row = F.struct("n_tokens", "longer_documents", "kept_tokens")
+    below = limits.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("n"), F.array(*(
+        F.struct(F.lit(n).cast("long").alias("limit"),
+                 F.max_by(row, F.when(F.col("n_tokens") <= n, F.col("n_tokens"))).alias("last"))
+        for n in lengths)).alias("at"))
+    more = F.col("at.limit") - F.col("at.last.n_tokens")
+    return below.select("n", F.explode("at").alias("at")).select(
+        F.col("at.limit").alias("context_limit"),
+        F.coalesce("at.last.longer_documents", "n").alias("longer_documents"),
+        F.coalesce(F.col("at.last.kept_tokens") + more * F.col("at.last.longer_documents"),
+                   F.col("at.limit") * F.col("n")).alias("kept_tokens"))
 
 
 def length_quantiles(limits: DataFrame, shares: list[float]) -> DataFrame:
     """(share, n_tokens): the smallest length that at least ``share`` of all
     documents stay within."""
-    frames = limits.sparkSession.createDataFrame([(float(s),) for s in shares], "share double")
-    return (limits.join(F.broadcast(frames), F.col("share_within") >= F.col("share"))
-            .groupBy("share").agg(F.min("n_tokens").alias("n_tokens")))
+    found = limits.agg(F.array(*(
+        F.struct(F.lit(float(s)).alias("share"),
+                 F.min(F.when(F.col("share_within") >= s, F.col("n_tokens"))).alias("n_tokens"))
+        for s in shares)).alias("at"))
+    return found.select(F.explode("at").alias("at")).select("at.*")
