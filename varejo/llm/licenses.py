@@ -106,7 +106,8 @@ def license_spans(docs: DataFrame, notices: dict[str, str] | None = None, min_co
     and end of the matched span in code points.
 
     Words compare without regard to the case of A-Z.  A notice is found where
-    four of its words in a row are intact and at least ``min_coverage`` match.
+    four of its words in a row are intact and at least ``min_coverage`` match;
+    of notices that overlap, the one with most words matched counts.
     Null and empty texts have none.
     """
     notices = notices or NOTICES
@@ -121,17 +122,20 @@ def license_spans(docs: DataFrame, notices: dict[str, str] | None = None, min_co
                 first, end = words.bounds[row:row + 2].tolist()
                 own = words.hashes[first:end]
                 text, listed = texts[row].as_py().encode(), own.tolist()
+                found, taken = [], []
                 origin = int(words.starts[first]) - (len(text) - len(text.lstrip()))
                 for notice, begins in index.candidates(own).items():
-                    wanted, after = index.words[notice].tolist(), -1
+                    wanted = index.words[notice].tolist()
                     for begin in begins:
                         matched, low, high = align(wanted, listed, begin)
-                        if matched >= min_coverage * len(wanted) and low > after:
-                            after = high
-                            a, b = int(words.starts[first + low]) - origin, int(words.ends[first + high]) - origin
-                            start = len(text[:a].decode())
-                            out.append((row, index.names[notice], matched / len(wanted), matched, start,
-                                        start + len(text[a:b].decode())))
+                        if matched >= min_coverage * len(wanted):
+                            found.append((matched, matched / len(wanted), low, high, index.names[notice]))
+                for matched, coverage, low, high, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+                    if all(high < a or low > b for a, b in taken):
+                        taken.append((low, high))
+                        a, b = int(words.starts[first + low]) - origin, int(words.ends[first + high]) - origin
+                        start = len(text[:a].decode())
+                        out.append((row, name, coverage, matched, start, start + len(text[a:b].decode())))
             if out:
                 rows, *columns = zip(*out)
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, columns)],

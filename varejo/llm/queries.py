@@ -33,9 +33,12 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = private_data.with_private_spans(documents(spark, base_dir).select("doc_id", "text"), "found")
     return found.select(
-        "doc_id", *(F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base),
+        "doc_id", *map(count, base),
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
 
