@@ -33,6 +33,8 @@ from varejo.llm.hashing import U64, mix, shingle_sets, text_slices
 PART_DOCS = 150
 SEED_DOCS = 6
 CHUNK_SIGNATURES = 2_000_000
+BUCKETS = 1 << 18
+COUNT_SHARES = 16
 
 
 def class_of(shingles: np.ndarray) -> int:
@@ -48,27 +50,35 @@ def size_class(n: int) -> tuple[int, int]:
     return number, top
 
 
-def segment_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+def segment_signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Signatures of which two linked sets always share one.
 
     Sets of at most U shingles with similarity t differ in at most
     k = 2U(1-t)/(1+t) of them, so of k + 1 + spare hash segments at least
-    1 + spare are equal.  A set with more than ``spare`` empty segments could
-    share only those and adds the hashes of its smallest shingles, one of
-    which any linked set has among its own smallest too.
+    1 + spare are equal, whatever fixed part of all shingles is looked at.
+    Leaving out ``common`` ones keeps texts apart that share only a widespread
+    passage.  A set with more than ``spare`` empty segments could share just
+    those; it adds signatures over all its shingles and, if that leaves too
+    many empty as well, its smallest shingles, one of which any linked set has
+    among its own smallest too.
     """
     n = len(shingles)
+    rare = shingles[~common[(shingles & U64(BUCKETS - 1)).astype(np.int64)]]
     out = []
     number, top = size_class(n)
     while True:
         differ = (100 - percent) * 2 * top // (100 + percent)
-        if differ:
-            spare = 2 + differ // 10
-            segment = ((shingles >> U64(32)) * U64(differ + 1 + spare)) >> U64(32)
-            first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
-            sums = np.add.reduceat(mix(shingles + U64(7)), first)
-            out.append(mix(sums + mix(segment[first] + U64(number << 40))))
-            if differ + 1 + spare - len(first) > spare:
+        spare = 2 + differ // 6
+        for part, members in enumerate((rare, shingles) if differ else ()):
+            segment = ((members >> U64(32)) * U64(differ + 1 + spare)) >> U64(32)
+            first = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1]))) if len(members) else segment
+            if len(members):
+                sums = np.add.reduceat(mix(members + U64(7)), first)
+                out.append(mix(sums + mix(segment[first] + U64(2 * number + part << 40))))
+            if differ + 1 + spare - len(first) <= spare:
+                break
+        else:
+            if differ:
                 smallest = shingles[:n - -(-percent * n // 100) + 1]
                 out.append(mix(smallest ^ U64((number + 1) << 48)))
         if top * percent >= n * 100:
@@ -76,19 +86,41 @@ def segment_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         number, top = number + 1, top + (top + 1) // 2
 
 
-def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, class_id) of every row; class_id is null for texts
-    without words."""
+def shingle_classes(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, n_shingles, class_id) of every row, with a null class_id for
+    texts without words; and which of ``BUCKETS`` hash buckets hold shingles of
+    far more texts than the average bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
         for batch, texts in text_slices(batches):
-            sets = [(len(s), class_of(s) if len(s) else None) for s in shingle_sets(texts, size)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([s[0] for s in sets], pa.int64()),
-                                   pa.array([s[1] for s in sets], pa.int64())],
-                                  ["doc_id", "n_shingles", "class_id"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, class_id long")
+            sets = list(shingle_sets(texts, size))
+            counts += np.bincount((np.concatenate(sets) & U64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+            columns = [[len(s) for s in sets], [class_of(s) if len(s) else None for s in sets], [None] * len(sets)]
+            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, columns[:2], [pa.int64()] * 2),
+                                   pa.array(columns[2], pa.binary())], names)
+        shares = [c.tobytes() for c in np.split(counts, COUNT_SHARES)]
+        yield pa.record_batch([pa.nulls(COUNT_SHARES, pa.int64()), pa.array(range(COUNT_SHARES)),
+                               pa.nulls(COUNT_SHARES, pa.int64()), pa.array(shares, pa.binary())], names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, share = None, None
+        for batch in batches:
+            for share, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts = np.frombuffer(counts, np.int64)
+                total = counts if total is None else total + counts
+        if total is not None:
+            yield pa.record_batch([pa.array([share]), pa.array([total.tobytes()])], ["share", "counts"])
+
+    names = ["doc_id", "n_shingles", "class_id", "counts"]
+    rows = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_shingles long, class_id long, counts binary"), "classes")
+    shares = rows.where("counts is not null").select(F.col("n_shingles").alias("share"), "counts")
+    summed = shares.repartitionById(COUNT_SHARES, F.col("share").cast("int")).mapInArrow(add, "share long, counts binary")
+    found = sorted(summed.collect())
+    counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in found), np.int64) if found else np.zeros(BUCKETS)
+    mean = counts.mean()
+    return rows.where("counts is null").drop("counts"), counts > mean + 8 * np.sqrt(mean) + 8
 
 
 def chain(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +134,7 @@ def chain(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pairs, order, np.concatenate(([True], ~same)) if len(k) else np.zeros(0, bool)
 
 
-def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def candidate_links(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """(a, b) links that join all classes sharing a segment signature.
 
     Each task first links its own classes and passes on one class for each
@@ -129,7 +161,7 @@ def candidate_links(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for shingles in shingle_sets(texts, size):
                 if len(shingles) and (node := class_of(shingles)) not in seen:
                     seen.add(node)
-                    signatures.append(segment_signatures(shingles, percent))
+                    signatures.append(segment_signatures(shingles, percent, common))
                     nodes.append(node)
                     total += len(signatures[-1])
             if total > CHUNK_SIGNATURES:
@@ -265,10 +297,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     as copies; a null doc_id links with nothing and has a null component.
     Sets are held as 64-bit hashes.
     """
-    classes = saved(shingle_classes(docs, size), "classes")
+    classes, common = shingle_classes(docs, size)
     reps = (classes.where("class_id is not null and doc_id is not null").groupBy("class_id")
             .agg(F.min("doc_id").alias("doc_id")))
-    blocks = components(candidate_links(docs, size, percent)).withColumnsRenamed(
+    blocks = components(candidate_links(docs, size, percent, common)).withColumnsRenamed(
         {"node": "class_id", "component": "block"})
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(PART_DOCS)).cast("long").alias("parts"))
     nodes = saved(blocks.join(sizes, "block").join(reps, "class_id"), "blocks")
