@@ -190,3 +190,23 @@ def test_running_aggregates_after_restart(spark, sf01):
     assert_same_rows(rows_of_spark(spark.read.parquet(f"{run}/board")), rows_of_spark(whole))
     regions = reports.stream_regional_totals(spark, sf01)
     assert_same_rows(rows_of_spark(spark.read.parquet(f"{run}/regions")), rows_of_spark(regions))
+
+
+def test_batch_ids_stay_text_and_failed_batches_hide_nothing(spark, tmp_path):
+    dest = str(tmp_path / "orders")
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    assert sinks.append_batch(rows(1, 2), dest, "001")
+    # Batch a wrote its rows, but failed before it was entered in the ledger.
+    rows(3, 4).write.parquet(f"{dest}/data/batch=a")
+    assert sinks.append_batch(rows(2, 3), dest, "b1")
+    assert sorted(r["id"] for r in sinks.read_appended(spark, dest).collect()) == [1, 2, 3]
+    assert sinks.append_batch(rows(3, 4), dest, "a")
+    assert sorted(r["id"] for r in sinks.read_appended(spark, dest).collect()) == [1, 2, 3, 4]
+
+
+def test_whole_leaderboard_is_stored(spark, tmp_path):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    jobs.daily_metrics_rollup(load_tables(spark, base), str(tmp_path), dt.datetime(2026, 1, 1))
+    stored = jobs.read_metric_store(spark, str(tmp_path), "leaderboard").select("name", "quantity").collect()
+    totals = reports.product_quantity_totals(spark, base).select("name", "quantity").collect()
+    assert len(stored) > 100 and sorted(map(tuple, stored)) == sorted(map(tuple, totals))

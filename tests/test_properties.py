@@ -42,15 +42,25 @@ def test_forecast_by_category_fits_each_series(spark, sf01):
         assert (g["kind"] == "Previsto").sum() == 8
 
 
-def test_exact_quantile_narrowing_matches_numpy(spark, monkeypatch):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.integers(0, 50, 4000), rng.normal(0, 1e4, 4000)])
-    df = spark.createDataFrame(pd.DataFrame({"v": vals.astype(float)}))
-    monkeypatch.setattr(quantiles, "DIRECT_LIMIT", 500)
-    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 200)
-    for p in (0.0, 0.5, 0.95, 0.99, 1.0):
-        assert math.isclose(quantiles.exact_quantile(df, "v", p), np.quantile(vals, p),
-                            rel_tol=1e-12, abs_tol=1e-9)
+    ties = np.where(np.arange(8000) < 7000, 3.0, np.arange(8000))
+    df = spark.createDataFrame(pd.DataFrame({"v": vals.astype(float), "t": ties}))
+    for p in (0.0, 0.5, 0.95, 1.0):
+        got = quantiles.exact_quantiles(df, {"v": "v", "t": "t", "none": F.lit(None)}, p)
+        assert math.isclose(got["v"], np.quantile(vals, p), rel_tol=1e-12, abs_tol=1e-9)
+        assert math.isclose(got["t"], np.quantile(ties, p), rel_tol=1e-12)
+        assert got["none"] is None
+
+
+def test_choice_list_and_table_give_the_same_draws(spark):
+    choices = [(f"c{i}", 0.1 + i % 7 / 3) for i in range(5000)]
+    table = spark.createDataFrame(choices, "choice string, weight double")
+    rows = spark.range(3000)
+    drawn = [{r["id"]: r["persona"] for r in sampling.weighted_assign(rows, c).collect()} for c in (choices, table)]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 3000
+    assert sampling.weighted_assign(rows, choices).count() == 3000
 
 
 def test_approx_quantiles_within_rank_error(spark, sf01):

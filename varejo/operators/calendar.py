@@ -27,8 +27,6 @@ WEEKEND_RANGE = (1.0, 1.3)
 FACTOR_FLOOR = 0.5
 GROWTH_RATE = 0.12
 BASE_DAILY_ORDERS = 30
-# Largest event-day table that is broadcast to the facts.
-BROADCAST_ROWS = 1_000_000
 
 
 def season_of(d: Column) -> Column:
@@ -95,14 +93,9 @@ def event_days(events: DataFrame) -> DataFrame:
 
 
 def with_market_events(df: DataFrame, events: DataFrame, date_col: str = "order_date") -> DataFrame:
-    """Adds the running event's type and demand factor (1.0 without one).
-
-    The event-day table is broadcast after its size is checked; a calendar
-    too large for that (malformed, very long events) is joined normally.
-    """
+    """Adds the running event's type and demand factor (1.0 without one)."""
     days = event_days(events).dropDuplicates(["_event_day"])
-    ev = F.broadcast(days) if days.count() <= BROADCAST_ROWS else days
-    out = df.join(ev, F.col(date_col) == F.col("_event_day"), "left").drop("_event_day")
+    out = df.join(days, F.col(date_col) == F.col("_event_day"), "left").drop("_event_day")
     return out.withColumn("event_factor",
                           lookup("event_type", EVENT_FACTORS, 1.0).cast("double"))
 

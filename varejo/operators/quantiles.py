@@ -1,69 +1,19 @@
-"""Exact and approximate quantiles of a numeric column.
+"""Exact and approximate quantiles of numeric columns.
 
-``exact_quantile`` gives the linearly interpolated quantile at position
+``exact_quantiles`` gives the linearly interpolated quantile at position
 ``p * (n - 1)`` of the ascending values, the definition pandas and NumPy use.
-Spark's built-in ``percentile`` keeps every distinct value of its input in a
-single task, which is fine for small inputs but not for billions of rows, so
-large inputs are narrowed first: an approximate quantile sketch (with a
-proven rank-error bound, verified by exact counts) brackets the two values
-the interpolation needs, and only the rows inside the bracket are ranked
-exactly.  The bracket shrinks by the sketch's accuracy on every pass, so the
-final exact step always sees a bounded number of rows.
+Equal values are counted first; running totals over range partitions then tell
+which value holds each rank, so no task ever sees all values.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Inputs at most this large are ranked directly with Spark's exact percentile.
-DIRECT_LIMIT = 2_000_000
-# Rank accuracy of the sketch used to narrow large inputs.
-SKETCH_ACCURACY = 100_000
-
-
-def _values(df: DataFrame, column) -> DataFrame:
-    c = F.col(column) if isinstance(column, str) else column
-    return df.select(c.cast("double").alias("v")).where(F.col("v").isNotNull())
-
-
-def _kth_values(vals: DataFrame, ranks: list[int], n: int) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the ascending order of ``vals``."""
-    below = 0          # rows known to lie strictly below the candidate set
-    cand = vals
-    size = n
-    margin = 2.0 / SKETCH_ACCURACY
-    tries = 0
-    while size > DIRECT_LIMIT and tries < 4:
-        r_lo, r_hi = min(ranks) - below, max(ranks) - below
-        q_lo = max(0.0, r_lo / size - margin)
-        q_hi = min(1.0, (r_hi + 1) / size + margin)
-        a, b = cand.agg(F.percentile_approx("v", F.array(F.lit(q_lo), F.lit(q_hi)),
-                                            SKETCH_ACCURACY)).first()[0]
-        counts = cand.agg(
-            F.count_if(F.col("v") < a).alias("below"),
-            F.count_if((F.col("v") >= a) & (F.col("v") <= b)).alias("inside")).first()
-        nb, ni = counts["below"], counts["inside"]
-        # Keep the bracket only when exact counts prove it holds both ranks;
-        # otherwise widen it and try again.
-        if not (nb <= r_lo and nb + ni > r_hi) or ni >= size:
-            margin *= 4
-            tries += 1
-            continue
-        below += nb
-        cand = cand.where((F.col("v") >= a) & (F.col("v") <= b))
-        size = ni
-    # Exact rank lookup inside the candidate set, which now holds at most
-    # DIRECT_LIMIT rows: value counts in ascending order with running totals.
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = cand.groupBy("v").count().withColumn("_cum", F.sum("count").over(w))
-    out = {}
-    for r in ranks:
-        row = cum.where(F.col("_cum") > (r - below)).orderBy("v").select("v").first()
-        out[r] = float(row[0])
-    return out
+from .sampling import prefix_sums
 
 
 def exact_quantiles(df: DataFrame, columns: dict, p: float = 0.95) -> dict[str, float | None]:
@@ -72,28 +22,23 @@ def exact_quantiles(df: DataFrame, columns: dict, p: float = 0.95) -> dict[str,
     ``columns`` maps an output name to a column name or expression.  Returns
     a dict of plain floats (None for a column without values).
     """
-    names = list(columns)
-    cols = {k: (F.col(v) if isinstance(v, str) else v).cast("double") for k, v in columns.items()}
-    counts = df.agg(*[F.count(c).alias(k) for k, c in cols.items()]).first()
-    result: dict[str, float | None] = {}
-    small = [k for k in names if 0 < counts[k] <= DIRECT_LIMIT]
-    if small:
-        row = df.agg(*[F.percentile(cols[k], F.lit(p)).alias(k) for k in small]).first()
-        for k in small:
-            result[k] = None if row[k] is None else float(row[k])
-    for k in names:
-        n = counts[k]
-        if n == 0:
-            result[k] = None
-        elif k not in result:
-            pos = p * (n - 1)
-            lo = int(math.floor(pos))
-            hi = min(lo + 1, n - 1)
-            vals = _values(df, cols[k])
-            got = _kth_values(vals, sorted({lo, hi}), n)
-            frac = pos - lo
-            result[k] = got[lo] + (got[hi] - got[lo]) * frac
-    return result
+    cells = F.array(*[F.struct(F.lit(i).alias("m"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
+                      for i, c in enumerate(columns.values())])
+    counts = (df.select(F.explode(cells).alias("_cell")).select("_cell.*").where("v is not null")
+              .groupBy("m", "v").agg(F.count("*").alias("n")))
+    ranked = prefix_sums(counts, ["m", "v"], "n")
+    sizes = {r["m"]: (r["first"], r["n"]) for r in
+             ranked.groupBy("m").agg(F.min("_before").alias("first"), F.sum("n").alias("n")).collect()}
+    wanted = {}
+    for i, (first, n) in sizes.items():
+        low = math.floor(p * (n - 1))
+        wanted[i] = (first + low, first + min(low + 1, n - 1), p * (n - 1) - low)
+    ranks = sorted({r for low, high, _ in wanted.values() for r in (low, high)})
+    holds = F.filter(F.array(*map(F.lit, ranks)), lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("n")))
+    found = {r: v["v"] for v in ranked.select("v", holds.alias("ranks")).where(F.size("ranks") > 0).collect()
+             for r in v["ranks"]} if ranks else {}
+    return {name: found[wanted[i][0]] + (found[wanted[i][1]] - found[wanted[i][0]]) * wanted[i][2]
+            if i in wanted else None for i, name in enumerate(columns)}
 
 
 def exact_quantile(df: DataFrame, column, p: float = 0.95) -> float | None:

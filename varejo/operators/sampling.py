@@ -16,8 +16,6 @@ from .facts import distinct_rows
 
 DEFAULT_PERSONAS = (("OneTime", 0.7), ("Leal", 0.2), ("VIP", 0.1))
 PURCHASE_CAP = 30
-# Longest choice list drawn with a CASE expression rather than a range join.
-SMALL_CHOICES = 64
 
 LATE_DELIVERY_RATE = 0.005
 BULK_LINE_RATE = 0.002
@@ -57,27 +55,13 @@ def weighted_assign(df: DataFrame, choices=DEFAULT_PERSONAS, key: str = "id",
                     seed: int = 42, out: str = "persona") -> DataFrame:
     """One independent weighted draw per row, with replacement.
 
-    The cumulative weights cut (0, 1) into one interval per choice, and the
-    row's hash-uniform picks the interval.  A short list of choices becomes a
-    CASE expression; a long list, or a choice table given as a DataFrame
-    with ``choice`` and ``weight`` columns, goes through ``weighted_choice``.
+    ``choices`` is a list of (name, weight) pairs or a DataFrame with
+    ``choice`` and ``weight`` columns; both give the same draws.
     """
-    if isinstance(choices, DataFrame) or len(choices) > SMALL_CHOICES:
-        if not isinstance(choices, DataFrame):
-            choices = df.sparkSession.createDataFrame(
-                [(str(n), float(w)) for n, w in choices], "choice string, weight double")
-        return weighted_choice(df, choices, key, seed=seed, out=out)
-    total = float(sum(w for _, w in choices))
-    if total <= 0:
-        raise ValueError("weights must add up to a positive number")
-    u = uniform(seed, "weighted_assign", key)
-    expr = None
-    acc = 0.0
-    for i, (name, w) in enumerate(choices):
-        acc += w / total
-        cond = u < F.lit(acc) if i < len(choices) - 1 else F.lit(True)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return df.withColumn(out, expr)
+    if not isinstance(choices, DataFrame):
+        choices = df.sparkSession.createDataFrame(
+            [(str(n), float(w)) for n, w in choices], "choice string, weight double")
+    return weighted_choice(df, choices, key, seed=seed, out=out)
 
 
 def prefix_sums(df: DataFrame, order: list[str], value: str, out: str = "_before",
@@ -99,8 +83,8 @@ def prefix_sums(df: DataFrame, order: list[str], value: str, out: str = "_before
     totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))
     offsets = totals.select("_part", F.coalesce(F.sum("_t").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0.0)).alias("_off"))
-    return (ranged.withColumn("_in", F.coalesce(F.sum(value).over(local), F.lit(0.0)))
+        F.lit(0)).alias("_off"))
+    return (ranged.withColumn("_in", F.coalesce(F.sum(value).over(local), F.lit(0)))
             .join(F.broadcast(offsets), "_part")
             .withColumn(out, F.col("_off") + F.col("_in"))
             .drop("_part", "_in", "_off"))
@@ -120,18 +104,19 @@ def weighted_choice(rows: DataFrame, choices: DataFrame, key: str = "id",
     at most (choices + B) rows.
     """
     spark = rows.sparkSession
-    c = choices.select(F.col(choice).alias("_c"), F.col(weight).cast("double").alias("_w")) \
-        .where(F.col("_w") > 0)
+    # Decimal sums are exact, so each interval ends just where the next begins.
+    c = choices.select(F.col(choice).alias("_c"), F.col(weight).cast("decimal(26,12)").alias("_w")) \
+        .where(F.col("_w") > 0).groupBy("_c").agg(F.sum("_w").alias("_w"))
     c = prefix_sums(c, ["_c"], "_w")
     stats = c.agg(F.sum("_w").alias("total"), F.count(F.lit(1)).alias("n"),
                   F.max("_before").alias("last")).first()
     if not stats["n"]:
         raise ValueError("no choice has a positive weight")
     total, buckets = float(stats["total"]), int(min(max(stats["n"], 1), 1 << 20))
-    lo = F.col("_before") / total
+    lo = F.col("_before").cast("double") / total
     # The last interval is closed at the top so rounding never leaves u uncovered.
     hi = F.when(F.col("_before") == F.lit(stats["last"]), F.lit(2.0)) \
-        .otherwise((F.col("_before") + F.col("_w")) / total)
+        .otherwise((F.col("_before") + F.col("_w")).cast("double") / total)
     intervals = c.select("_c", lo.alias("_lo"), hi.alias("_hi"))
     first_b = F.floor(F.col("_lo") * buckets).cast("long")
     last_b = F.least(F.ceil(F.col("_hi") * buckets).cast("long") - 1, F.lit(buckets - 1))

@@ -109,8 +109,7 @@ def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False)
               "rows_published bigint")
 
 
-def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime,
-                         leaderboard_n: int = 100) -> DataFrame:
+def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime) -> DataFrame:
     """Computes the daily metrics, product leaderboard, regional totals and
     active customers from clean completed lines and publishes them under
     ``dest`` as expiring metric tables.
@@ -122,8 +121,7 @@ def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime,
     lines = materialize(metrics.completed_lines(store.orders, store.items))
     daily = metrics.daily_metrics(lines)
     active = metrics.active_customers(lines)
-    board = products.product_leaderboard(
-        metrics.product_quantity_totals(lines, store.products), leaderboard_n)
+    board = metrics.product_quantity_totals(lines, store.products).select("name", "quantity")
     regional = metrics.regional_totals(lines, store.customers)
     store_rows = metrics.metric_store_rows(daily, active)
     # The metric tables are small (one row per day and metric), so each is
@@ -134,7 +132,7 @@ def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime,
     sinks.upsert_version(metrics.stamp(active, computed_at), f"{dest}/active_customers", ["day"],
                          single_file=True)
     sinks.publish_tables(store.spark, {"data": metrics.stamp(board, computed_at)},
-                         f"{dest}/leaderboard", single_file=True)
+                         f"{dest}/leaderboard")
     sinks.publish_tables(store.spark, {"data": metrics.stamp(regional, computed_at)},
                          f"{dest}/regional_totals", single_file=True)
     return daily

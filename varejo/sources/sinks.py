@@ -98,9 +98,8 @@ def read_published(spark: SparkSession, dest: str, name: str) -> DataFrame:
 def append_batch(df: DataFrame, dest: str, batch_id: str, key: str = "id") -> bool:
     """Appends one batch to the table at ``dest`` exactly once.
 
-    The batch is deduplicated on its key and rows whose key is already
-    stored (from other batches) are left out, since stored rows equal in key
-    are copies.  Its rows go into their own ``batch=<id>`` folder, written
+    The batch is deduplicated on its key and rows whose key another committed
+    batch holds are left out, since stored rows equal in key are copies.  Its rows go into their own ``batch=<id>`` folder, written
     with overwrite, and the batch is then recorded in the ledger: a retry
     after a crash rewrites the same folder, and a retry after the commit is
     skipped.  Returns False when the batch had already been committed.
@@ -110,21 +109,26 @@ def append_batch(df: DataFrame, dest: str, batch_id: str, key: str = "id") -> bo
     if path_exists(spark, ledger):
         return False
     rows = df.dropDuplicates([key])
-    data = f"{dest}/data"
-    if path_exists(spark, data):
-        stored = (spark.read.parquet(data).where(F.col("batch") != batch_id)
-                  .select(F.col(key).alias("_stored")))
+    committed = _batch_folders(spark, dest)
+    if committed:
+        stored = spark.read.parquet(*committed).select(F.col(key).alias("_stored"))
         rows = rows.join(stored, rows[key] == stored["_stored"], "left_anti")
-    rows.write.mode("overwrite").parquet(f"{data}/batch={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{dest}/data/batch={batch_id}")
     write_text(spark, ledger, batch_id)
     return True
 
 
 def read_appended(spark: SparkSession, dest: str) -> DataFrame:
     """The rows of every committed batch."""
-    committed = [d for d in _ledger_entries(spark, dest)]
-    df = spark.read.parquet(f"{dest}/data")
-    return df.where(F.col("batch").cast("string").isin(committed)).drop("batch")
+    committed = _batch_folders(spark, dest)
+    if not committed:
+        return spark.read.parquet(f"{dest}/data").drop("batch").limit(0)
+    return spark.read.parquet(*committed)
+
+
+def _batch_folders(spark: SparkSession, dest: str) -> list[str]:
+    """Folders of the committed batches; ids stay text, so 001 is not 1."""
+    return [f"{dest}/data/batch={b}" for b in _ledger_entries(spark, dest)]
 
 
 def _ledger_entries(spark: SparkSession, dest: str) -> list[str]:
