@@ -32,7 +32,7 @@ from varejo.llm.hashing import U64, mix, shingle_sets, text_slices
 
 PART_DOCS = 150
 SEED_DOCS = 6
-CHUNK_SIGNATURES = 2_000_000
+CHUNK_SIGNATURES = 1_000_000
 BUCKETS = 1 << 18
 COUNT_SHARES = 16
 
@@ -255,6 +255,13 @@ def tree_links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list
     return links
 
 
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Texts of the documents in ``nodes``.  Their number grows with the corpus,
+    so both sides are dealt by doc_id at every size."""
+    return saved(docs.select(F.col("doc_id").cast("long"), "text")
+                 .join(nodes.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts")
+
+
 def linked_parts(docs: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b) links inside each part.  ``parts`` has part, doc_id and group;
     documents of equal group are linked already."""
@@ -281,7 +288,7 @@ def linked_parts(docs: DataFrame, parts: DataFrame, size: int, percent: int) ->
                     groups.append(group)
         yield from done()
 
-    rows = parts.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    rows = parts.join(docs, "doc_id")
     return (rows.repartition("part").sortWithinPartitions("part")
             .select("part", "doc_id", "group", "text").mapInArrow(run, "a long, b long"))
 
@@ -304,6 +311,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         {"node": "class_id", "component": "block"})
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(PART_DOCS)).cast("long").alias("parts"))
     nodes = saved(blocks.join(sizes, "block").join(reps, "class_id"), "blocks")
+    docs = texts_of(docs, nodes)
     own = F.pmod(F.xxhash64("class_id"), "parts")
     key = F.xxhash64("block", "part")
     first = Window.partitionBy("block").orderBy(F.xxhash64("class_id", F.lit(1)))
