@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 SPACE_BEFORE_SPACE = re.compile(r" \s")
 LONG_SPACE = re.compile(r"\s{1000}")
 

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 WORD_BASE = 0x9E3779B97F4A7C15
 GRAM_BASE = 0xD6E8FEB86659FD93
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -52,19 +53,17 @@ def inverse(base: int) -> int:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+                max_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cuts batches into runs of rows with at most ``max_bytes`` of text (one
     longer text stands alone), with nulls read as empty texts."""
     for batch in batches:
-        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
-        texts = texts.fill_null("")
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1] \
-            if len(texts) else np.zeros(1, np.int64)
+        texts = batch.column(batch.schema.get_field_index(column))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < len(texts):
-            end = int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1
-            end = min(max(end, at + 1), len(texts))
-            yield batch.slice(at, end - at), texts.slice(at, end - at)
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+            yield batch.slice(at, end - at), texts.slice(at, end - at).cast(pa.large_string()).fill_null("")
             at = end
 
 

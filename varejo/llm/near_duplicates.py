@@ -32,7 +32,7 @@ from varejo.llm.hashing import U64, mix, shingle_sets, text_slices
 
 PART_DOCS = 150
 SEED_DOCS = 6
-CHUNK_SIGNATURES = 1_000_000
+CHUNK_SIGNATURES = 400_000
 BUCKETS = 1 << 18
 COUNT_SHARES = 16
 
