@@ -307,8 +307,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes, common = shingle_classes(docs, size)
     reps = (classes.where("class_id is not null and doc_id is not null").groupBy("class_id")
             .agg(F.min("doc_id").alias("doc_id")))
-    blocks = components(candidate_links(docs, size, percent, common)).withColumnsRenamed(
-        {"node": "class_id", "component": "block"})
+    # Candidates and links are saved before components() reads them: chained,
+    # every task would keep two Python workers at once.
+    candidates = saved(candidate_links(docs, size, percent, common), "candidates")
+    blocks = components(candidates).withColumnsRenamed({"node": "class_id", "component": "block"})
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(PART_DOCS)).cast("long").alias("parts"))
     nodes = saved(blocks.join(sizes, "block").join(reps, "class_id"), "blocks")
     docs = texts_of(docs, nodes)
@@ -321,7 +323,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = saved(linked_parts(docs, parts.select(key.alias("part"), "doc_id", F.col("doc_id").alias("group")),
                                size, percent), "links")
     groups = components(links)
-    links = links.unionByName(rest_links(docs, nodes.withColumn("part", own), groups, size, percent))
+    rest = saved(rest_links(docs, nodes.withColumn("part", own), groups, size, percent), "links")
+    links = links.unionByName(rest)
     joined = components(links).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
     labels = reps.join(joined, "doc_id", "left").select(
         "class_id", F.coalesce("component_id", "doc_id").alias("component_id"))
