@@ -255,16 +255,9 @@ def tree_links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list
     return links
 
 
-def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Texts of the documents in ``nodes``.  Their number grows with the corpus,
-    so both sides are dealt by doc_id at every size."""
-    return saved(docs.select(F.col("doc_id").cast("long"), "text")
-                 .join(nodes.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts")
-
-
-def linked_parts(docs: DataFrame, parts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b) links inside each part.  ``parts`` has part, doc_id and group;
-    documents of equal group are linked already."""
+def linked_parts(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) links inside each part.  ``rows`` has part, doc_id, group and
+    text; documents of equal group are linked already."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, sets, ids, groups = None, [], [], []
@@ -288,7 +281,6 @@ def linked_parts(docs: DataFrame, parts: DataFrame, size: int, percent: int) ->
                     groups.append(group)
         yield from done()
 
-    rows = parts.join(docs, "doc_id")
     return (rows.repartition("part").sortWithinPartitions("part")
             .select("part", "doc_id", "group", "text").mapInArrow(run, "a long, b long"))
 
@@ -312,18 +304,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     candidates = saved(candidate_links(docs, size, percent, common), "candidates")
     blocks = components(candidates).withColumnsRenamed({"node": "class_id", "component": "block"})
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(PART_DOCS)).cast("long").alias("parts"))
-    nodes = saved(blocks.join(sizes, "block").join(reps, "class_id"), "blocks")
-    docs = texts_of(docs, nodes)
-    own = F.pmod(F.xxhash64("class_id"), "parts")
-    key = F.xxhash64("block", "part")
+    nodes = saved(blocks.join(sizes, "block").join(reps, "class_id")
+                  .withColumn("part", F.pmod(F.xxhash64("class_id"), "parts")), "blocks")
     first = Window.partitionBy("block").orderBy(F.xxhash64("class_id", F.lit(1)))
     seeds = (nodes.where("parts > 1").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SEED_DOCS)
-             .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).where(F.col("part") != own))
-    parts = nodes.withColumn("part", own).unionByName(seeds.drop("n"))
-    links = saved(linked_parts(docs, parts.select(key.alias("part"), "doc_id", F.col("doc_id").alias("group")),
-                               size, percent), "links")
+             .select("class_id", F.lit(True).alias("seed")))
+    # Texts travel once to their documents' blocks and once to their parts.  The
+    # number of candidates grows with the corpus, so the join deals both sides
+    # by doc_id at every size.
+    texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
+                  .join(nodes.join(seeds, "class_id", "left").hint("merge"), "doc_id"), "texts")
+    every = F.when(F.col("seed"), F.expr("sequence(0L, parts - 1)")).otherwise(F.array("part"))
+    parts = texts.withColumn("part", F.explode(every)).select(
+        F.xxhash64("block", "part").alias("part"), "doc_id", F.col("doc_id").alias("group"), "text")
+    links = saved(linked_parts(parts, size, percent), "links")
     groups = components(links)
-    rest = saved(rest_links(docs, nodes.withColumn("part", own), groups, size, percent), "links")
+    rest = saved(rest_links(texts, nodes, groups, size, percent), "links")
     links = links.unionByName(rest)
     joined = components(links).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
     labels = reps.join(joined, "doc_id", "left").select(
@@ -333,7 +329,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def rest_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+def rest_links(texts: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links across the parts of a large block: each document outside the
     block's largest group is compared with every part."""
     nodes = nodes.where("parts > 1").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -348,5 +344,6 @@ def rest_links(docs: DataFrame, nodes: DataFrame, groups: DataFrame, size: int,
     sides = (rows.withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)")))
              .unionByName(rows.where(F.col("group") != F.col("main")).withColumn("share", share)
                           .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))))
-    return linked_parts(docs, sides.select(F.xxhash64("block", "part", "share").alias("part"), "doc_id", "group")
-                        .distinct(), size, percent)
+    sides = sides.select(F.xxhash64("block", "part", "share").alias("part"), "doc_id", "group").distinct()
+    large = texts.where("parts > 1").select("doc_id", "text")
+    return linked_parts(sides.join(large, "doc_id"), size, percent)
