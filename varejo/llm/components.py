@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 
 from varejo.session import scratch_path
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared checkpoint folder and reads it
     back, so later steps neither repeat its work nor depend on executors that
-    may be lost."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    may be lost.  The written table replaces the shuffle files that led to it,
+    so those leave the executors' disks at once."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
