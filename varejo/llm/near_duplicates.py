@@ -20,6 +20,7 @@ quadratic in the size of a group of near copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -298,7 +299,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     classes, common = shingle_classes(docs, size)
     reps = (classes.where("class_id is not null and doc_id is not null").groupBy("class_id")
-            .agg(F.min("doc_id").alias("doc_id")))
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     # Candidates and links are saved before components() reads them: chained,
     # every task would keep two Python workers at once.
     candidates = saved(candidate_links(docs, size, percent, common), "candidates")
@@ -330,11 +331,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def rest_links(texts: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links across the parts of a large block: each document outside the
-    block's largest group is compared with every part."""
+    """Links across the parts of a large block.
+
+    Linked sets differ in size by at most 100 / percent, so every block is cut
+    into overlapping bands of set sizes; two documents that can be linked share
+    one.  In each band, the documents outside its largest group are compared
+    with all others.
+    """
     nodes = nodes.where("parts > 1").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    nodes = saved(nodes.select("block", "doc_id", "part", "parts",
-                               F.coalesce("component", "doc_id").alias("group")), "groups")
+    # Slightly wider than the exact ratio, so rounding never parts two sizes.
+    step = 1.001 * max(math.log(100 / percent), 0.001)
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / step)
+    nodes = nodes.withColumn("band", F.explode(F.array(band, band + 1))).select(
+        F.xxhash64("block", "band").alias("block"), "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    sizes = nodes.groupBy("block").agg(F.ceil(F.count("*") / F.lit(PART_DOCS)).cast("long").alias("parts"))
+    nodes = saved(nodes.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(2)), "parts")),
+                  "groups")
     main = (nodes.groupBy("block", "group").count().groupBy("block")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"),
                  (F.sum("count") - F.max("count")).alias("apart")).where("apart > 0")
