@@ -50,9 +50,9 @@ def cohort_counts(cohorts: DataFrame) -> DataFrame:
 
 def cohort_retention(counts: DataFrame) -> DataFrame:
     """Share of each cohort's period-0 customers who bought in each period."""
-    base = counts.where(F.col("period") == 0).select(
-        "cohort", F.col("customers").alias("_base"))
-    return (counts.join(base, "cohort")
+    base = F.max(F.when(F.col("period") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort"))
+    return (counts.withColumn("_base", base).where(F.col("_base").isNotNull())
             .select("cohort", "period", "customers",
                     (F.col("customers").cast("double") / F.col("_base")).alias("retention")))
 

@@ -7,7 +7,7 @@ shuffle.  Money stays decimal until a ratio is formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import is_status, month_of, safe_ratio, week_ending
@@ -71,21 +71,19 @@ def weekly_revenue(sel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Revenue per Monday-to-Sunday week labelled by its Sunday.
 
     Every week between a series' first and last sale week appears, with 0
-    when it had no sales.  The week spine has one row per calendar week of
-    the sales range, so it stays small however many lines there are.
+    when it had no sales.  Gaps are filled from each week to the next
+    one with sales, over one row per series and week.
     """
     by = list(by)
-    weekly = (sel.groupBy(*by, week_ending("order_date").alias("week"))
-              .agg(F.sum("revenue").alias("revenue")))
-    bounds = weekly.groupBy(*by).agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
-    spine = bounds.select(*by, F.explode(
-        F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    keys = by + ["week"]
-    w = weekly.select(*[F.col(k).alias(f"_w_{k}") for k in keys], F.col("revenue").alias("_w_rev"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in keys]
-    return (spine.join(w, cond, "left")
-            .select(*keys, F.coalesce(F.col("_w_rev"), _zero("decimal(31,2)")).alias("revenue"))
-            .orderBy(*keys))
+    weekly = (sel.groupBy(*by, week_ending("order_date").alias("_week"))
+              .agg(F.sum("revenue").alias("_revenue")).where(F.col("_week").isNotNull()))
+    following = F.lead("_week").over(Window.partitionBy(*by).orderBy("_week"))
+    last = F.coalesce(F.date_sub(following, 7), F.col("_week"))
+    return (weekly.withColumn("_last", last)
+            .withColumn("week", F.explode(F.sequence("_week", "_last", F.expr("INTERVAL 7 DAYS"))))
+            .select(*by, "week", F.when(F.col("week") == F.col("_week"), F.col("_revenue"))
+                    .otherwise(_zero("decimal(31,2)")).alias("revenue"))
+            .orderBy(*by, "week"))
 
 
 def bi_sales_cube(orders: DataFrame, items: DataFrame, products: DataFrame,
