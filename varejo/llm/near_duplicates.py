@@ -4,10 +4,12 @@ Every document is the set of its distinct word shingles.  Two documents are
 linked when the Jaccard similarity of their sets reaches a threshold.
 
 1. Documents with equal sets form one class; only classes are compared.
-2. Blocks of classes that may be linked come from an exact filter: hashing
+2. Linked sets share most of their shingles, so a class with too many shingles
+   that no other class has is linked with nothing and leaves here.
+3. Blocks of classes that may be linked come from an exact filter: hashing
    shingles into more segments than two linked sets can differ in leaves them
    at least one equal segment, so a link never crosses two blocks.
-3. Inside a block a signature tree holds documents at its leaves and, at each
+4. Inside a block a signature tree holds documents at its leaves and, at each
    node, the OR of their shingle bitmaps and their size range.  A dual
    traversal drops node pairs whose largest possible overlap is too small and
    node pairs that are linked already; what is left is compared exactly.
@@ -34,6 +36,7 @@ from varejo.llm.hashing import U64, mix, shingle_sets, text_slices
 PART_DOCS = 150
 SEED_DOCS = 6
 CHUNK_SIGNATURES = 400_000
+CHUNK_SHINGLES = 2_000_000
 BUCKETS = 1 << 18
 COUNT_SHARES = 16
 
@@ -87,41 +90,122 @@ def segment_signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -
         number, top = number + 1, top + (top + 1) // 2
 
 
-def shingle_classes(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, class_id) of every row, with a null class_id for
-    texts without words; and which of ``BUCKETS`` hash buckets hold shingles of
-    far more texts than the average bucket."""
+    texts without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
         for batch, texts in text_slices(batches):
-            sets = list(shingle_sets(texts, size))
-            counts += np.bincount((np.concatenate(sets) & U64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-            columns = [[len(s) for s in sets], [class_of(s) if len(s) else None for s in sets], [None] * len(sets)]
-            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, columns[:2], [pa.int64()] * 2),
-                                   pa.array(columns[2], pa.binary())], names)
+            sets = [(len(s), class_of(s) if len(s) else None) for s in shingle_sets(texts, size)]
+            columns = [pa.array(c, pa.int64()) for c in zip(*sets)]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "class_id"])
+
+    return saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_shingles long, class_id long"), "classes")
+
+
+def own_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """(class_id, own): how many shingles of a class no other class has.
+
+    Shingles travel as packed 32-bit keys, one row per chunk and target.  One
+    that repeats within a chunk is sent once for all its texts, so widespread
+    shingles stay cheap.  Keys that collide only make ``own`` smaller.
+    """
+    targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["target", "keys", "ids", "lengths", "shared"]
+
+    def target_of(keys: np.ndarray) -> np.ndarray:
+        return ((keys >> U64(32)) * U64(targets) >> U64(32)).astype(np.int64)
+
+    def pack(sets: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
+        keys, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        ordered = np.sort(keys)
+        shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        if len(shared):
+            single = shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] != keys
+            keys, owner = keys[single], owner[single]
+        target = target_of(keys)
+        order = np.lexsort((owner, target))
+        keys, owner = keys[order].astype(np.uint32), owner[order]
+        cuts = np.searchsorted(target[order], np.arange(targets + 1))
+        shared_cuts = np.searchsorted(target_of(shared), np.arange(targets + 1))
+        ids, rows = np.array(nodes, np.int64), []
+        for t in range(targets):
+            owners, lengths = np.unique(owner[cuts[t]:cuts[t + 1]], return_counts=True)
+            rows.append((t, keys[cuts[t]:cuts[t + 1]].tobytes(), ids[owners].tobytes(), lengths.tobytes(),
+                         shared[shared_cuts[t]:shared_cuts[t + 1]].astype(np.uint32).tobytes()))
+        return pa.record_batch([pa.array(c) for c in zip(*rows)], names)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = {}, 0
+        for _, texts in text_slices(batches):
+            for shingles in shingle_sets(texts, size):
+                if len(shingles) and (node := class_of(shingles)) not in found:
+                    found[node] = shingles
+                    total += len(shingles)
+            if total > CHUNK_SHINGLES:
+                yield pack(list(found.values()), list(found))
+                found, total = {}, 0
+        if found:
+            yield pack(list(found.values()), list(found))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {name: [] for name in names[1:]}
+        for batch in batches:
+            for name, held in parts.items():
+                held += batch.column(name).to_pylist()
+        if not parts["keys"]:
+            return
+        kinds = {"keys": np.uint32, "ids": np.int64, "lengths": np.int64, "shared": np.uint32}
+        keys, ids, lengths, shared = (np.frombuffer(b"".join(parts.pop(n)), kind) for n, kind in kinds.items())
+        # Key and position in one number: a plain sort brings equal keys together.
+        entries = np.concatenate((keys, shared, shared)).astype(U64) << U64(32)
+        entries |= np.arange(len(entries), dtype=U64)
+        entries.sort()
+        same = entries[1:] >> U64(32) == entries[:-1] >> U64(32)
+        alone = np.ones(len(entries), bool)
+        alone[1:] &= ~same
+        alone[:-1] &= ~same
+        own = np.zeros(len(keys) + 1, np.int64)
+        own[(entries[alone] & U64(0xFFFFFFFF)).astype(np.int64) + 1] = 1
+        ends = np.cumsum(lengths)
+        sums = np.cumsum(own)
+        own = sums[ends] - sums[ends - lengths]
+        yield pa.record_batch([pa.array(ids[own > 0]), pa.array(own[own > 0])], ["class_id", "own"])
+
+    packed = docs.select("text").mapInArrow(
+        spread, "target long, keys binary, ids binary, lengths binary, shared binary")
+    counted = packed.repartitionById(targets, F.col("target").cast("int")).mapInArrow(count, "class_id long, own long")
+    return saved(counted, "own").groupBy("class_id").agg(F.sum("own").alias("own"))
+
+
+def widespread(docs: DataFrame, size: int) -> np.ndarray:
+    """Which of ``BUCKETS`` hash buckets hold shingles of far more texts than
+    the average bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for _, texts in text_slices(batches):
+            for shingles in shingle_sets(texts, size):
+                np.add.at(counts, (shingles & U64(BUCKETS - 1)).astype(np.int64), 1)
         shares = [c.tobytes() for c in np.split(counts, COUNT_SHARES)]
-        yield pa.record_batch([pa.nulls(COUNT_SHARES, pa.int64()), pa.array(range(COUNT_SHARES)),
-                               pa.nulls(COUNT_SHARES, pa.int64()), pa.array(shares, pa.binary())], names)
+        yield pa.record_batch([pa.array(range(COUNT_SHARES)), pa.array(shares)], ["share", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, share = None, None
         for batch in batches:
-            for share, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for share, counts in zip(batch.column("share").to_pylist(), batch.column("counts").to_pylist()):
                 counts = np.frombuffer(counts, np.int64)
                 total = counts if total is None else total + counts
         if total is not None:
             yield pa.record_batch([pa.array([share]), pa.array([total.tobytes()])], ["share", "counts"])
 
-    names = ["doc_id", "n_shingles", "class_id", "counts"]
-    rows = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, class_id long, counts binary"), "classes")
-    shares = rows.where("counts is not null").select(F.col("n_shingles").alias("share"), "counts")
+    shares = docs.select("text").mapInArrow(run, "share long, counts binary")
     summed = shares.repartitionById(COUNT_SHARES, F.col("share").cast("int")).mapInArrow(add, "share long, counts binary")
     found = sorted(summed.collect())
     counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in found), np.int64) if found else np.zeros(BUCKETS)
     mean = counts.mean()
-    return rows.where("counts is null").drop("counts"), counts > mean + 8 * np.sqrt(mean) + 8
+    return counts > mean + 8 * np.sqrt(mean) + 8
 
 
 def chain(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -297,12 +381,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     as copies; a null doc_id links with nothing and has a null component.
     Sets are held as 64-bit hashes.
     """
-    classes, common = shingle_classes(docs, size)
+    classes = shingle_classes(docs, size)
     reps = (classes.where("class_id is not null and doc_id is not null").groupBy("class_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    linkable = (reps.join(own_shingles(docs, size), "class_id", "left")
+                .where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles")).select("doc_id"))
+    # The number of linkable texts grows with the corpus, so the join deals both
+    # sides by doc_id at every size.
+    near = saved(docs.select(F.col("doc_id").cast("long"), "text")
+                 .join(linkable.distinct().hint("merge"), "doc_id"), "linkable")
     # Candidates and links are saved before components() reads them: chained,
     # every task would keep two Python workers at once.
-    candidates = saved(candidate_links(docs, size, percent, common), "candidates")
+    candidates = saved(candidate_links(near, size, percent, widespread(near, size)), "candidates")
     blocks = components(candidates).withColumnsRenamed({"node": "class_id", "component": "block"})
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(PART_DOCS)).cast("long").alias("parts"))
     nodes = saved(blocks.join(sizes, "block").join(reps, "class_id")
@@ -310,11 +400,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     first = Window.partitionBy("block").orderBy(F.xxhash64("class_id", F.lit(1)))
     seeds = (nodes.where("parts > 1").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SEED_DOCS)
              .select("class_id", F.lit(True).alias("seed")))
-    # Texts travel once to their documents' blocks and once to their parts.  The
-    # number of candidates grows with the corpus, so the join deals both sides
-    # by doc_id at every size.
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
-                  .join(nodes.join(seeds, "class_id", "left").hint("merge"), "doc_id"), "texts")
+    texts = saved(near.join(nodes.join(seeds, "class_id", "left").hint("merge"), "doc_id"), "texts")
     every = F.when(F.col("seed"), F.expr("sequence(0L, parts - 1)")).otherwise(F.array("part"))
     parts = texts.withColumn("part", F.explode(every)).select(
         F.xxhash64("block", "part").alias("part"), "doc_id", F.col("doc_id").alias("group"), "text")
