@@ -66,8 +66,12 @@ def test_choice_list_and_table_give_the_same_draws(spark):
 def test_approx_quantiles_within_rank_error(spark, sf01):
     fact = reports.fact_of(spark, sf01)
     got = {r["measure"]: r["p95"] for r in reports.approx_revenue_quantiles(spark, sf01).collect()}
-    for measure, col in (("line_quantity", "quantity"), ("line_revenue", "revenue")):
-        v = np.sort(fact.select(F.col(col).cast("double")).toPandas().iloc[:, 0].to_numpy())
+    customers = fact.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+    measures = {"line_quantity": (fact, "quantity"), "line_unit_price": (fact, "unit_price"),
+                "line_revenue": (fact, "revenue"), "customer_revenue": (customers, "revenue")}
+    assert got.keys() == measures.keys()
+    for measure, (rows, col) in measures.items():
+        v = np.sort(rows.select(F.col(col).cast("double")).toPandas().iloc[:, 0].to_numpy())
         n = len(v)
         lo, hi = np.searchsorted(v, got[measure], "left") + 1, np.searchsorted(v, got[measure], "right")
         assert lo - 0.01 * n <= 0.95 * n <= hi + 0.01 * n

@@ -261,12 +261,6 @@ def forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_by_category(fact_of(spark, base_dir))
 
 
-def _quantile_inputs(fact: DataFrame):
-    per_customer = fact.groupBy("customer_id").agg(F.sum("revenue").alias("v"))
-    return [("customer_revenue", per_customer, "v"), ("line_quantity", fact, "quantity"),
-            ("line_unit_price", fact, "unit_price"), ("line_revenue", fact, "revenue")]
-
-
 def revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact 95th percentiles of customer revenue and line measures.
 
@@ -286,13 +280,15 @@ def revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate 95th percentiles from mergeable sketches."""
+    """Approximate 95th percentiles from mergeable sketches.
+
+    The three line measures share one pass over the lines.
+    """
     fact = fact_of(spark, base_dir)
-    out = None
-    for name, df, c in _quantile_inputs(fact):
-        part = quantiles.approx_quantiles(df, {name: c}, 0.95)
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_customer = fact.groupBy("customer_id").agg(F.sum("revenue").alias("v"))
+    lines = {"line_quantity": "quantity", "line_unit_price": "unit_price", "line_revenue": "revenue"}
+    return (quantiles.approx_quantiles(per_customer, {"customer_revenue": "v"}, 0.95)
+            .unionByName(quantiles.approx_quantiles(fact, lines, 0.95)))
 
 
 # Quality audits ---------------------------------------------------------------
