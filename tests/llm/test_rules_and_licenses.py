@@ -45,3 +45,20 @@ def test_licenses(spark):
     found = [texts[r[0]][r[4]:r[5]] for r in rows]
     assert [found[0], found[2], found[3], found[4]] == [apache, apache.upper(), changed, licenses.NOTICES["GPL-3.0"]]
     assert rows[0][2] == 1.0 and 0.8 < rows[3][2] < 1.0
+
+
+def test_every_standard_notice_is_found(spark):
+    texts = ["Some words.\n" + text + "\nOther words." for text in licenses.NOTICES.values()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]): r["coverage"] for r in licenses.license_spans(docs).collect()}
+    assert {name for i, name in enumerate(licenses.NOTICES) if found.get((i, name)) != 1.0} == set()
+
+
+def test_whole_licences_in_comments(spark):
+    names = ["Apache-2.0 text", "BSD-2-Clause text", "BSD-3-Clause text", "GPL-3.0 text", "ISC text"]
+    texts = ["int x;\n" + "\n".join(f" * rem {line}" for line in licenses.NOTICES[n].splitlines()) for n in names]
+    texts += ["Copyright 2020. All Rights Reserved", "All rights were reserved.", "Released under the Moon License.",
+              "Available under the BSD license", "# Licensed under CC BY-NC-SA 3.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted((r["doc_id"], r["license"]) for r in licenses.license_spans(docs).collect())
+    assert rows == [*enumerate(names), (5, "All rights reserved"), (8, "BSD name"), (9, "CC-BY-NC-SA-3.0")]
