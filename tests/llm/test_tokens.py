@@ -73,6 +73,22 @@ def test_windows_follow_the_mixture(spark):
     assert all(abs(n - (100 if b else 200)) <= 2 for (s, b), n in shares.items() if s < 79)
 
 
+@pytest.mark.parametrize("named", [False, True])
+def test_every_source_keeps_its_share(spark, named):
+    names = [f"s{i:02}" for i in range(50)]
+    docs = documents(spark, ["word " * 399 for _ in range(200)], names)
+    shares = {n: 3.0 if n < "s10" else 1.0 for n in names} if named else None
+    pieces = packing.pack(docs, 700, shares).withColumn("source", packing.F.col("doc_id") % 50)
+    places = sorted((p["sequence_id"], p["offset"], p["length"]) for p in pieces.collect())
+    assert [s * 700 + o for s, o, _ in places] == np.cumsum([0, *(n for *_, n in places)])[:-1].tolist()
+    found = {(r[0], r[1]): r[2] for r in pieces.groupBy("sequence_id", "source").sum("length").collect()}
+    for source in range(50):
+        target = (30 if source < 10 else 10) if named else 14
+        # A round may end a few tokens before its window does, so a window can lend its neighbour one turn.
+        handed = np.cumsum([found.get((window, source), 0) for window in range(35)])
+        assert (abs(handed - target * np.arange(1, 36)) <= target + 3).all(), source
+
+
 def test_whole_sequences(spark):
     pieces = packing.pack(documents(spark, TEXTS), 64)
     whole = packing.sequences(pieces, 64).collect()

@@ -102,6 +102,49 @@ class Rounds:
         return run[piece], (begin - start[run])[piece] + first - place[piece], last - first, first
 
 
+@dataclass
+class Mixture:
+    """Rounds over any number of queues.  More than ``width`` are dealt to as
+    many groups; the rounds of a group fill what it hands over in one round of
+    the whole, so every queue keeps its share of each window."""
+
+    rounds: Rounds
+    groups: list[Mixture]
+    group: np.ndarray
+    inside: np.ndarray
+
+    @classmethod
+    def plan(cls, totals: list[int], shares: list[float], window: int, width: int) -> Mixture:
+        group, inside = np.zeros((2, len(totals)), np.int64)
+        if len(totals) <= width:
+            return cls(Rounds.plan(totals, shares, window), [], group, inside)
+        # Queues that run dry at about the same time share a group, and leave their part to the others together.
+        order = sorted(range(len(totals)), key=lambda q: totals[q] / max(shares[q], 1e-9))
+        members = [m.tolist() for m in np.array_split(order, width)]
+        for n, queues in enumerate(members):
+            group[queues], inside[queues] = n, np.arange(len(queues))
+        parts = [sum(shares[q] for q in queues) for queues in members]
+        groups = [cls.plan([totals[q] for q in queues], [shares[q] for q in queues],
+                           max(1, round(window * part / sum(parts))), width) for queues, part in zip(members, parts)]
+        return cls(Rounds.plan([sum(totals[q] for q in queues) for queues in members], parts, window), groups, group, inside)
+
+    def place(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like ``Rounds.place``."""
+        if not self.groups or not len(queue):
+            return self.rounds.place(queue, start, length)
+        found = []
+        for n in np.unique(self.group[queue]).tolist():
+            own = np.flatnonzero(self.group[queue] == n)
+            run, begin, size, place = self.groups[n].place(self.inside[queue[own]], start[own], length[own])
+            found.append((own[run], begin, size, place, np.full(len(run), n)))
+        run, begin, size, place, group = map(np.concatenate, zip(*found))
+        new = np.ones(len(run), bool)
+        new[1:] = (run[1:] != run[:-1]) | (begin[1:] != (begin + size)[:-1]) | (place[1:] != (place + size)[:-1])
+        first = np.flatnonzero(new)
+        piece, more, length, at = self.rounds.place(group[first], place[first], np.add.reduceat(size, first))
+        return run[first][piece], begin[first][piece] + more, length, at
+
+
 def tokenise(docs: DataFrame, source: str, folder: str) -> DataFrame:
     """Ids of every document with the end-of-document id, and where they start
     among the tokens of the same source in the same task."""
@@ -133,11 +176,11 @@ def pack(docs: DataFrame, window: int = 1024, shares: dict[str, float] | None =
     """Packs all documents into windows of ``window`` tokens.
 
     ``shares`` gives target proportions by source; by default every window
-    mirrors the whole corpus.  The ``max_queues`` largest sources (or those
-    named in ``shares``) have their own queue, all others use one together, at
-    the share that remains in the corpus.  Null sources and the empty source
-    are one source; null texts are empty documents, which still have their
-    end-of-document id.
+    mirrors the whole corpus.  Every source has its own queue; those that
+    ``shares`` does not name keep their share of the corpus.  More than
+    ``max_queues`` sources are mixed in groups.  The driver holds the list of
+    sources.  Null sources and the empty source are one source; null texts are
+    empty documents, which still have their end-of-document id.
 
     Returns one row for each piece of a document: doc_id, start (its document's
     tokens before it), length, doc_tokens, ids (little-endian unsigned 32-bit),
@@ -145,29 +188,23 @@ def pack(docs: DataFrame, window: int = 1024, shares: dict[str, float] | None =
     """
     tokens = saved(tokenise(docs, source, tokenizer_folder(folder)), "tokens")
     parts = tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n"))
-    sizes = parts.groupBy("source").agg(F.sum("n").alias("n"))
-    if shares:
-        sizes = sizes.where(F.col("source").isin(list(shares)))
-    largest = {r["source"]: r["n"] for r in sizes.orderBy(F.desc("n"), "source").limit(max_queues).collect()}
-    every = parts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    names = sorted(largest)
-    totals = [largest[n] for n in names] + [every - sum(largest.values())]
-    target = [shares[n] for n in names] if shares else totals[:-1]
-    rest = sum(target) * totals[-1] / max(1, sum(totals[:-1])) if names else 1.0
-    rounds = Rounds.plan(totals, [*target, rest], window)
-
-    queue = F.coalesce(F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("source")), F.lit(0))
-    queue = F.when(queue > 0, queue - 1).otherwise(len(names)).cast("long")
-    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.withColumn("queue", queue).select(
-        "source", "part", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    sizes = {r["source"]: r["n"] for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+    names = sorted(sizes)
+    number = {name: n for n, name in enumerate(names)}
+    named = {n: shares[n] for n in names if n in shares} if shares else {}
+    scale = sum(named.values()) / sum(sizes[n] for n in named) if named else 1
+    mixture = Mixture.plan([sizes[n] for n in names], [named.get(n, scale * sizes[n]) for n in names], window, max_queues)
+
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select("source", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                queues, starts, lengths = (rows.column(c).to_numpy() for c in ("queue", "start", "doc_tokens"))
-                doc, start, length, place = rounds.place(queues, starts, lengths)
+                queues = np.array([number[name] for name in rows.column("source").to_pylist()], np.int64)
+                starts, lengths = (rows.column(c).to_numpy() for c in ("start", "doc_tokens"))
+                doc, start, length, place = mixture.place(queues, starts, lengths)
                 ids = [np.frombuffer(i, np.uint16).astype("<u4").tobytes() for i in rows.column("ids").to_pylist()]
                 pieces = [ids[d][4 * s:4 * (s + n)] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
                 yield pa.record_batch(
@@ -177,7 +214,7 @@ def pack(docs: DataFrame, window: int = 1024, shares: dict[str, float] | None =
                     ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"])
 
     placed = tokens.join(bases, ["source", "part"]).select(
-        "doc_id", "queue", (F.col("base") + F.col("first")).alias("start"), "doc_tokens", "ids")
+        "doc_id", "source", (F.col("base") + F.col("first")).alias("start"), "doc_tokens", "ids")
     return placed.mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, "
                                   "doc_tokens long, ids binary, sequence_id long, offset long")
 
