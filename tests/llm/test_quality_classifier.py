@@ -29,3 +29,13 @@ def test_odd_inputs(spark):
     assert {round(r["score"], 3) for r in qc.score(docs, constant).collect()} == {1.0}
     assert {r["score"] for r in qc.score(docs, qc.fit(docs, labels.limit(0))).collect()} == {0.5}
     assert qc.score(docs.limit(0), constant).count() == 0
+
+
+def test_few_labels_still_fit(spark):
+    rng = random.Random(2)
+    kinds = (["$$$", "###", "%%", "!!"], ["tree", "river", "stone", "cloud"])
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(kinds[i % 2], k=200))) for i in range(60)], "doc_id long, text string")
+    for bad in (1, 3, 8):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(60) if i % 2 or i < 2 * bad], "doc_id long, quality int")
+        found = {r["doc_id"]: r["score"] for r in qc.score(docs, qc.fit(docs, labels)).collect()}
+        assert sum((found[i] > 0.7) == (i % 2 == 1) for i in range(60)) >= 57, bad

@@ -51,11 +51,16 @@ class QualityModel:
     scale: list[float] = field(default_factory=lambda: [1.0, 1.0])
     weights: list[float] = field(default_factory=lambda: [0.0, 0.0, 0.0])
 
+    @property
+    def fitted(self) -> bool:
+        """Whether the model knows good and bad texts."""
+        return bool(self.good and self.bad)
+
     def features(self, texts: list[str]) -> np.ndarray:
         """Normalised size difference, and how much further than usual for good
         text the text compresses."""
         rows = np.zeros((len(texts), 2))
-        if not self.good:
+        if not self.fitted:
             return rows
         good, bad = compressor(self.good).compress, compressor(self.bad).compress
         for row, text in zip(rows, texts):
@@ -88,22 +93,32 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, text_chunks
     Uses at most ``sample_rows`` labelled rows of each class, chosen by a hash
     of doc_id, and of each at most ``text_chunks`` evenly spread pieces of 2,000
     bytes for the dictionaries.  Labels without a text or with another quality
-    are ignored.  If a class is missing, every text scores the share of good
-    labels (0.5 without any).
+    are ignored.  The only text of a class is halved, for its dictionary and for
+    the calibration.  If a class is missing, the model is not ``fitted`` and
+    every text scores the share of good labels (0.5 without any).
     """
     rows = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id is not null").distinct()
     order = F.xxhash64("doc_id")
     picked = [rows.where(F.col("quality") == q).orderBy(order, "doc_id").limit(sample_rows) for q in (0, 1)]
     sample = F.broadcast(picked[0].unionByName(picked[1]))
-    found = (docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id")
+    found = (docs.select("doc_id", "text").where("text <> ''").join(sample, "doc_id")
              .select("doc_id", "quality", "text").toPandas().sort_values(["doc_id", "text"]))
     order = np.random.default_rng(0).permutation(len(found))
     texts, quality = found["text"].to_numpy()[order], found["quality"].to_numpy()[order]
-    if len(set(quality)) < 2 or min(np.bincount(quality)) < 20:
+    if len(set(quality)) < 2:
         share = quality.mean() if len(quality) else 0.5
         odds = np.log(np.clip(share, 1e-6, 1 - 1e-6) / np.clip(1 - share, 1e-6, 1))
         return QualityModel(weights=[0.0, 0.0, float(odds)])
-    build = np.arange(len(texts)) % 2 == 0
+    for q in (0, 1):
+        own = np.flatnonzero(quality == q)
+        if len(own) == 1:
+            text = texts[own[0]]
+            half = (len(text) + 1) // 2
+            texts[own[0]] = text[:half]
+            texts, quality = np.append(texts, text[half:] or text), np.append(quality, q)
+    build = np.zeros(len(texts), bool)
+    for q in (0, 1):
+        build[np.flatnonzero(quality == q)[::2]] = True
     dictionaries = []
     for q in (1, 0):
         parts = []
