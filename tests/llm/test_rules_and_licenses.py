@@ -32,6 +32,13 @@ def test_measures_and_verdict(spark):
     assert quality_rules.with_verdict(docs.limit(0)).count() == 0
 
 
+def test_long_text_with_nearly_equal_hashes(spark):
+    """The hashes of "a2663726 b c" and "a11670875 b c" share their first 44 bits."""
+    text = "concat_ws(' ', transform(sequence(1, 530000), i -> cast(i as string)), 'a2663726 b c x a11670875 b c') as text"
+    measured = quality_rules.with_text_measures(spark.range(1).selectExpr(text))
+    assert measured.select("n_words", "n_repeat_words").first()[:] == (530_007, 0)
+
+
 def test_licenses(spark):
     apache, grant = licenses.NOTICES["Apache-2.0"], licenses.NOTICES["MIT grant"]
     changed = grant.replace("free of charge,", "free,").replace("merge, publish,", "merge and then publish,")

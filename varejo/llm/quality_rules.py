@@ -26,20 +26,19 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
     an earlier line; n_repeat_words, words inside three-word windows that occur
     twice or more in the text.
 
-    Equal windows meet by sorting one long for each: the hash of its words with
-    its position in the low bits.
+    Equal windows meet by sorting the 64-bit hashes of their words, each with its
+    position.
     """
     docs = docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     docs = docs.withColumns({
         "_words": F.expr(r"filter(split(_text, '[\\x20\\x09-\\x0D]+'), w -> w <> '')"),
         "_lines": F.expr(r"filter(split(_text, '\\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')")})
-    docs = docs.withColumn("_low", F.expr("shiftleft(1L, cast(ceil(log2(size(_words) + 1)) as int)) - 1"))
     docs = docs.withColumn("_windows", F.expr(
-        "sort_array(slice(transform(_words, (w, i) -> xxhash64(w, get(_words, i + 1), get(_words, i + 2)) & ~_low | i),"
-        " 1, greatest(size(_words) - 2, 0)))"))
+        "sort_array(slice(transform(_words, (w, i) -> struct(xxhash64(w, get(_words, i + 1), get(_words, i + 2)) as h,"
+        " i as p)), 1, greatest(size(_words) - 2, 0)))"))
     docs = docs.withColumn("_repeats", F.expr(
-        "sort_array(transform(filter(_windows, (x, i) -> (x ^ get(_windows, i + 1)) & ~_low = 0"
-        " or (x ^ get(_windows, i - 1)) & ~_low = 0), x -> x & _low))"))
+        "sort_array(transform(filter(_windows, (x, i) -> x.h = get(_windows, i + 1).h or x.h = get(_windows, i - 1).h),"
+        " x -> x.p))"))
     return docs.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
@@ -48,7 +47,7 @@ def with_text_measures(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.expr(
             "aggregate(transform(_repeats, (p, i) -> least(3, coalesce(get(_repeats, i + 1) - p, 3))), 0L, (a, n) -> a + n)"),
-    }).drop("_text", "_words", "_lines", "_low", "_windows", "_repeats")
+    }).drop("_text", "_words", "_lines", "_windows", "_repeats")
 
 
 @dataclass(frozen=True)
