@@ -41,3 +41,28 @@ def test_edited_texts(spark, count):
         assert (row["fingerprint"] == row["edited_fingerprint"]) == (text == edited)
         if len(text) == 300 and third:
             assert row["near_edited"] > 0.25 and (following == text or row["near_next"] < 0.25)
+
+
+@pytest.mark.parametrize("partitions", [2, 16, 61])
+def test_large_ids_lose_no_text(spark, partitions):
+    rng = random.Random(partitions)
+    ids = list({rng.getrandbits(64) - 2**63 for _ in range(1500)})
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = {r["doc_id"]: r["edited_text"] for r in fp.edited_fingerprints(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    order = sorted(ids, reverse=True)
+    want = {}
+    for doc, following in zip(order, order[1:] + order[:1]):
+        third = len(f"text {doc}") // 3
+        want[doc] = f"text {doc}"[:-third] + f"text {following}"[:third]
+    assert found == want
+
+
+def test_repeated_ids_follow_by_text(spark):
+    docs = spark.createDataFrame([(1, "aaa"), (1, "bbb"), (1, "aaa"), (2, "ccc")], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["edited_text"]) for r in fp.edited_fingerprints(docs).collect())
+    assert found == [(1, "aaa"), (1, "aac"), (1, "bba"), (2, "ccb")]

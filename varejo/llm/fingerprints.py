@@ -100,7 +100,20 @@ def with_next(docs: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges))) if ranges > 1 else F.array(F.lit(0.5))
     found = docs.agg(F.percentile_approx(order, shares, 100 * ranges), F.max(order)).first()
-    bounds, top = np.unique(np.array(found[0] or [], np.int64)), found[1]
+    about, top = np.unique(np.array(found[0] or [], np.int64)), found[1]
+
+    def largest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.sort(batch.column("key").to_numpy())
+            if len(keys):
+                last = np.flatnonzero(np.diff(np.searchsorted(about, keys), append=len(about) + 1))
+                yield pa.record_batch([pa.array(np.searchsorted(about, keys[last])), pa.array(keys[last])],
+                                      ["place", "key"])
+
+    # Quantiles are computed in doubles, so a large one is no stored id: each
+    # range ends at the largest id stored within it.
+    ends = docs.select(order.alias("key")).mapInArrow(largest, "place long, key long").groupBy("place").agg(F.max("key"))
+    bounds = np.array(sorted(r[1] for r in ends.collect()), np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
