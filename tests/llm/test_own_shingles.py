@@ -21,3 +21,16 @@ def test_own_shingles_equal_a_count_by_hand(spark, monkeypatch):
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.own_shingles(docs, 4).count() == 0
+
+
+def test_bytes_sent_do_not_follow_the_partitions(spark):
+    texts = [(" ".join(f"w{(i * j) % 9973}" for j in range(60)),) for i in range(1, 1001)]
+    docs = spark.createDataFrame(texts, "text string").repartition(2).cache()
+
+    def sent(targets):
+        keys = nd.shingle_keys(docs, 4, targets).cache()
+        both = [keys, nd.sole_keys(keys, targets)]
+        return [sum(len(v) for r in df.collect() for v in r if isinstance(v, (bytes, bytearray))) for df in both]
+
+    assert sent(64) == sent(4)
+    assert nd.shingle_keys(docs, 4, 64).count() <= 2 * 65

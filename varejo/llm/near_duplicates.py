@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ PART_DOCS = 150
 SEED_DOCS = 6
 CHUNK_SIGNATURES = 400_000
 CHUNK_SHINGLES = 2_000_000
+MOST_CLASSES = 1 << 16
 BUCKETS = 1 << 18
 COUNT_SHARES = 16
 
@@ -107,17 +109,44 @@ def shingle_classes(docs: DataFrame, size: int) -> DataFrame:
 def own_shingles(docs: DataFrame, size: int) -> DataFrame:
     """(class_id, own): how many shingles of a class no other class has.
 
-    Shingles travel as packed 32-bit keys, one row per chunk and target.  One
-    that repeats within a chunk is sent once for all its texts, so widespread
-    shingles stay cheap.  Keys that collide only make ``own`` smaller.
+    A task cuts its classes into chunks.  The shingles of a chunk travel as
+    packed 32-bit keys, each with the step to its class in the chunk; those that
+    no other class has come back to the chunk, which adds them up.  So the bytes
+    sent follow the number of shingles, however many partitions share the work.
+    A shingle that repeats within a chunk is sent once for all its texts, so
+    widespread shingles stay cheap.  Keys that collide only make ``own`` smaller.
     """
     targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["target", "keys", "ids", "lengths", "shared"]
+    alone = sole_keys(shingle_keys(docs, size, targets), targets)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, counts = {}, {}
+        for batch in batches:
+            for chunk, steps, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                if ids:
+                    classes[chunk] = np.frombuffer(ids, np.int64)
+                if steps:
+                    own = np.bincount(np.cumsum(np.frombuffer(steps, np.uint16), dtype=np.int64), minlength=MOST_CLASSES)
+                    counts[chunk] = counts.get(chunk, 0) + own
+        for chunk, own in counts.items():
+            some = np.flatnonzero(own)
+            yield pa.record_batch([pa.array(classes[chunk][some]), pa.array(own[some])], ["class_id", "own"])
+
+    counted = alone.repartition(targets, "chunk").mapInArrow(add, "class_id long, own long")
+    return saved(counted, "own").groupBy("class_id").agg(F.sum("own").alias("own"))
+
+
+def shingle_keys(docs: DataFrame, size: int, targets: int) -> DataFrame:
+    """The shingles of every chunk of classes, dealt by their hash: ``keys`` of
+    one class with the ``steps`` from class to class, and keys ``shared`` within
+    the chunk.  One more row a chunk holds its class ``ids``."""
+    names = ["target", "chunk", "keys", "steps", "shared", "ids"]
 
     def target_of(keys: np.ndarray) -> np.ndarray:
         return ((keys >> U64(32)) * U64(targets) >> U64(32)).astype(np.int64)
 
-    def pack(sets: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
+    def pack(chunk: int, found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        sets = list(found.values())
         keys, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         ordered = np.sort(keys)
         shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
@@ -129,54 +158,67 @@ def own_shingles(docs: DataFrame, size: int) -> DataFrame:
         keys, owner = keys[order].astype(np.uint32), owner[order]
         cuts = np.searchsorted(target[order], np.arange(targets + 1))
         shared_cuts = np.searchsorted(target_of(shared), np.arange(targets + 1))
-        ids, rows = np.array(nodes, np.int64), []
+        rows = [(chunk % targets, chunk, b"", b"", b"", np.array(list(found), np.int64).tobytes())]
         for t in range(targets):
-            owners, lengths = np.unique(owner[cuts[t]:cuts[t + 1]], return_counts=True)
-            rows.append((t, keys[cuts[t]:cuts[t + 1]].tobytes(), ids[owners].tobytes(), lengths.tobytes(),
-                         shared[shared_cuts[t]:shared_cuts[t + 1]].astype(np.uint32).tobytes()))
+            own, both = slice(cuts[t], cuts[t + 1]), shared[shared_cuts[t]:shared_cuts[t + 1]]
+            if cuts[t + 1] > cuts[t] or len(both):
+                rows.append((t, chunk, keys[own].tobytes(), np.diff(owner[own], prepend=0).astype(np.uint16).tobytes(),
+                             both.astype(np.uint32).tobytes(), b""))
         return pa.record_batch([pa.array(c) for c in zip(*rows)], names)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, total = {}, 0
+        found, total, chunk = {}, 0, TaskContext.get().partitionId() << 32
         for _, texts in text_slices(batches):
             for shingles in shingle_sets(texts, size):
                 if len(shingles) and (node := class_of(shingles)) not in found:
                     found[node] = shingles
                     total += len(shingles)
-            if total > CHUNK_SHINGLES:
-                yield pack(list(found.values()), list(found))
-                found, total = {}, 0
+                    if total > CHUNK_SHINGLES or len(found) == MOST_CLASSES:
+                        yield pack(chunk, found)
+                        found, total, chunk = {}, 0, chunk + 1
         if found:
-            yield pack(list(found.values()), list(found))
+            yield pack(chunk, found)
+
+    return docs.select("text").mapInArrow(
+        spread, "target long, chunk long, keys binary, steps binary, shared binary, ids binary")
+
+
+def sole_keys(keys: DataFrame, targets: int) -> DataFrame:
+    """(chunk, steps, ids): the classes whose keys occur nowhere else, one entry
+    a key, and the class ids of every chunk."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = {name: [] for name in names[1:]}
+        chunks, held, steps, shared = [], [], [], []
         for batch in batches:
-            for name, held in parts.items():
-                held += batch.column(name).to_pylist()
-        if not parts["keys"]:
+            for chunk, own, gaps, both, ids in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                if ids:
+                    yield pa.record_batch([pa.array([chunk]), pa.array([b""]), pa.array([ids])], ["chunk", "steps", "ids"])
+                else:
+                    chunks.append(chunk)
+                    held.append(np.frombuffer(own, np.uint32))
+                    steps.append(np.frombuffer(gaps, np.uint16))
+                    shared.append(np.frombuffer(both, np.uint32))
+        if not chunks:
             return
-        kinds = {"keys": np.uint32, "ids": np.int64, "lengths": np.int64, "shared": np.uint32}
-        keys, ids, lengths, shared = (np.frombuffer(b"".join(parts.pop(n)), kind) for n, kind in kinds.items())
+        ends = np.cumsum([len(k) for k in held])
         # Key and position in one number: a plain sort brings equal keys together.
-        entries = np.concatenate((keys, shared, shared)).astype(U64) << U64(32)
+        entries = np.concatenate((*held, *shared, *shared)).astype(U64) << U64(32)
+        del held, shared
         entries |= np.arange(len(entries), dtype=U64)
         entries.sort()
         same = entries[1:] >> U64(32) == entries[:-1] >> U64(32)
         alone = np.ones(len(entries), bool)
         alone[1:] &= ~same
         alone[:-1] &= ~same
-        own = np.zeros(len(keys) + 1, np.int64)
-        own[(entries[alone] & U64(0xFFFFFFFF)).astype(np.int64) + 1] = 1
-        ends = np.cumsum(lengths)
-        sums = np.cumsum(own)
-        own = sums[ends] - sums[ends - lengths]
-        yield pa.record_batch([pa.array(ids[own > 0]), pa.array(own[own > 0])], ["class_id", "own"])
-
-    packed = docs.select("text").mapInArrow(
-        spread, "target long, keys binary, ids binary, lengths binary, shared binary")
-    counted = packed.repartitionById(targets, F.col("target").cast("int")).mapInArrow(count, "class_id long, own long")
-    return saved(counted, "own").groupBy("class_id").agg(F.sum("own").alias("own"))
+        sole = np.zeros(len(entries), bool)
+        sole[(entries[alone] & U64(0xFFFFFFFF)).astype(np.int64)] = True
+        for chunk, gaps, end in zip(chunks, steps, ends):
+            owner = np.cumsum(gaps, dtype=np.int64)[sole[end - len(gaps):end]]
+            back = np.diff(owner, prepend=0).astype(np.uint16).tobytes()
+            yield pa.record_batch([pa.array([chunk]), pa.array([back]), pa.array([b""])], ["chunk", "steps", "ids"])
+
+    return keys.repartitionById(targets, F.col("target").cast("int")).mapInArrow(
+        count, "chunk long, steps binary, ids binary")
 
 
 def widespread(docs: DataFrame, size: int) -> np.ndarray:
@@ -411,9 +453,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     joined = components(links).withColumnsRenamed({"node": "doc_id", "component": "component_id"})
     labels = reps.join(joined, "doc_id", "left").select(
         "class_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return classes.join(labels, "class_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    # Texts without words have no class; a key of their own spreads them.
+    keyed = classes.withColumn("key", F.coalesce("class_id", F.xxhash64("doc_id")))
+    own = F.col("doc_id").isNotNull() & F.col("class_id").isNotNull()
+    return keyed.join(labels.withColumnRenamed("class_id", "key"), "key", "left").select(
+        "doc_id", "n_shingles", F.when(own, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
+        .alias("component_id"))
 
 
 def rest_links(texts: DataFrame, nodes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
