@@ -2,6 +2,6 @@
 
 Token counts, private-data detection, mixture-controlled packing, n-gram
 Jaccard joins, license scans, substring deduplication, byte-level BPE,
-quality rules, document fingerprints and a compression-based quality
-classifier, all as Spark jobs over a ``documents`` table (doc_id, text, ...).
+quality rules, document fingerprints, a compression-based quality
+classifier, collocations, filter audits and word-piece encoding, all as Spark jobs over a ``documents`` table (doc_id, text, ...).
 """

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varejo.llm import (byte_pairs, fingerprints, licenses, near_duplicates, packing, private_data,
-                        quality_classifier, quality_rules, substrings, token_counts)
+from varejo.llm import (byte_pairs, filter_audit, fingerprints, licenses, near_duplicates, packing, phrases,
+                        private_data, quality_classifier, quality_rules, substrings, token_counts, word_pieces)
 
 GOOD_SCORE = 0.7
 
@@ -109,3 +109,22 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = quality_classifier.score(docs, quality_model(docs, spark, base_dir))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(documents(spark, base_dir))
+
+
+def filter_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes from every source in every order."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    return filter_audit.audit(spark, f"{base_dir}/documents.parquet", labels)
+
+
+def word_piece_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document by the vocabulary with word ends, with
+    digests of its ids and of the text they decode to."""
+    encoded = word_pieces.encode(documents(spark, base_dir))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
