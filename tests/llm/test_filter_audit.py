@@ -4,6 +4,9 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from varejo.llm import filter_audit as fa
 
 SCHEMA = "doc_id long, text string, source string, mask string, n int"
@@ -59,6 +62,15 @@ def test_smaller_ids_in_later_batches_take_counts_back(spark, tmp_path):
     assert found == brute_force(rows, labels)
 
 
+def test_a_table_in_one_file(spark, tmp_path):
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())])
+    path = str(tmp_path / "documents.parquet")
+    pq.write_table(pa.table([[1, 2], ["same", "same"], ["x", "y"]], schema), path)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    found = fa.audit(spark, path, labels).where("filter_order = 'EABCD' and step = 1").select("part", "removed")
+    assert sorted(map(tuple, found.collect())) == [("x", 0), ("y", 1)]
+
+
 def test_repeated_rows_and_missing_ids(spark, tmp_path):
     path = str(tmp_path / "documents")
     rows = [(1, "a b", "x", None, None), (1, "a b", "x", None, None), (None, "a b", "x", None, None), (None, None, None, None, None)]

@@ -152,10 +152,13 @@ def order_effects(counts: DataFrame) -> DataFrame:
 
 
 def read_as_batches(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """The Parquet table at ``path`` as a stream of about ``batches`` micro-batches."""
+    """The Parquet table at ``path``, a folder or one file, as a stream of about
+    ``batches`` micro-batches."""
     table = spark.read.parquet(path)
     files = max(1, -(-len(table.inputFiles()) // batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(path)
+    # A stream takes a single file only by a pattern, here one for exactly this path.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(pattern)
 
 
 def audit(spark: SparkSession, path: str, labels: DataFrame, batches: int = 4) -> DataFrame:
