@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Splits normalised text into words; published with the vocabulary.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WHITE_SPACE = regex.compile(r"\s+")
+CONTROLS = re.compile("[\x1c-\x1f]")
 WORD_END = "</w>"
 CACHED_WORDS = 200_000
 CACHED_PAIRS = 1_000_000
@@ -74,7 +76,8 @@ class WordPieces:
             if len(key) == 1 or name in self.parts:
                 self.ends.add_word(key, (len(key), name))
         self.ends.make_automaton()
-        self.words: dict[str, tuple[int, str]] = {}
+        self.words: dict[str, list[int]] = {}
+        self.runs: dict[str, tuple[int, str, str]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def symbols(self, name: str) -> str:
@@ -121,32 +124,40 @@ class WordPieces:
             end -= len(self.symbols(last[end]))
         return ids[::-1]
 
-    def written(self, word: str) -> tuple[int, str]:
-        """Number of ids of a word, and the ids in decimal; kept for frequent words."""
-        found = self.words.get(word)
+    def written(self, run: str) -> tuple[int, str, str]:
+        """Number of ids of a run between spaces, the ids in decimal and what they
+        decode to; kept for frequent runs."""
+        found = self.runs.get(run)
         if found is None:
-            ids = self.word(word)
-            found = len(ids), " ".join(map(str, ids))
-            if len(self.words) < CACHED_WORDS:
-                self.words[word] = found
+            ids = []
+            for word in WORD_PATTERN.findall(run):
+                own = self.words.get(word)
+                if own is None:
+                    own = self.word(word)
+                    if len(self.words) < CACHED_WORDS:
+                        self.words[word] = own
+                ids += own
+            found = len(ids), "".join([f" {i}" for i in ids]), "".join([f" {self.names[i]}" for i in ids])
+            if len(self.runs) < CACHED_WORDS:
+                self.runs[run] = found
         return found
 
-    def encode(self, text: str) -> tuple[int, str]:
-        """Number of ids of a text, and the ids in decimal, joined by spaces."""
+    def encode(self, text: str) -> tuple[int, str, str]:
+        """Number of ids of a text, the ids in decimal and what they decode to,
+        both joined by spaces."""
         found = []
-        for part in self.split_special.split(text):
+        for part in self.split_special.split(text) if "<|" in text else (text,):
             if part in self.special:
-                found.append((1, str(self.special[part])))
-            elif part:
-                plain = WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", part))
-                # Letter by letter: no letter's lower case depends on its neighbours.
-                plain = plain.lower() if plain.isascii() or "Σ" not in plain else "".join(map(str.lower, plain))
-                found += map(self.written, WORD_PATTERN.findall(plain))
-        return sum(n for n, _ in found), " ".join([ids for _, ids in found])
-
-    def decode(self, ids: str) -> str:
-        """The vocabulary's strings of all ids, joined by spaces."""
-        return " ".join([self.names[int(i)] for i in ids.split()])
+                found.append((1, f" {self.special[part]}", f" {part}"))
+                continue
+            plain = unicodedata.normalize("NFC", part)
+            # Letter by letter: no letter's lower case depends on its neighbours.
+            plain = "".join(map(str.lower, plain)) if "Σ" in plain else plain.lower()
+            # str.split() also splits at four control characters that are no white space.
+            runs = WHITE_SPACE.split(plain) if CONTROLS.search(plain) else plain.split()
+            found += map(self.written, runs)
+        counts, ids, names = zip(*found) if found else ((), (), ())
+        return sum(counts), "".join(ids)[1:], "".join(names)[1:]
 
 
 @lru_cache(maxsize=1)
@@ -169,10 +180,9 @@ def encode(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = word_pieces(path)
         for batch, texts in text_slices(batches):
-            counts, ids = zip(*map(pieces.encode, texts.to_pylist()))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
-                                   pa.array(map(pieces.decode, ids), pa.string())],
-                                  ["doc_id", "n_tokens", "ids", "decoded"])
+            found = zip(*map(pieces.encode, texts.to_pylist()))
+            columns = [pa.array(c, kind) for c, kind in zip(found, (pa.int64(), pa.string(), pa.string()))]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids", "decoded"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, n_tokens long, ids string, decoded string")
