@@ -2,7 +2,7 @@
 
 Five filters judge every document; a text that a smaller doc_id has too fails the
 last one.  All files pass as micro-batches.  Every document first counts as a
-copy; the state of each text holds the smallest doc_id seen so far, which counts
+copy; the state keeps for each text the smallest doc_id seen so far, which counts
 as an original.  When a smaller one arrives, the earlier holder's count is taken
 back and it counts as a copy from then on.  What is left in the end is a small
 table of documents by part, failed filters and labels, from which the effect of
@@ -12,6 +12,8 @@ every order of the filters follows without another look at the documents.
 from __future__ import annotations
 
 import hashlib
+import json
+from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -34,7 +36,9 @@ CAPITALS_PERCENT = 5
 SYMBOLS = "[#$%&*|]"
 LAST_ID = (1 << 63) - 1
 CELL = ["part", "mask", "good", "toxic"]
-ROW = "key string, doc_id long, part string, mask int, good boolean, toxic boolean, n long"
+#: Texts that share a state entry; one entry a text costs more than its work.
+TEXTS_A_STATE = 200
+ROW = "bucket int, key string, doc_id long, part string, mask int, good boolean, toxic boolean, n long"
 
 
 def failed_filters(texts: pa.Array) -> np.ndarray:
@@ -50,18 +54,21 @@ def failed_filters(texts: pa.Array) -> np.ndarray:
     return sum(f.astype(np.int32) << i for i, f in enumerate(failed))
 
 
-def judged(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, part, mask): identity of each text and the filters it fails."""
+def judged(docs: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, key, doc_id, part, mask): each text's state entry and identity, and
+    the filters it fails."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             keys = [hashlib.blake2b(t, digest_size=16).hexdigest() for t in texts.cast(pa.large_binary()).to_pylist()]
-            yield pa.record_batch([pa.array(keys, pa.string()), batch.column("doc_id"), batch.column("part"),
-                                   pa.array(failed_filters(texts), pa.int32())], ["key", "doc_id", "part", "mask"])
+            yield pa.record_batch([pa.array([int(k[:15], 16) % buckets for k in keys], pa.int32()),
+                                   pa.array(keys, pa.string()), batch.column("doc_id"), batch.column("part"),
+                                   pa.array(failed_filters(texts), pa.int32())],
+                                  ["bucket", "key", "doc_id", "part", "mask"])
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
                         F.coalesce("source", F.lit("")).alias("part"), "text")
-    return named.mapInArrow(run, "key string, doc_id long, part string, mask int")
+    return named.mapInArrow(run, "bucket int, key string, doc_id long, part string, mask int")
 
 
 def combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,45 +76,51 @@ def combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     each text, so that thousands of copies reach the state as a few rows."""
     for rows in frames:
         first = rows.sort_values(["doc_id", *CELL]).drop_duplicates("key").assign(n=0)
-        cells = rows.assign(mask=rows["mask"] | COPY).groupby(CELL).size().rename("n").reset_index()
-        cells["key"] = cells[CELL].astype(str).agg("|".join, axis=1)
-        yield pd.concat([first, cells.assign(doc_id=LAST_ID)])[[c.split()[0] for c in ROW.split(", ")]]
+        cells = (rows.assign(mask=rows["mask"] | COPY).groupby(CELL)
+                 .agg(n=("key", "size"), bucket=("bucket", "first")).reset_index())
+        yield pd.concat([first, cells.assign(doc_id=LAST_ID, key="")])[[c.split()[0] for c in ROW.split(", ")]]
 
 
 def changed_counts(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counts by one text (or one cell of copies)."""
-    rows = pd.concat(frames)
-    if rows["n"].iloc[0]:
-        yield rows[CELL].head(1).assign(n=rows["n"].sum())
-        return
-    first = min(rows[["doc_id", *CELL]].itertuples(index=False, name=None))
-    held = state.get if state.exists else None
-    if held is not None and tuple(held) <= first:
-        return
-    state.update(first)
-    changes = [(part, mask | by, good, toxic, sign * n)
-               for sign, holder in ((1, first), (-1, held)) if holder is not None
-               for _, part, mask, good, toxic in [holder] for by, n in ((0, 1), (COPY, -1))]
-    yield pd.DataFrame(changes, columns=[*CELL, "n"])
-
-
-def failure_counts(stream: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """Changes of the counts by the texts of one state entry."""
+    held = {text: tuple(first) for text, first in json.loads(state.get[0])} if state.exists else {}
+    changes = Counter()
+
+    def place(holder: tuple, sign: int) -> None:
+        _, part, mask, good, toxic = holder
+        changes[part, mask, good, toxic] += sign
+        changes[part, mask | COPY, good, toxic] -= sign
+
+    for rows in frames:
+        for text, n, *first in rows[["key", "n", "doc_id", *CELL]].itertuples(index=False, name=None):
+            if n:
+                changes[tuple(first[1:])] += n
+            elif text not in held or tuple(first) < held[text]:
+                if text in held:
+                    place(held[text], -1)
+                held[text] = tuple(first)
+                place(held[text], 1)
+    state.update((json.dumps(list(held.items())),))
+    yield pd.DataFrame([(*cell, n) for cell, n in changes.items()], columns=[*CELL, "n"])
+
+
+def failure_counts(stream: DataFrame, labels: DataFrame, folder: str, buckets: int) -> DataFrame:
     """(part, mask, good, toxic, n): documents by source, failed filters and
     labels, after all files of the ``stream`` of documents.
 
     ``folder`` keeps the state and the changes of every micro-batch; a run that
     was cut off goes on from there, and a repeated batch replaces its changes.
+    ``buckets`` is the number of state entries, the same for all runs of a folder.
     """
     spark = labels.sparkSession
     marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     no = F.lit(False)
-    rows = judged(stream).join(marks, "doc_id", "left").select(
-        "key", "doc_id", "part", "mask", F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic"))
+    rows = judged(stream, buckets).join(marks, "doc_id", "left").select(
+        "bucket", "key", "doc_id", "part", "mask", F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic"))
     schema = "part string, mask int, good boolean, toxic boolean, n long"
-    changes = rows.mapInPandas(combined, ROW).groupBy("key").applyInPandasWithState(
-        changed_counts, schema, "doc_id long, part string, mask int, good boolean, toxic boolean", "update",
-        GroupStateTimeout.NoTimeout)
+    changes = rows.mapInPandas(combined, ROW).groupBy("bucket").applyInPandasWithState(
+        changed_counts, schema, "held string", "update", GroupStateTimeout.NoTimeout)
 
     def keep(batch: DataFrame, number: int) -> None:
         batch.groupBy(CELL).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
@@ -169,4 +182,5 @@ def audit(spark: SparkSession, path: str, labels: DataFrame, batches: int = 4) -
     table has no parts and gives no rows.
     """
     stream = read_as_batches(spark, path, batches)
-    return order_effects(failure_counts(stream, labels, scratch_path(spark, "filter-audit")))
+    buckets = 1 + spark.read.parquet(path).count() // TEXTS_A_STATE
+    return order_effects(failure_counts(stream, labels, scratch_path(spark, "filter-audit"), buckets))
