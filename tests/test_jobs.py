@@ -168,8 +168,9 @@ def test_streams_equal_batch_after_restart(spark, sf01):
     lines = spark.read.parquet(f"{run}/lines")
     assert lines.count() == table.select("event_id").distinct().count()
     assert lines.select("event_id").distinct().count() == lines.count()
-    late = spark.read.parquet(f"{run}/daily/late")
-    assert late.where(F.col("arrived_at") <= F.col("ts") + F.expr("INTERVAL 1 DAY")).count() == 0
+    late = feed.counted_lines(feed.distinct_events(table)).where(feed.late_rule()).select("event_id")
+    held = feed.read_lines(spark, f"{run}/daily", (feed.LATE,)).select("event_id")
+    assert late.count() == held.count() == late.intersect(held).count()
 
 
 def test_running_aggregates_after_restart(spark, sf01):
@@ -187,9 +188,11 @@ def test_running_aggregates_after_restart(spark, sf01):
     feed.run_regional_totals(feed.read_feed(spark, source), store.customers, f"{run}/regions",
                              f"{run}/ck-regions")
     whole = reports.stream_product_leaderboard(spark, sf01)
-    assert_same_rows(rows_of_spark(spark.read.parquet(f"{run}/board")), rows_of_spark(whole))
+    assert_same_rows(rows_of_spark(sinks.read_published(spark, f"{run}/board", "data")), rows_of_spark(whole))
     regions = reports.stream_regional_totals(spark, sf01)
-    assert_same_rows(rows_of_spark(spark.read.parquet(f"{run}/regions")), rows_of_spark(regions))
+    stored = sinks.read_published(spark, f"{run}/regions", "data")
+    assert_same_rows(rows_of_spark(stored.select("region", "revenue")), rows_of_spark(regions))
+    assert stored.where("expires_at = computed_at + interval 1 day").count() == 5
 
 
 def test_batch_ids_stay_text_and_failed_batches_hide_nothing(spark, tmp_path):

@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from varejo.operators import calendar, customers, facts, finance, metrics, products, quality
-from varejo.operators import quantiles, sampling
+from varejo.operators import calendar, customers, facts, finance, merging, metrics, products, quality
+from varejo.operators import quantiles, recommendations, sampling
 from varejo.plans import reports
 from varejo.streaming import feed
 
@@ -75,6 +75,11 @@ CASES = {
     "stream_daily_metrics": (reports.stream_daily_metrics, feed.STREAM_DAILY_METRICS_SQL),
     "stream_product_leaderboard": (reports.stream_product_leaderboard,
                                    feed.STREAM_PRODUCT_LEADERBOARD_SQL),
+    "product_recommendations": (reports.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    "merge_customers": (reports.merge_customers, merging.MERGE_CUSTOMERS_SQL),
+    "segment_migration": (reports.segment_migration, customers.SEGMENT_MIGRATION_SQL),
+    "published_totals": (reports.published_totals, metrics.PUBLISHED_TOTALS_SQL),
+    "late_line_corrections": (reports.late_line_corrections, feed.LATE_LINE_CORRECTIONS_SQL),
     "stream_regional_totals": (reports.stream_regional_totals, feed.STREAM_REGIONAL_TOTALS_SQL),
 }
 

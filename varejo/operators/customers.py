@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import month_index, month_of, percent_label
 from .facts import CUSTOMER_REGIONS_SQL, SALES_SELECTION_SQL
 from ..session import materialize
-from .quantiles import exact_quantile
+from .quantiles import exact_quantile, grouped_quantiles
 
 SEGMENT_VIP = "VIP"
 SEGMENT_LOYAL = "Leal"
@@ -105,10 +105,10 @@ def rfm(sel: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
                       "frequency", "monetary")
 
 
-def segment_rule(q: float | None) -> F.Column:
+def segment_rule(q: float | F.Column | None) -> F.Column:
     """The first matching RFM rule, all comparisons strict."""
     m = F.col("monetary").cast("double")
-    vip = m > F.lit(q) if q is not None else F.lit(False)
+    vip = m > (q if isinstance(q, F.Column) else F.lit(q)) if q is not None else F.lit(False)
     return (F.when(vip, SEGMENT_VIP)
             .when((F.col("frequency") > 1) & (F.col("recency") <= 30), SEGMENT_LOYAL)
             .when(F.col("recency") <= 30, SEGMENT_NEW)
@@ -130,6 +130,33 @@ def segment_mix(segments: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("customers").cast("double") / total)
 
 
+def segment_migration(sel: DataFrame, p: float = 0.95) -> DataFrame:
+    """(month, from_segment, to_segment, customers): how many customers were in
+    one RFM segment at the end of the previous month and in another, or the
+    same, at the end of this one.
+
+    Every customer is scored at each month's last day from the month of their
+    first sale on, when from_segment is null.  Sales are first added up per
+    customer and month; running totals then hold until the next month with
+    sales, so the sales themselves are read once for all months.
+    """
+    monthly = sel.groupBy("customer_id", month_of("order_date").alias("month")).agg(
+        F.max("order_date").alias("last"), F.count_distinct("order_id").alias("orders"),
+        F.sum("revenue").alias("revenue"))
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    running = materialize(monthly.select(
+        "customer_id", "month", "last", F.lead("month").over(so_far).alias("until"),
+        F.sum("orders").over(so_far).alias("frequency"), F.sum("revenue").over(so_far).alias("monetary")))
+    end = running.agg(F.max("month")).first()[0]
+    until = F.coalesce(F.add_months("until", -1), F.lit(end).cast("date"))
+    states = running.withColumn("month", F.explode(F.sequence("month", until, F.expr("interval 1 month"))))
+    limits = grouped_quantiles(states, "month", "monetary", p)
+    scored = (states.withColumn("recency", F.datediff(F.last_day("month"), "last")).join(limits, "month")
+              .select("customer_id", "month", segment_rule(F.col("quantile")).alias("to_segment")))
+    return (scored.withColumn("from_segment", F.lag("to_segment").over(so_far))
+            .groupBy("month", "from_segment", "to_segment").agg(F.count("*").alias("customers")))
+
+
 def segment_by_region(segments: DataFrame, regions: DataFrame) -> DataFrame:
     """Customers and revenue per (segment, derived region)."""
     return (segments.join(regions.select("customer_id", "region"), "customer_id", "left")
@@ -229,7 +256,26 @@ SELECT p.customer_id, p.name, p.first_order, p.last_order, p.orders, p.revenue,
 FROM p LEFT JOIN ({segments}) g USING (customer_id) LEFT JOIN ({regions}) r USING (customer_id)
 """
 
+_SEGMENT_MIGRATION_TEMPLATE = """
+WITH s AS ({sel}),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)),
+                                    INTERVAL 1 MONTH))::DATE AS month FROM s),
+r AS (SELECT m.month, s.customer_id, date_diff('day', max(s.order_date), last_day(m.month)) AS recency,
+             count(DISTINCT s.order_id) AS frequency, CAST(sum(s.revenue) AS DOUBLE) AS monetary
+      FROM m JOIN s ON s.order_date <= last_day(m.month) GROUP BY 1, 2),
+q AS (SELECT month, quantile_cont(monetary, 0.95) AS q FROM r GROUP BY 1),
+g AS (SELECT month, customer_id, CASE
+        WHEN monetary > q THEN 'VIP'
+        WHEN frequency > 1 AND recency <= 30 THEN 'Leal'
+        WHEN recency <= 30 THEN 'Novo'
+        WHEN recency > 90 THEN 'Risco/Churn'
+        ELSE 'Comum' END AS segment FROM r JOIN q USING (month))
+SELECT month, from_segment, segment AS to_segment, count(*) AS customers
+FROM (SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY month) AS from_segment FROM g) GROUP BY ALL
+"""
+
 # Reference SQL (DuckDB) for the customer reports, over the default selection.
+SEGMENT_MIGRATION_SQL = _SEGMENT_MIGRATION_TEMPLATE.format(sel=SALES_SELECTION_SQL)
 CUSTOMER_COHORTS_SQL = _COHORTS_TEMPLATE.format(sel=SALES_SELECTION_SQL)
 COHORT_COUNTS_SQL = _COHORT_COUNTS_TEMPLATE.format(cohorts=CUSTOMER_COHORTS_SQL)
 COHORT_RETENTION_SQL = _COHORT_RETENTION_TEMPLATE.format(counts=COHORT_COUNTS_SQL)

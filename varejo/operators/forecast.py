@@ -80,6 +80,47 @@ def forecast_revenue(weekly: DataFrame, by: tuple[str, ...] = (), horizon: int =
     return real.unionByName(future).orderBy(*by, "week")
 
 
+def past_forecasts(weekly: DataFrame, by: str, horizon: int = HORIZON) -> DataFrame:
+    """(by, origin, horizon, forecast, revenue, naive): the cubic forecast as it
+    would have been made from every past week, next to what was sold.
+
+    Running sums of y, y i, y i^2 and y i^3 up to the origin give the coefficients
+    of each fit at once, so no week is fitted again and later weeks never count.
+    ``naive`` repeats the origin's revenue.
+    """
+    so_far = Window.partitionBy(by).orderBy("week")
+    i = F.col("origin").cast("double")
+    df = weekly.select(by, "week", F.col("revenue").cast("double").alias("y"),
+                       (F.row_number().over(so_far) - 1).alias("origin"))
+    df = df.withColumns({f"_s{k}": F.sum(F.col("y") * F.pow(i, F.lit(k))).over(so_far) for k in range(4)})
+    ahead = F.array(*(F.struct(F.lit(h).alias("horizon"), F.lead("y", h).over(so_far).alias("revenue"))
+                      for h in range(1, horizon + 1)))
+    df = df.withColumn("_ahead", ahead).where(F.col("origin") >= MIN_WEEKS - 1)
+    n, m = i + 1, i / 2
+    s0, s1, s2, s3 = (F.col(f"_s{k}") for k in range(4))
+    t1, t2 = s1 - m * s0, s2 - 2 * m * s1 + m * m * s0
+    t3 = s3 - 3 * m * s2 + 3 * m * m * s1 - m * m * m * s0
+    n2 = n * n
+    df = df.withColumns({
+        "c0": s0 / n, "c1": 12 * t1 / (n * (n2 - 1)),
+        "c2": 180 * (t2 - s0 * (n2 - 1) / 12) / (n * (n2 - 1) * (n2 - 4)),
+        "c3": 2800 * (t3 - t1 * (3 * n2 - 7) / 20) / (n * (n2 - 1) * (n2 - 4) * (n2 - 9))})
+    rows = df.withColumn("_a", F.explode("_ahead")).select("*", "_a.*").where("revenue is not null")
+    return rows.select(by, "origin", "horizon",
+                       F.greatest(F.lit(0.0), _evaluate(i + F.col("horizon"), n)).alias("forecast"),
+                       "revenue", F.col("y").alias("naive"))
+
+
+def forecast_errors(forecasts: DataFrame, by: str) -> DataFrame:
+    """Median errors of past forecasts per series and weeks ahead, and of simply
+    repeating the last week.  A group holds at most one row per week."""
+    error = F.col("forecast") - F.col("revenue")
+    return forecasts.groupBy(by, "horizon").agg(
+        F.count("*").alias("forecasts"), F.median(error).alias("median_error"),
+        F.median(F.abs(error)).alias("median_abs_error"),
+        F.median(F.abs(F.col("naive") - F.col("revenue"))).alias("naive_abs_error"))
+
+
 def weekly_revenue_forecast(fact: DataFrame) -> DataFrame:
     return forecast_revenue(weekly_revenue(fact))
 

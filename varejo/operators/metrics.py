@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import REGIONS, safe_ratio, short_label
 from .facts import clean_lines, completed_orders
-from .products import quantity_by_name
+from .products import quantity_by_name, ranked_top
 
 METRIC_TTL_SECONDS = 86_400
 METRIC_NAMES = ("revenue", "orders", "active_customers")
@@ -141,6 +141,20 @@ def read_metric(store: DataFrame, metric: str, day: dt.date | str,
         F.lit(metric).alias("metric"), d.alias("day"), "value")
 
 
+def live_totals(board: DataFrame, regional: DataFrame, now: dt.datetime, n: int,
+                regions=REGIONS) -> DataFrame:
+    """(kind, rank, name, value): the stored leaderboard's first ``n`` names and the
+    stored revenue of every listed region, without rows expired at ``now``."""
+    live = F.lit(now).cast("timestamp") < F.col("expires_at")
+    top = ranked_top(board.where(live), n, [F.desc("quantity"), F.desc("name")], ["name", "quantity"])
+    fixed = board.sparkSession.createDataFrame([(i, r) for i, r in enumerate(regions, 1)], "rank int, name string")
+    found = regional.where(live).select(F.col("region").alias("name"), "revenue")
+    value = "decimal(31,2)"
+    return (top.select(F.lit("product").alias("kind"), "rank", "name", F.col("quantity").cast(value).alias("value"))
+            .unionByName(fixed.join(found, "name", "left").select(
+                F.lit("region").alias("kind"), "rank", "name", F.coalesce("revenue", F.lit(0)).cast(value).alias("value"))))
+
+
 _CLEAN_LINES = """
 WITH lines AS (SELECT DISTINCT * FROM shop_order_item WHERE quantity > 0 AND unit_price >= 0),
 ords AS (SELECT DISTINCT * FROM shop_order WHERE lower(trim(status)) = 'completed'),
@@ -188,3 +202,13 @@ SELECT (SELECT day FROM d) AS day, m.revenue, m.orders, m.active_customers,
        substr((SELECT name FROM t), 1, 20) || '...' AS top_label
 FROM m
 """
+
+PUBLISHED_TOTALS_SQL = _CLEAN_LINES + """
+, q AS (SELECT p.name, sum(cl.quantity) AS quantity FROM cl JOIN shop_product p ON p.id = cl.product_id GROUP BY 1),
+r(rank, name) AS (VALUES (1, 'Sudeste'), (2, 'Sul'), (3, 'Nordeste'), (4, 'Centro-Oeste'), (5, 'Norte'))
+SELECT 'product' AS kind, CAST(row_number() OVER (ORDER BY quantity DESC, name DESC) AS INTEGER) AS rank, name,
+       CAST(quantity AS DECIMAL(31,2)) AS value FROM q QUALIFY rank <= 100
+UNION ALL
+SELECT 'region', r.rank, r.name, coalesce(sum(cl.revenue), 0)
+FROM r LEFT JOIN shop_customer c ON c.region = r.name LEFT JOIN cl ON cl.customer_id = c.id GROUP BY r.rank, r.name
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .sampling import prefix_sums
@@ -41,6 +41,37 @@ def exact_quantiles(df: DataFrame, columns: dict, p: float = 0.95) -> dict[str,
             if i in wanted else None for i, name in enumerate(columns)}
 
 
+def grouped_quantiles(df: DataFrame, by: str, value: str, p: float = 0.95) -> DataFrame:
+    """(by, quantile): the exact interpolated ``p`` quantile of every group.
+
+    A sketch brackets the wanted ranks; values below the bracket are only
+    counted, and just the few distinct values inside it are put in order.  Null
+    values are left out.  ``df`` is read twice.
+    """
+    rows = df.select(by, F.col(value).cast("double").alias("_v")).where("_v is not null")
+    # The sketch is off by a ten-thousandth of all ranks at most, the bracket ten
+    # times as wide; groups in which it spans few ranks are ordered whole.
+    margin = 0.001
+    ends = F.array(F.lit(max(p - margin, 0.0)), F.lit(min(p + margin, 1.0)))
+    groups = rows.groupBy(by).agg(F.count("*").alias("_size"), F.percentile_approx("_v", ends, 10_000).alias("_b"))
+    wide = F.col("_size") * margin >= 10
+    groups = groups.select(by, (p * (F.col("_size") - 1)).alias("_rank"), F.when(wide, F.col("_b")[0]).alias("_low"),
+                           F.when(wide, F.col("_b")[1]).alias("_high"))
+    below = F.coalesce(F.col("_v") < F.col("_low"), F.lit(False))
+    counts = (rows.join(groups, by).where("_high is null or _v <= _high")
+              .groupBy(by, "_rank", F.when(~below, F.col("_v")).alias("_v")).agg(F.count("*").alias("_n")))
+    last = F.sum("_n").over(Window.partitionBy(by).orderBy(F.asc_nulls_first("_v")))
+    ranked = counts.withColumn("_end", last)
+
+    def at(rank):
+        return F.min(F.when(F.col("_end") > rank, F.col("_v")))
+
+    low = F.floor("_rank")
+    # At a whole rank the next value has no weight and may not exist.
+    found = ranked.groupBy(by).agg(at(low).alias("_a"), at(F.ceil("_rank")).alias("_b"), F.first(F.col("_rank") - low).alias("_w"))
+    return found.select(by, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_w")).alias("quantile"))
+
+
 def exact_quantile(df: DataFrame, column, p: float = 0.95) -> float | None:
     return exact_quantiles(df, {"q": column}, p)["q"]
 

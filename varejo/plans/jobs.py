@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, facts, finance, forecast, metrics, products, quality
+from ..operators import anomalies, facts, finance, forecast, merging, metrics, products, quality
 from ..operators import customers as cust
 from ..session import materialize
 from ..sources import sinks
@@ -114,9 +114,8 @@ def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime) -> D
     active customers from clean completed lines and publishes them under
     ``dest`` as expiring metric tables.
 
-    Daily rows replace the rows of the same day (dynamic partition
-    overwrite); the leaderboard and regional totals are replaced whole.
-    Returns the daily metrics.
+    Daily rows replace the rows of the same day; the leaderboard and regional
+    totals are published together as one version.  Returns the daily metrics.
     """
     lines = materialize(metrics.completed_lines(store.orders, store.items))
     daily = metrics.daily_metrics(lines)
@@ -131,18 +130,56 @@ def daily_metrics_rollup(store: Store, dest: str, computed_at: dt.datetime) -> D
                          ["metric", "day"], single_file=True)
     sinks.upsert_version(metrics.stamp(active, computed_at), f"{dest}/active_customers", ["day"],
                          single_file=True)
-    sinks.publish_tables(store.spark, {"data": metrics.stamp(board, computed_at)},
-                         f"{dest}/leaderboard")
-    sinks.publish_tables(store.spark, {"data": metrics.stamp(regional, computed_at)},
-                         f"{dest}/regional_totals", single_file=True)
+    sinks.publish_tables(store.spark, {"leaderboard": metrics.stamp(board, computed_at),
+                                       "regional_totals": metrics.stamp(regional.coalesce(1), computed_at)},
+                         f"{dest}/totals")
     return daily
 
 
 def read_metric_store(spark: SparkSession, dest: str, table: str = "daily_metrics") -> DataFrame:
     """The newest published version of one metric table."""
+    if table in ("leaderboard", "regional_totals"):
+        return sinks.read_published(spark, f"{dest}/totals", table)
     return sinks.read_published(spark, f"{dest}/{table}", "data")
 
 
+def published_totals(spark: SparkSession, dest: str, now: dt.datetime, n: int = 100) -> DataFrame:
+    """The leaderboard and regional totals of one publication under ``dest`` as
+    the live panel shows them at ``now``.
+
+    Rows of kind ``product`` are the ``n`` names with the most units, those of kind
+    ``region`` the five regions.  Expired figures are gone: no products, and 0 for
+    every region.
+    """
+    version = f"{dest}/totals/{sinks.latest_version(spark, f'{dest}/totals')}"
+    return metrics.live_totals(spark.read.parquet(f"{version}/leaderboard"),
+                               spark.read.parquet(f"{version}/regional_totals"), now, n)
+
+
+def merge_customers(store: Store, dest: str) -> DataFrame:
+    """Keeps one record of every customer stored more than once under one e-mail
+    address and moves all their orders to it.
+
+    Publishes the merged ``shop_customer`` and ``shop_order`` and the
+    ``customer_map`` from every stored id to the kept one as one version under
+    ``dest``.  Returns a summary of every kept customer.
+    """
+    kept = materialize(merging.kept_ids(store.customers))
+    base = sinks.publish_tables(store.spark, {
+        "shop_customer": merging.merged_customers(store.customers, kept),
+        "shop_order": merging.moved_orders(store.orders, kept), "customer_map": kept}, dest)
+    return merging.merge_summary(*(store.spark.read.parquet(f"{base}/{t}")
+                                   for t in ("shop_customer", "shop_order", "customer_map")))
+
+
+def forecast_backtest(fact: DataFrame, dest: str) -> DataFrame:
+    """Writes every past forecast next to the revenue of its week under ``dest``
+    and returns their errors per category and weeks ahead."""
+    weekly = finance.weekly_revenue(fact, by=("category",))
+    forecast.past_forecasts(weekly, "category").write.mode("overwrite").parquet(dest)
+    return forecast.forecast_errors(fact.sparkSession.read.parquet(dest), "category")
+
+
 def anomaly_report(sel: DataFrame, dest: str, seed: int = 42) -> tuple[DataFrame, int, str]:
     """Flags lines with the isolation forest, explains each flag and writes
     the report as one CSV file.  Returns (report, flagged count, csv path)."""

@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, calendar, facts, finance, forecast, metrics, products
+from ..operators import anomalies, calendar, churn, facts, finance, forecast, metrics, products
 from ..operators import customers as cust
-from ..operators import quality, quantiles, sampling
+from ..operators import quality, quantiles, recommendations, sampling
 from ..session import materialize, scratch_path
 from ..sources.schemas import SHOP_LINE_FEED, STORE_TABLES
+from ..sources.sinks import read_published
 from ..sources.tables import load_tables
 from ..streaming import feed
 from . import jobs
@@ -135,8 +136,24 @@ def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return cust.customer_profile(selection_of(spark, base_dir), customer_regions(spark, base_dir))
 
 
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cust.segment_migration(selection_of(spark, base_dir))
+
+
+def churn_risk(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return churn.churn_risk(fact_of(spark, base_dir), as_of)
+
+
+def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.merge_customers(load_tables(spark, base_dir), scratch_path(spark, "merged"))
+
+
 # Products -------------------------------------------------------------------
 
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(selection_of(spark, base_dir))
+
+
 def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return products.product_catalog(load_tables(spark, base_dir).products)
 
@@ -402,6 +419,18 @@ def assign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return sampling.assign_keys(load_tables(spark, base_dir).feed)
 
 
+def published_totals(spark: SparkSession, base_dir: str, computed_at: dt.datetime = dt.datetime(2026, 1, 1),
+                     now: dt.datetime = dt.datetime(2026, 1, 1, 1), n: int = 100) -> DataFrame:
+    """Publishes the metric tables as of ``computed_at`` and reads them at ``now``."""
+    dest = scratch_path(spark, "totals")
+    jobs.daily_metrics_rollup(load_tables(spark, base_dir), dest, computed_at)
+    return jobs.published_totals(spark, dest, now, n)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.forecast_backtest(fact_of(spark, base_dir), scratch_path(spark, "backtest"))
+
+
 # Anomalies --------------------------------------------------------------------
 
 def _anomaly_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -447,12 +476,19 @@ def stream_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.read_daily_metrics(spark, f"{run}/out")
 
 
+def late_line_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the daily metrics over the feed, then counts its late lines too."""
+    run = scratch_path(spark, "late-lines")
+    feed.run_daily_metrics(feed.read_feed(spark, base_dir), f"{run}/out", f"{run}/checkpoint")
+    return feed.correct_late_lines(spark, f"{run}/out")
+
+
 def stream_product_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream-board")
     feed.run_product_leaderboard(feed.read_feed(spark, base_dir),
                                  load_tables(spark, base_dir).products, f"{run}/board",
                                  f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/board")
+    return read_published(spark, f"{run}/board", "data")
 
 
 def stream_regional_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -460,4 +496,4 @@ def stream_regional_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     feed.run_regional_totals(feed.read_feed(spark, base_dir),
                              load_tables(spark, base_dir).customers, f"{run}/regions",
                              f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/regions")
+    return read_published(spark, f"{run}/regions", "data").select("region", "revenue")

@@ -39,6 +39,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern such as ``table/month=*``."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -87,6 +93,22 @@ def _version_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+class VersionWriter:
+    """Publishes one version after the other under ``dest``, as a running stream
+    does, and removes its own older ones; the last ``keep`` stay for readers that
+    have just opened them."""
+
+    def __init__(self, spark: SparkSession, dest: str, keep: int = 3):
+        self.spark, self.dest, self.keep = spark, dest, keep
+        self.made: list[str] = []
+
+    def publish(self, tables: dict[str, DataFrame]) -> None:
+        self.made.append(publish_tables(self.spark, tables, self.dest, single_file=True))
+        while len(self.made) > self.keep:
+            fs, p = _fs(self.spark, self.made.pop(0))
+            fs.delete(p, True)
+
+
 def read_published(spark: SparkSession, dest: str, name: str) -> DataFrame:
     """Reads one table of the newest published version."""
     v = latest_version(spark, dest)

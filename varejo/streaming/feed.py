@@ -10,27 +10,39 @@ redelivery window when copies are known to arrive within it.
 * ``ingest_lines``: exactly-once append into a lines table (the file sink
   commits each micro-batch through its metadata log).
 * ``run_daily_metrics``: daily completed revenue, orders, active customers
-  and ticket.  Lines arriving more than the allowed lateness after their
-  sale go to a late side table.  Each micro-batch writes its on-time lines
-  into (month, batch) partitions and recomputes the daily rows of only the
-  months it touched, reading just those partitions, so exact distinct
-  counts stay exact and a replayed batch rewrites the same partitions.
+  and ticket.  Each micro-batch writes its lines into (arrival, month, batch)
+  partitions and recomputes the daily rows of only the months it touched,
+  reading just those partitions, so exact distinct counts stay exact and a
+  replayed batch rewrites the same partitions.  Lines arriving more than the
+  allowed lateness after their sale are kept apart and count only after
+  ``correct_late_lines``.
 * ``run_product_leaderboard`` and ``run_regional_totals``: running
-  aggregates in complete mode, whose small result tables are replaced
-  whole on every micro-batch (idempotent under replay).
+  aggregates in complete mode.
+
+The small result tables are published as versions, so readers always see one
+whole result, and a replayed batch publishes the same one again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import REGIONS, is_status, safe_ratio
+from ..operators.metrics import stamp
+from ..sources import sinks
 from ..sources.schemas import SHOP_LINE_FEED
 
 FEED_PATTERN = "shop_line_feed*.parquet"
 LATENESS = "1 day"
+#: How a stored line arrived: in time, late, or late and counted by a correction.
+TIMELY, LATE, MERGED = "timely", "late", "merged"
+LINE_SCHEMA = ("event_id string, order_id long, customer_id long, revenue decimal(21,2), day date, arrival string, "
+               "month string, batch long")
 
 
 def read_feed(spark: SparkSession, source_dir: str, pattern: str = FEED_PATTERN,
@@ -101,61 +113,93 @@ def late_rule(lateness: str = LATENESS) -> Column:
 
 def run_daily_metrics(stream: DataFrame, dest: str, checkpoint: str,
                       lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Keeps ``dest/daily`` current from the feed; see the module notes."""
-    lines_path, daily_path, late_path = f"{dest}/lines", f"{dest}/daily", f"{dest}/late"
+    """Keeps the daily metrics under ``dest`` current from the feed; see the
+    module notes."""
+    daily = sinks.VersionWriter(stream.sparkSession, f"{dest}/daily")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = counted_lines(batch).withColumn("_late", late_rule(lateness))
-        rows = rows.persist()
-        try:
-            (rows.where("_late").drop("_late").write.mode("overwrite")
-             .parquet(f"{late_path}/batch={batch_id}"))
-            on_time = (rows.where(~F.col("_late"))
-                       .select("event_id", "order_id", "customer_id",
-                               (F.col("unit_price") * F.col("quantity")).alias("revenue"),
-                               utc_day(F.col("ts")).alias("day"))
-                       .withColumns({"month": F.date_format("day", "yyyy-MM"),
-                                     "batch": F.lit(batch_id).cast("long")}))
-            (on_time.repartition("month").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("month", "batch").parquet(lines_path))
-            # A micro-batch touches few months (late events are at most weeks
-            # late), so they are listed for static partition pruning.
-            months = [r[0] for r in on_time.select("month").distinct().collect()]
-        finally:
-            rows.unpersist()
-        if not months:
-            return
-        # Only the touched months' folders are listed and read.
-        touched = (spark.read.option("basePath", lines_path)
-                   .parquet(*[f"{lines_path}/month={m}" for m in months]))
-        (daily_from_lines(touched).withColumn("month", F.date_format("day", "yyyy-MM"))
-         .repartition("month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(daily_path))
+        day = utc_day(F.col("ts"))
+        rows = counted_lines(batch).select(
+            "event_id", "order_id", "customer_id", (F.col("unit_price") * F.col("quantity")).alias("revenue"),
+            day.alias("day"), F.when(late_rule(lateness), LATE).otherwise(TIMELY).alias("arrival"),
+            F.date_format(day, "yyyy-MM").alias("month"), F.lit(batch_id).cast("long").alias("batch"))
+        # Dealt by day, so that many tasks write a month with many lines.
+        write_lines(rows.repartition("day"), dest)
+        written = sinks.matching(batch.sparkSession, f"{dest}/lines/arrival={TIMELY}/month=*/batch={batch_id}")
+        refresh_months(daily, dest, {path.split("/month=")[1].split("/")[0] for path in written})
 
     w = (distinct_events(stream).writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint))
     return _run(w, available_now)
 
 
+def write_lines(rows: DataFrame, dest: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrival", "month", "batch").parquet(f"{dest}/lines"))
+
+
+def read_lines(spark: SparkSession, dest: str, arrivals: tuple[str, ...], months=("*",)) -> DataFrame:
+    """Stored lines of some arrivals and months; only their folders are listed."""
+    folders = [path for a in arrivals for m in months
+               for path in sinks.matching(spark, f"{dest}/lines/arrival={a}/month={m}")]
+    if not folders:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return spark.read.schema(LINE_SCHEMA).option("basePath", f"{dest}/lines").parquet(*folders)
+
+
+def refresh_months(daily: sinks.VersionWriter, dest: str, months: set[str]) -> None:
+    """Computes all days of some months anew and publishes the daily table."""
+    if not months:
+        return
+    spark = daily.spark
+    rows = daily_from_lines(read_lines(spark, dest, (TIMELY, MERGED), sorted(months)))
+    if sinks.holds_data(spark, daily.dest):
+        rest = sinks.read_published(spark, daily.dest, "data")
+        rows = rows.unionByName(rest.where(~F.date_format("day", "yyyy-MM").isin(sorted(months))))
+    daily.publish({"data": rows})
+
+
 def read_daily_metrics(spark: SparkSession, dest: str) -> DataFrame:
-    return spark.read.parquet(f"{dest}/daily").select(
+    return sinks.read_published(spark, f"{dest}/daily", "data").select(
         "day", "revenue", "orders", "active_customers", "ticket")
 
 
+def correct_late_lines(spark: SparkSession, dest: str) -> DataFrame:
+    """Counts the late lines kept under ``dest`` in the daily metrics from now on.
+
+    Returns one row per day with late lines: their number, the live revenue and
+    orders without them, and the day's corrected metrics.  An order or customer
+    with both kinds of lines counts once.  Correcting again changes nothing, and
+    the stream keeps the corrections when it goes on.
+    """
+    late = read_lines(spark, dest, (LATE,))
+    write_lines(late.withColumn("arrival", F.lit(MERGED)), dest)
+    months = {path.split("/month=")[1] for path in sinks.matching(spark, f"{dest}/lines/arrival={MERGED}/month=*")}
+    refresh_months(sinks.VersionWriter(spark, f"{dest}/daily"), dest, months)
+    timely = F.col("arrival") == TIMELY
+    live = read_lines(spark, dest, (TIMELY, LATE), sorted(months)).groupBy("day").agg(
+        F.count(F.when(~timely, 1)).alias("late_lines"),
+        F.coalesce(F.sum(F.when(timely, F.col("revenue"))), F.lit(0)).cast("decimal(31,2)").alias("live_revenue"),
+        F.count_distinct(F.when(timely, F.col("order_id"))).alias("live_orders")).where("late_lines > 0")
+    return live.join(read_daily_metrics(spark, dest), "day") if months else live.withColumns(
+        {"revenue": F.col("live_revenue"), "orders": F.col("live_orders"), "active_customers": F.lit(0).cast("long"),
+         "ticket": F.lit(None).cast("double")})
+
+
 def run_product_leaderboard(stream: DataFrame, products: DataFrame, dest: str, checkpoint: str,
                             n: int = 10, available_now: bool = True) -> StreamingQuery:
-    """Running top ``n`` product names by completed units, replaced whole
-    in ``dest`` on every micro-batch (ties by name descending)."""
+    """Running top ``n`` product names by completed units, published under
+    ``dest`` on every micro-batch (ties by name descending)."""
     from ..operators.products import product_leaderboard
     names = products.select(F.col("id").alias("product_id"), "name")
     totals = (counted_lines(distinct_events(stream), check_price=False)
               .join(names, "product_id")
               .groupBy("name").agg(F.sum("quantity").cast("long").alias("quantity")))
 
+    board = sinks.VersionWriter(stream.sparkSession, dest)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        product_leaderboard(batch, n).write.mode("overwrite").parquet(dest)
+        board.publish({"data": product_leaderboard(batch, n)})
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(process)
          .option("checkpointLocation", checkpoint))
@@ -164,8 +208,9 @@ def run_product_leaderboard(stream: DataFrame, products: DataFrame, dest: str, c
 
 def run_regional_totals(stream: DataFrame, customers: DataFrame, dest: str, checkpoint: str,
                         regions=REGIONS, available_now: bool = True) -> StreamingQuery:
-    """Running completed revenue per stored customer region (trimmed),
-    written as exactly one row per listed region on every micro-batch."""
+    """Running completed revenue per stored customer region (trimmed), published
+    under ``dest`` on every micro-batch as a metric table that expires: exactly
+    one row per listed region."""
     regs = customers.select(F.col("id").alias("customer_id"),
                             F.trim(F.col("region")).alias("region"))
     totals = (counted_lines(distinct_events(stream)).join(regs, "customer_id")
@@ -173,19 +218,14 @@ def run_regional_totals(stream: DataFrame, customers: DataFrame, dest: str, chec
               .groupBy("region")
               .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")))
 
+    store = sinks.VersionWriter(stream.sparkSession, dest)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Evaluate the whole micro-batch first: every state partition must
-        # commit, whatever plan the small join below gets.
-        batch = batch.persist()
-        batch.count()
-        fixed = spark.createDataFrame([(r, i) for i, r in enumerate(regions)],
-                                      "region string, _i int")
-        out = (F.broadcast(fixed).join(batch, "region", "left")
-               .select("region", F.coalesce("revenue", F.lit(0).cast("decimal(31,2)"))
-                       .alias("revenue"), "_i").orderBy("_i").drop("_i"))
-        out.write.mode("overwrite").parquet(dest)
-        batch.unpersist()
+        # One row per listed region at most.
+        found = {r["region"]: r["revenue"] for r in batch.collect()}
+        rows = store.spark.createDataFrame([(r, found.get(r, Decimal(0))) for r in regions],
+                                           "region string, revenue decimal(31,2)")
+        store.publish({"data": stamp(rows, dt.datetime.now(dt.timezone.utc))})
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(process)
          .option("checkpointLocation", checkpoint))
@@ -218,6 +258,16 @@ FROM ok WHERE unit_price >= 0 AND NOT (arrived_at > ts + INTERVAL 1 DAY)
 GROUP BY 1
 """
 
+LATE_LINE_CORRECTIONS_SQL = _FEED_LINES + """
+, l AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day, unit_price * quantity AS revenue,
+               arrived_at > ts + INTERVAL 1 DAY AS late FROM ok WHERE unit_price >= 0)
+SELECT day, count(*) FILTER (WHERE late) AS late_lines, coalesce(sum(revenue) FILTER (WHERE NOT late), 0) AS live_revenue,
+       count(DISTINCT order_id) FILTER (WHERE NOT late) AS live_orders, sum(revenue) AS revenue,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS active_customers,
+       CASE WHEN sum(revenue) <> 0 THEN CAST(sum(revenue) AS DOUBLE) / count(DISTINCT order_id) END AS ticket
+FROM l GROUP BY 1 HAVING late_lines > 0
+"""
+
 STREAM_PRODUCT_LEADERBOARD_SQL = _FEED_LINES + """
 SELECT CAST(row_number() OVER (ORDER BY quantity DESC, name DESC) AS INTEGER) AS rank, name, quantity
 FROM (SELECT p.name, sum(ok.quantity)::BIGINT AS quantity FROM ok JOIN shop_product p
