@@ -79,6 +79,7 @@ CASES = {
     "merge_customers": (reports.merge_customers, merging.MERGE_CUSTOMERS_SQL),
     "segment_migration": (reports.segment_migration, customers.SEGMENT_MIGRATION_SQL),
     "published_totals": (reports.published_totals, metrics.PUBLISHED_TOTALS_SQL),
+    "sales_cube_updates": (reports.sales_cube_updates, finance.SALES_CUBE_UPDATES_SQL),
     "late_line_corrections": (reports.late_line_corrections, feed.LATE_LINE_CORRECTIONS_SQL),
     "stream_regional_totals": (reports.stream_regional_totals, feed.STREAM_REGIONAL_TOTALS_SQL),
 }

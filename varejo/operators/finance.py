@@ -202,6 +202,11 @@ JOIN shop_customer c ON o.customer_id = c.id
 GROUP BY ALL ORDER BY month DESC, revenue DESC
 """
 
+# The cube with the last digit of the order ids behind each cell, by which the
+# batches of an incremental load are numbered.
+SALES_CUBE_UPDATES_SQL = BI_SALES_CUBE_SQL.replace(
+    " AS gross_profit", " AS gross_profit, CAST(max(o.id % 10) AS INTEGER) AS last_batch")
+
 _CHANNEL_SUMMARY_TEMPLATE = """
 SELECT channel, sum(revenue) AS revenue, count(DISTINCT order_id) AS orders,
        count(DISTINCT customer_id) AS customers,

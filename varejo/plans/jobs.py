@@ -8,12 +8,13 @@ cluster's checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, facts, finance, forecast, merging, metrics, products, quality
+from ..operators import anomalies, changes, facts, finance, forecast, merging, metrics, products, quality
 from ..operators import customers as cust
 from ..session import materialize
 from ..sources import sinks
@@ -172,6 +173,50 @@ def merge_customers(store: Store, dest: str) -> DataFrame:
                                    for t in ("shop_customer", "shop_order", "customer_map")))
 
 
+def version_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], dest: str) -> DataFrame:
+    """(tbl, id, change, changed_columns) of every row that differs between two
+    versions of the shop's tables.
+
+    Publishes the changes of each table, with the new values of added and changed
+    rows, under ``dest/changes``; applied to the old version they give the tables
+    that are published under ``dest/tables``.
+    """
+    spark = next(iter(old.values())).sparkSession
+    base = sinks.publish_tables(spark, {t: changes.table_changes(old[t], new[t]) for t in STORE_TABLES}, f"{dest}/changes")
+    found = {t: spark.read.parquet(f"{base}/{t}") for t in STORE_TABLES}
+    sinks.publish_tables(spark, {t: changes.apply_changes(old[t], found[t]) for t in STORE_TABLES}, f"{dest}/tables")
+    parts = [found[t].select(F.lit(t).alias("tbl"), "id", "change", "changed_columns") for t in STORE_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def update_sales_cube(cubes: sinks.VersionWriter, store: Store, orders: DataFrame, items: DataFrame, batch: int) -> bool:
+    """Adds one numbered batch of orders and lines to the stored sales cube.
+
+    Only the batch's new lines are joined and added up; copies of rows that other
+    batches brought are left out.  Every published version names the batches it
+    holds, so a repeated batch adds nothing (False), and one that failed half-way
+    goes on from its stored rows.  A line must not come before its order.
+    """
+    spark, dest = cubes.spark, cubes.dest
+    held, before = [], None
+    if sinks.holds_data(spark, dest):
+        held = [r["batch"] for r in sinks.read_published(spark, dest, "batches").collect()]
+        before = sinks.read_published(spark, dest, "cube")
+    if batch in held:
+        return False
+    sinks.append_batch(orders, f"{dest}/orders", str(batch))
+    sinks.append_batch(items, f"{dest}/lines", str(batch))
+    lines = spark.read.schema(items.schema).parquet(f"{dest}/lines/data/batch={batch}")
+    cube = finance.bi_sales_cube(sinks.read_appended(spark, f"{dest}/orders"), lines, store.products,
+                                 store.customers).withColumn("last_batch", F.lit(batch))
+    if before is not None:
+        cube = before.unionByName(cube).groupBy("month", "category", "region", "state", "channel").agg(
+            F.sum("revenue").cast("decimal(31,2)").alias("revenue"),
+            F.sum("gross_profit").cast("decimal(32,2)").alias("gross_profit"), F.max("last_batch").alias("last_batch"))
+    cubes.publish({"cube": cube, "batches": spark.createDataFrame([(b,) for b in [*held, batch]], "batch int")})
+    return True
+
+
 def forecast_backtest(fact: DataFrame, dest: str) -> DataFrame:
     """Writes every past forecast next to the revenue of its week under ``dest``
     and returns their errors per category and weeks ahead."""

@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, calendar, churn, facts, finance, forecast, metrics, products
+from ..operators import anomalies, calendar, changes, churn, facts, finance, forecast, metrics, products
 from ..operators import customers as cust
 from ..operators import quality, quantiles, recommendations, sampling
 from ..session import materialize, scratch_path
 from ..sources.schemas import SHOP_LINE_FEED, STORE_TABLES
-from ..sources.sinks import read_published
+from ..sources.sinks import VersionWriter, read_published
 from ..sources.tables import load_tables
 from ..streaming import feed
 from . import jobs
@@ -377,6 +377,27 @@ def cascade_delete(spark: SparkSession, base_dir: str, customer_ids=(), product_
                                order_ids)
 
 
+def version_changes(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """What changed in the shop's tables since ``day``, merged customers included."""
+    s = load_tables(spark, base_dir)
+    run = scratch_path(spark, "changes")
+    jobs.merge_customers(s, f"{run}/merged")
+    stored = {t: s.table(t) for t in STORE_TABLES}
+    new = stored | {t: read_published(spark, f"{run}/merged", t) for t in ("shop_customer", "shop_order")}
+    return jobs.version_changes(changes.as_stored_on(stored, day), new, run)
+
+
+def sales_cube_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales cube after ten batches of orders and lines, dealt by the last
+    digit of the order id, of which the last one comes twice."""
+    s = load_tables(spark, base_dir)
+    cubes = VersionWriter(spark, scratch_path(spark, "cube"))
+    for digit in (*range(10), 9):
+        jobs.update_sales_cube(cubes, s, s.orders.where(F.pmod("id", F.lit(10)) == digit),
+                               s.items.where(F.pmod("order_id", F.lit(10)) == digit), digit)
+    return read_published(spark, cubes.dest, "cube")
+
+
 def append_order_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     s = load_tables(spark, base_dir)
     return jobs.append_order_batches(s.orders, s.items, scratch_path(spark, "append"))
