@@ -32,6 +32,7 @@ from varejo.llm.hashing import GRAM_BASE, U64, mix, split_words, text_slices
 
 LONGEST = 5
 CHUNK_WORDS = 2_000_000
+RANKED_SHARES = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Punctuation that ends a piece, as line breaks do; no phrase goes across.
 ENDS = ".,;:!?"
@@ -71,11 +72,13 @@ def spilled(hashes: np.ndarray, left: np.ndarray, targets: int) -> pa.RecordBatc
     words, ids = np.unique(hashes, return_inverse=True)
     words = np.concatenate((np.zeros(1, U64), words))
     paths = np.zeros((LONGEST + 1, len(ids)), np.uint32)
-    keys = [np.zeros(len(ids), U64)]
+    key, keys = np.zeros(len(ids), U64), {}
     for depth in range(LONGEST):
-        n = len(ids) - depth
-        paths[depth, :max(n, 0)] = np.where(left[:max(n, 0)] > depth, ids[depth:] + 1, 0)
-        keys.append(deeper(keys[-1], words[paths[depth]]))
+        n = max(len(ids) - depth, 0)
+        paths[depth, :n] = np.where(left[:n] > depth, ids[depth:] + 1, 0)
+        key = deeper(key, words[paths[depth]])
+        if depth + 1 in (2, 3, LONGEST):
+            keys[depth + 1] = key
     runs, dealt = [], []
     for rows, depth, prefix in ((left >= 2, 2, 2), (left >= 3, LONGEST, 3)):
         rows = np.flatnonzero(rows)
@@ -219,8 +222,12 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
                    "transform(sequence(1, size(words) - n + 1), i -> array_join(slice(words, i, n), ' '))))")
     within = (phrases.where(size > 2).select("lang", F.explode(spans).alias("phrase"), "a")
               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.join(within, ["lang", "phrase"], "left").where("longer is null or longer < a")
-            .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    kept = (scored.join(within, ["lang", "phrase"], "left").where("longer is null or longer < a")
+            .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+    # Each share of a language gives its best first, so no task ranks all phrases
+    # of a language.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_SHARES))).orderBy(*order)
+    first = kept.withColumn("place", F.row_number().over(share)).where(F.col("place") <= top)
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+            .where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
