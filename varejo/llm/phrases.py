@@ -4,8 +4,9 @@ Phrases of up to five words are counted in a trie over word ids, as HAT-tries
 do: a container holds, unordered, everything below a short prefix and bursts
 into one container for each next word only when that can pay off.
 
-1. A task reads a chunk of text, numbers its words and hashes every path of up
-   to five words, so equal ones merge.  A full chunk spills: each subtree, the
+1. A phrase is no more frequent than its words, so rare words end a piece; a
+   bitmap of fixed size tells most of them.  A task reads a chunk of text, numbers
+   its words and hashes every path of up to five words, so equal ones merge.  A full chunk spills: each subtree, the
    paths with the same first three words by hash, leaves as a run sorted by first
    word.  Two-word phrases have subtrees of their own, so a very frequent pair is
    one entry a chunk, whatever follows it.
@@ -31,7 +32,8 @@ from varejo.llm.components import saved
 from varejo.llm.hashing import GRAM_BASE, U64, mix, split_words, text_slices
 
 LONGEST = 5
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_500_000
+FILTER_BITS = 24
 RANKED_SHARES = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Punctuation that ends a piece, as line breaks do; no phrase goes across.
@@ -44,8 +46,7 @@ SCORE = """cast(1000 * cast(a as decimal(18,0)) * cast(n as decimal(16,0)) as de
 
 
 def marked_words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word with its language, and how many words are left in its
-    piece from there on, at most ``LONGEST``."""
+    """Hash of every word with its language, and the number of its piece."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
     data = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]]
     plain = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer((offsets - offsets[0]).tobytes()),
@@ -55,10 +56,31 @@ def marked_words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarr
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     hashes = mix(words.hashes + np.array([seeds[lang] for lang in langs.to_pylist()], U64)[text])
     breaks = np.cumsum((words.data >= 10) & (words.data <= 13))
-    piece = breaks[words.starts] + text if len(text) else text
+    return hashes, breaks[words.starts] + text if len(text) else text
+
+
+def frequent_runs(hashes: np.ndarray, piece: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that may be frequent, and how many of them follow each other in
+    one piece from there on, at most ``LONGEST``."""
+    bit = hashes >> U64(64 - FILTER_BITS)
+    kept = (frequent[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) == 1
+    piece = (piece + np.cumsum(~kept))[kept]
     last = np.flatnonzero(np.diff(piece, append=-1))
-    left = np.repeat(last + 1, np.diff(last, prepend=-1)) - np.arange(len(text))
-    return hashes, np.minimum(left, LONGEST).astype(np.uint8)
+    left = np.repeat(last + 1, np.diff(last, prepend=-1)) - np.arange(len(piece))
+    return hashes[kept], np.minimum(left, LONGEST).astype(np.uint8)
+
+
+def frequent_bitmap(known: DataFrame) -> np.ndarray:
+    """One bit for each value of the first ``FILTER_BITS`` bits of a word's hash:
+    whether a frequent word has it.  2 MB, however many words there are; with very
+    many frequent words it only lets more rare ones through."""
+    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    rows = known.groupBy(F.shiftright(bit, 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
+    found = rows.toPandas()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bitmap.view(U64)
 
 
 def deeper(prefix: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -128,15 +150,17 @@ def burst(paths: np.ndarray, words: np.ndarray, least: int) -> Iterator[tuple[np
             depth += 1
 
 
-def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
+def frequent_phrases(docs: DataFrame, known: DataFrame, least: int) -> DataFrame:
     """(hashes, a): phrases of two to five words with ``least`` occurrences or
-    more in one language, as word hashes.  ``docs`` has lang and text, no nulls."""
+    more in one language, as word hashes.  ``docs`` has lang and text, no nulls;
+    ``known`` holds all words with as many occurrences."""
     targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_bitmap(known))
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, total = [], 0
         for batch, texts in text_slices(batches):
-            chunk.append(marked_words(texts, batch.column("lang")))
+            chunk.append(frequent_runs(*marked_words(texts, batch.column("lang")), frequent.value))
             total += len(chunk[-1][0])
             if total > CHUNK_WORDS:
                 yield spilled(*map(np.concatenate, zip(*chunk)), targets)
@@ -198,7 +222,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     words = saved(word_counts(docs), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     known = saved(with_hashes(words.where(F.col("f") >= least)), "known-words")
-    found = saved(frequent_phrases(docs, least), "phrases")
+    found = saved(frequent_phrases(docs, known, least), "phrases")
     spelled = (found.select("hashes", "a", F.posexplode("hashes").alias("at", "hash")).join(known, "hash")
                .groupBy("hashes", "a").agg(F.first("lang").alias("lang"),
                                            F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("words")))
