@@ -4,13 +4,15 @@ Phrases of up to five words are counted in a trie over word ids, as HAT-tries
 do: a container holds, unordered, everything below a short prefix and bursts
 into one container for each next word only when that can pay off.
 
-1. A phrase is no more frequent than its words, so rare words end a piece; a
-   bitmap of fixed size tells most of them.  A task reads a chunk of text, numbers
-   its words and hashes every path of up to five words, so equal ones merge.  A full chunk spills: each subtree, the
-   paths with the same first three words by hash, leaves as a run sorted by first
-   word.  Two-word phrases have subtrees of their own, so a very frequent pair is
-   one entry a chunk, whatever follows it.
-2. The runs of a subtree meet in one partition.  A container bursts once it holds
+1. No phrase is more frequent than the pairs of neighbouring words in it.  Pairs
+   are counted first, by short hashes; a bitmap of fixed size keeps those that may
+   be frequent, and all others end a phrase.
+2. A task reads a chunk of text, numbers its words and hashes every path of up to
+   five words, so equal ones merge.  A full chunk spills: each subtree, the paths
+   with the same first three words by hash, leaves as a run sorted by first word.
+   Two-word phrases have subtrees of their own, so a very frequent pair is one
+   entry a chunk, whatever follows it.
+3. The runs of a subtree meet in one partition.  A container bursts once it holds
    as many occurrences as a phrase needs; no phrase below a smaller one can be
    frequent.  Counts are exact and no container is cut off.
 
@@ -33,7 +35,7 @@ from varejo.llm.hashing import GRAM_BASE, U64, mix, split_words, text_slices
 
 LONGEST = 5
 CHUNK_WORDS = 1_500_000
-FILTER_BITS = 24
+FILTER_BITS = 25
 RANKED_SHARES = 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Punctuation that ends a piece, as line breaks do; no phrase goes across.
@@ -59,33 +61,78 @@ def marked_words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarr
     return hashes, breaks[words.starts] + text if len(text) else text
 
 
-def frequent_runs(hashes: np.ndarray, piece: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that may be frequent, and how many of them follow each other in
-    one piece from there on, at most ``LONGEST``."""
-    bit = hashes >> U64(64 - FILTER_BITS)
-    kept = (frequent[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) == 1
-    piece = (piece + np.cumsum(~kept))[kept]
-    last = np.flatnonzero(np.diff(piece, append=-1))
-    left = np.repeat(last + 1, np.diff(last, prepend=-1)) - np.arange(len(piece))
-    return hashes[kept], np.minimum(left, LONGEST).astype(np.uint8)
-
-
-def frequent_bitmap(known: DataFrame) -> np.ndarray:
-    """One bit for each value of the first ``FILTER_BITS`` bits of a word's hash:
-    whether a frequent word has it.  2 MB, however many words there are; with very
-    many frequent words it only lets more rare ones through."""
-    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    rows = known.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    found = rows.toPandas()
+def deeper(prefix: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of prefixes with one more word."""
+    return mix(prefix * U64(GRAM_BASE) + words)
+
+
+def packed(columns: np.ndarray) -> bytes:
+    """Rows of unsigned 32-bit numbers, compressed byte by byte."""
+    planes = columns.view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(columns, 4, -1)
+    return planes.transpose(0, 2, 1).copy().view(np.uint32)[:, :, 0]
+
+
+def pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    return deeper(deeper(np.zeros(max(len(hashes) - 1, 0), U64), hashes[:-1]), hashes[1:])
+
+
+def frequent_pairs(docs: DataFrame, least: int, targets: int) -> np.ndarray:
+    """One bit for each value of ``FILTER_BITS`` bits of a pair's hash: whether a pair
+    with ``least`` occurrences has it.  4 MB, however many pairs there are; with
+    very many frequent ones it only lets more of the others through."""
+
+    def pack(codes: list[np.ndarray]) -> pa.RecordBatch:
+        codes, counts = np.unique(np.concatenate(codes), return_counts=True)
+        cuts = np.searchsorted(codes, np.arange(targets + 1, dtype=U64) << U64(32))
+        runs = [packed(np.stack([np.diff(codes[i:j], prepend=codes[i] >> U64(32) << U64(32)), counts[i:j]]).astype(np.uint32))
+                if j > i else None for i, j in zip(cuts[:-1], cuts[1:])]
+        some = [t for t, run in enumerate(runs) if run]
+        return pa.record_batch([pa.array(some, pa.int32()), pa.array([runs[t] for t in some], pa.binary())], ["target", "run"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, total = [], 0
+        for batch, texts in text_slices(batches):
+            hashes, piece = marked_words(texts, batch.column("lang"))
+            pairs = pair_hashes(hashes)[piece[1:] == piece[:-1]]
+            codes.append(((pairs >> U64(32)) * U64(targets) >> U64(32)) << U64(32) | pairs & U64(0xFFFFFFFF))
+            total += len(pairs)
+            if total > CHUNK_WORDS:
+                yield pack(codes)
+                codes, total = [], 0
+        if total:
+            yield pack(codes)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = [unpacked(run, 2) for batch in batches for run in batch.column("run").to_pylist()]
+        if runs:
+            keys, place = np.unique(np.concatenate([np.cumsum(r[0], dtype=np.int64) for r in runs]), return_inverse=True)
+            total = np.bincount(place, np.concatenate([r[1] for r in runs]))
+            yield pa.record_batch([pa.array(np.unique(keys[total >= least] >> (32 - FILTER_BITS)))], ["bit"])
+
+    counted = docs.select("lang", "text").mapInArrow(count, "target int, run binary")
+    bits = counted.repartitionById(targets, F.col("target")).mapInArrow(add, "bit long")
+    found = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return bitmap.view(U64)
 
 
-def deeper(prefix: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of prefixes with one more word."""
-    return mix(prefix * U64(GRAM_BASE) + words)
+def frequent_runs(hashes: np.ndarray, piece: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words in pairs that may be frequent, and how many of them follow each
+    other in such pairs from there on, at most ``LONGEST``."""
+    bit = (pair_hashes(hashes) & U64(0xFFFFFFFF)) >> U64(32 - FILTER_BITS)
+    joined = (frequent[(bit >> U64(6)).astype(np.int64)] >> (bit & U64(63))) & U64(1) == 1
+    joined &= piece[1:] == piece[:-1]
+    last = np.flatnonzero(np.append(~joined, True)) if len(hashes) else piece
+    left = np.repeat(last + 1, np.diff(last, prepend=-1)) - np.arange(len(hashes))
+    kept = np.append(joined, False) | np.append(False, joined) if len(hashes) else piece == 0
+    return hashes[kept], np.minimum(left, LONGEST).astype(np.uint8)[kept]
 
 
 def spilled(hashes: np.ndarray, left: np.ndarray, targets: int) -> pa.RecordBatch:
@@ -122,8 +169,7 @@ def spilled(hashes: np.ndarray, left: np.ndarray, targets: int) -> pa.RecordBatc
         number[some] = np.arange(len(some))
         own[:-1] = number[own[:-1]]
         used[some] = False
-        planes = own.view(np.uint8).reshape(LONGEST + 1, -1, 4).transpose(0, 2, 1).tobytes()
-        rows.append((t, words[some[1:]].tobytes(), zstandard.compress(planes, 1)))
+        rows.append((t, words[some[1:]].tobytes(), packed(own)))
     columns = zip(*rows) if rows else ((), (), ())
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.binary(), pa.binary()))],
                            ["target", "words", "run"])
@@ -150,12 +196,11 @@ def burst(paths: np.ndarray, words: np.ndarray, least: int) -> Iterator[tuple[np
             depth += 1
 
 
-def frequent_phrases(docs: DataFrame, known: DataFrame, least: int) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """(hashes, a): phrases of two to five words with ``least`` occurrences or
-    more in one language, as word hashes.  ``docs`` has lang and text, no nulls;
-    ``known`` holds all words with as many occurrences."""
+    more in one language, as word hashes.  ``docs`` has lang and text, no nulls."""
     targets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_bitmap(known))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least, targets))
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, total = [], 0
@@ -172,8 +217,7 @@ def frequent_phrases(docs: DataFrame, known: DataFrame, least: int) -> DataFrame
         words, runs, before = [np.zeros(1, U64)], [], 0
         for batch in batches:
             for own, run in zip(batch.column("words").to_pylist(), batch.column("run").to_pylist()):
-                planes = np.frombuffer(zstandard.decompress(run), np.uint8).reshape(LONGEST + 1, 4, -1)
-                paths = planes.transpose(0, 2, 1).copy().view(np.uint32)[:, :, 0]
+                paths = unpacked(run, LONGEST + 1)
                 paths[:-1][paths[:-1] > 0] += before
                 runs.append(paths)
                 words.append(np.frombuffer(own, U64))
@@ -222,7 +266,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     words = saved(word_counts(docs), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     known = saved(with_hashes(words.where(F.col("f") >= least)), "known-words")
-    found = saved(frequent_phrases(docs, known, least), "phrases")
+    found = saved(frequent_phrases(docs, least), "phrases")
     spelled = (found.select("hashes", "a", F.posexplode("hashes").alias("at", "hash")).join(known, "hash")
                .groupBy("hashes", "a").agg(F.first("lang").alias("lang"),
                                            F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("words")))
