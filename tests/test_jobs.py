@@ -6,15 +6,19 @@ import datetime as dt
 import glob
 import os
 import tempfile
+from decimal import Decimal
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from varejo.operators import facts
+from varejo.operators.quality import CHOICES, MAX_LENGTHS
 from varejo.plans import jobs, reports
+from varejo.session import checkpoint_root
 from varejo.sources import sinks
-from varejo.sources.schemas import STORE_TABLES
+from varejo.sources.schemas import SCHEMAS, STORE_TABLES
 from varejo.sources.tables import load_tables
 from varejo.streaming import feed
 
@@ -51,6 +55,62 @@ def test_load_validate_publish_laws(spark, sf01):
     assert sinks.latest_version(spark, dest) == version and len(again) == 4
 
 
+class MadeStore:
+    """Store tables made of one valid row each plus the given odd rows."""
+
+    VALID = {
+        "shop_customer": {"id": 1, "name": "Ana", "email": "ana@example.com", "segment": "Gold", "city": "Recife",
+                          "state": "Pernambuco", "region": "Nordeste", "created_at": dt.date(2024, 1, 1)},
+        "shop_product": {"id": 1, "name": "Caneca", "category": "Casa", "brand": "Lar", "cost": Decimal("6.00"),
+                         "suggested_price": Decimal("10.00"), "lifecycle": "Stable"},
+        "shop_order": {"id": 1, "customer_id": 1, "order_date": dt.date(2024, 2, 1), "delivery_date": dt.date(2024, 2, 3),
+                       "status": "Completed", "channel": "Online"},
+        "shop_order_item": {"id": 1, "order_id": 1, "product_id": 1, "quantity": 2, "unit_price": Decimal("10.00"),
+                            "unit_cost": Decimal("6.00"), "discount_applied": Decimal("0.00")},
+    }
+
+    def __init__(self, spark, odd):
+        self.spark = spark
+        self.rows = {t: [valid] + [valid | {"id": 10 + i, **({"email": f"{i}@example.com"} if t == "shop_customer" else {})}
+                                   | changes for i, (changes, _) in enumerate(odd.get(t, []))]
+                     for t, valid in self.VALID.items()}
+
+    def table(self, name):
+        return self.spark.createDataFrame([tuple(r[f.name] for f in SCHEMAS[name]) for r in self.rows[name]], SCHEMAS[name])
+
+
+def test_every_rule_quarantines_its_own_row(spark):
+    odd = {}
+    for tbl, valid in MadeStore.VALID.items():
+        odd[tbl] = [({c: None}, {f"not_null:{c}"}) for c in valid]
+        odd[tbl] += [({c: "x" * (n + 1)}, {f"max_length:{c}"} | ({f"choice:{c}"} if c in CHOICES[tbl] else set()))
+                     for c, n in MAX_LENGTHS[tbl].items()]
+        odd[tbl] += [({c: "gold"}, {f"choice:{c}"}) for c in CHOICES[tbl]]
+        odd[tbl] += [({"id": 900, column: value}, {"unique:id"}) for column, value in
+                     {"shop_customer": [("city", "Olinda"), ("city", "Natal")], "shop_product": [("brand", "A"), ("brand", "B")],
+                      "shop_order": [("channel", "App"), ("channel", "Phone")],
+                      "shop_order_item": [("quantity", 5), ("quantity", 6)]}[tbl]]
+        odd[tbl] += [({"id": 901}, set())]
+    odd["shop_customer"] += [({"email": "same@example.com"}, {"unique:email"})] * 2
+    odd["shop_order"] += [({"customer_id": 77}, {"customer_fk"}), ({"customer_id": 900}, set())]
+    odd["shop_order_item"] += [({"order_id": 77}, {"order_fk"}), ({"product_id": 77}, {"product_fk"}),
+                               ({"quantity": 0, "unit_price": Decimal(-1), "unit_cost": Decimal(-1), "discount_applied": Decimal(-5)},
+                                {"quantity_gt_0", "unit_price_gte_0", "unit_cost_gte_0", "discount_gte_0"})]
+    store = MadeStore(spark, odd)
+    made = {t: list(rows) for t, rows in store.rows.items()}
+    for rows in store.rows.values():
+        rows += rows[:5] * 3
+    dest = scratch()
+    jobs.load_validate_publish(store, dest)
+    for tbl, rows in made.items():
+        expected = [(tuple(r.values()), sorted(rules)) for r, (_, rules) in zip(rows, [({}, set()), *odd[tbl]])]
+        bad = [(tuple(r)[:-1], r["rules"]) for r in sinks.read_published(spark, dest, f"quarantine_{tbl}").collect()]
+        clean = [(tuple(r), []) for r in sinks.read_published(spark, dest, tbl).collect()]
+        assert sorted(bad, key=str) == sorted((e for e in expected if e[1]), key=str)
+        assert sorted(clean, key=str) == sorted((e for e in expected if not e[1]), key=str)
+    assert not glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/validated-*")
+
+
 def test_publish_needs_its_marker(spark):
     dest = scratch()
     df = spark.range(3)
@@ -104,8 +164,23 @@ def test_anomaly_report_writes_one_csv(spark, sf01):
     assert rows[0] == ["item_id", "order_id", "product_id", "quantity", "unit_price", "revenue",
                        "anomaly_type", "reason"]
     assert len(rows) - 1 == count == report.count() > 0
-    revenue = [float(r[5]) for r in rows[1:]]
-    assert revenue == sorted(revenue, reverse=True)
+    # Recomputed from the examined lines: exactly the flagged ones, each with the first limit it exceeds.
+    lines = spark.read.parquet(f"{dest}/risk_map").toPandas()
+    assert len(lines) == reports.selection_of(spark, sf01).count()
+    flagged = lines[lines["label"] == -1].sort_values(["revenue", "item_id"], ascending=[False, True])
+    assert [int(r[0]) for r in rows[1:]] == flagged["item_id"].tolist()
+    limits = {c: np.quantile(lines[c].astype(float), 0.95) for c in ("quantity", "unit_price", "revenue")}
+    for r in rows[1:]:
+        quantity, price, revenue = int(r[3]), float(r[4]), float(r[5])
+        if quantity > limits["quantity"]:
+            expected = ("Compra em Excesso", f"Quantidade anormal: {quantity} unidades (limite: {int(limits['quantity'])})")
+        elif price > limits["unit_price"]:
+            expected = ("Preço Anormal", f"Preço acima do normal: R$ {price:.2f} (limite: R$ {limits['unit_price']:.2f})")
+        elif revenue > limits["revenue"]:
+            expected = ("Valor Total Alto", f"Faturamento anormal: R$ {revenue:.2f} (limite: R$ {limits['revenue']:.2f})")
+        else:
+            expected = ("Combinação Suspeita", "Padrão anômalo detectado")
+        assert (r[6], r[7]) == expected
 
 
 def test_cascade_delete_job_counts(spark, sf01):
@@ -124,6 +199,7 @@ def test_dashboard_extract_writes_every_figure(spark, sf01):
                                   start="2024-01-01", end="2024-12-31").collect()}
     assert got["financial_summary"] == 1 and got["lifecycle_mix"] == 3
     assert got["top_products"] == 10 and got["top_pairs"] == 8
+    assert got["live_panel"] == 1 and got["anomalies"] > 0
     assert all(n > 0 for n in got.values())
 
 

@@ -47,8 +47,9 @@ def test_exact_quantiles_match_numpy(spark):
     vals = np.concatenate([rng.integers(0, 50, 4000), rng.normal(0, 1e4, 4000)])
     ties = np.where(np.arange(8000) < 7000, 3.0, np.arange(8000))
     df = spark.createDataFrame(pd.DataFrame({"v": vals.astype(float), "t": ties}))
-    for p in (0.0, 0.5, 0.95, 1.0):
-        got = quantiles.exact_quantiles(df, {"v": "v", "t": "t", "none": F.lit(None)}, p)
+    # With few values at the end, several sketches close in on the wanted one.
+    for p, few in ((0.0, 10), (0.5, 10), (0.5, 100_000), (0.95, 10), (0.95, 100_000), (1.0, 10)):
+        got = quantiles.exact_quantiles(df, {"v": "v", "t": "t", "none": F.lit(None)}, p, few)
         assert math.isclose(got["v"], np.quantile(vals, p), rel_tol=1e-12, abs_tol=1e-9)
         assert math.isclose(got["t"], np.quantile(ties, p), rel_tol=1e-12)
         assert got["none"] is None

@@ -260,9 +260,12 @@ def _money(x: float) -> str:
     return f"{x:.2f}"
 
 
-def categorize_anomalies(lines: DataFrame, min_rows: int = MIN_ROWS, p: float = 0.95) -> DataFrame:
+def categorize_anomalies(lines: DataFrame, min_rows: int = MIN_ROWS, p: float = 0.95,
+                         explained: DataFrame | None = None) -> DataFrame:
     """Type and reason of each line against 95th-percentile limits of
-    quantity, unit price and revenue over all lines; first match wins."""
+    quantity, unit price and revenue over all lines; first match wins.
+
+    ``explained`` names the lines to explain, if not all of them."""
     spark = lines.sparkSession
     if lines.count() <= min_rows:
         return spark.createDataFrame([], "item_id long, anomaly_type string, reason string")
@@ -283,15 +286,14 @@ def categorize_anomalies(lines: DataFrame, min_rows: int = MIN_ROWS, p: float =
         .when(kind == TYPE_TOTAL, F.concat(
             F.lit("Faturamento anormal: R$ "), rev, F.lit(f" (limite: R$ {lr})")))
         .otherwise(F.lit("Padrão anômalo detectado")))
-    return lines.select("item_id", kind.alias("anomaly_type"), reason.alias("reason"))
+    return (lines if explained is None else explained).select(
+        "item_id", kind.alias("anomaly_type"), reason.alias("reason"))
 
 
-def anomaly_export(flags: DataFrame, fact: DataFrame, categories: DataFrame) -> DataFrame:
+def anomaly_export(flagged: DataFrame, categories: DataFrame) -> DataFrame:
     """Flagged lines with their order, product, values, type and reason,
     largest revenue first."""
-    flagged = flags.where(F.col("label") == -1).select("item_id")
-    return (fact.join(flagged, "item_id", "left_semi")
-            .join(categories, "item_id", "left")
+    return (flagged.join(categories, "item_id", "left")
             .select("item_id", "order_id", "product_id", "quantity", "unit_price", "revenue",
                     "anomaly_type", "reason")
             .orderBy(F.desc("revenue"), F.asc("item_id")))

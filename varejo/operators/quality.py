@@ -123,6 +123,53 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
             .unionByName(missing(items, "product_id", prod, "shop_order_item", "product_fk")))
 
 
+def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that differing rows share; exact repeats are no conflict.
+
+    Rows are compared by two 64-bit hashes of all their cells.  Their extremes are
+    combined before the shuffle, however many rows hold one key.
+    """
+    cells = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    hashes = df.where(F.col(key).isNotNull()).select(
+        key, *[F.xxhash64(F.lit(k), *cells).alias(f"_h{k}") for k in range(2)])
+    ends = hashes.groupBy(key).agg(*[end(h).alias(f"{h}_{end.__name__}")
+                                     for h in ("_h0", "_h1") for end in (F.min, F.max)])
+    return ends.where("_h0_min <> _h0_max or _h1_min <> _h1_max").select(key)
+
+
+def missing_parents(df: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """Values of ``key`` that are the id of no row of ``parents``."""
+    return (df.select(key).where(F.col(key).isNotNull()).distinct()
+            .join(parents.select(F.col("id").alias(key)).distinct(), key, "left_anti"))
+
+
+def broken_rules(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's distinct rows with ``rules``, the sorted names of all rules that
+    the row itself breaks (empty when it is clean).
+
+    Rules on a row's own cells are tested in one pass.  For keys and references only
+    the offending key values are sought and joined back, so whole rows never move to
+    meet their parents.
+    """
+    by_key = {t: [("id", "unique:id", conflicting_keys(tables[t], "id"))] for t in STORE_TABLES}
+    by_key["shop_customer"].append(("email", "unique:email", conflicting_keys(tables["shop_customer"], "email")))
+    for tbl, key, parent, rule in (("shop_order", "customer_id", "shop_customer", "customer_fk"),
+                                   ("shop_order_item", "order_id", "shop_order", "order_fk"),
+                                   ("shop_order_item", "product_id", "shop_product", "product_fk")):
+        by_key[tbl].append((key, rule, missing_parents(tables[tbl], key, tables[parent])))
+    out = {}
+    for tbl in STORE_TABLES:
+        rows = distinct_rows(tables[tbl])
+        found = [F.when(broken, F.lit(rule)) for rule, broken in
+                 column_rules(tbl) + (item_rules() if tbl == "shop_order_item" else [])]
+        for i, (key, rule, values) in enumerate(by_key[tbl]):
+            marks = values.select(F.col(key).alias(f"_key{i}"), F.lit(rule).alias(f"_rule{i}"))
+            rows = rows.join(marks, F.col(key) == F.col(f"_key{i}"), "left")
+            found.append(F.col(f"_rule{i}"))
+        out[tbl] = rows.select(*tables[tbl].columns, F.sort_array(F.array_compact(F.array(*found))).alias("rules"))
+    return out
+
+
 def fill_defaults(products: DataFrame, items: DataFrame) -> DataFrame:
     """Defaults of later schema versions: lifecycle Stable, discount 0."""
     p = products.select(F.lit("shop_product").alias("tbl"), "id",

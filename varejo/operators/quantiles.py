@@ -2,43 +2,79 @@
 
 ``exact_quantiles`` gives the linearly interpolated quantile at position
 ``p * (n - 1)`` of the ascending values, the definition pandas and NumPy use.
-Equal values are counted first; running totals over range partitions then tell
-which value holds each rank, so no task ever sees all values.
+Sketches close in on the values around that position; only those are counted
+one by one, so neither a shuffle nor a task ever holds all values.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sampling import prefix_sums
+#: Distinct values per column that the last step may bring to the driver.
+FEW_VALUES = 100_000
+#: Equal steps of a sketch, and the share of all values by which one may be off.
+STEPS = 1000
+SKETCH_ERROR = 0.0005
 
 
-def exact_quantiles(df: DataFrame, columns: dict, p: float = 0.95) -> dict[str, float | None]:
+def exact_quantiles(df: DataFrame, columns: dict, p: float = 0.95, few: int = FEW_VALUES) -> dict[str, float | None]:
     """Exact interpolated ``p`` quantile of each named column expression.
 
     ``columns`` maps an output name to a column name or expression.  Returns
-    a dict of plain floats (None for a column without values).
+    a dict of plain floats (None for a column without values); nulls, NaN and
+    infinities are left out.  ``df`` is read twice, and once more for every 300-fold beyond some
+    30 million values, so save it first if it is costly.
     """
-    cells = F.array(*[F.struct(F.lit(i).alias("m"), (F.col(c) if isinstance(c, str) else c).cast("double").alias("v"))
-                      for i, c in enumerate(columns.values())])
-    counts = (df.select(F.explode(cells).alias("_cell")).select("_cell.*").where("v is not null")
-              .groupBy("m", "v").agg(F.count("*").alias("n")))
-    ranked = prefix_sums(counts, ["m", "v"], "n")
-    sizes = {r["m"]: (r["first"], r["n"]) for r in
-             ranked.groupBy("m").agg(F.min("_before").alias("first"), F.sum("n").alias("n")).collect()}
-    wanted = {}
-    for i, (first, n) in sizes.items():
-        low = math.floor(p * (n - 1))
-        wanted[i] = (first + low, first + min(low + 1, n - 1), p * (n - 1) - low)
-    ranks = sorted({r for low, high, _ in wanted.values() for r in (low, high)})
-    holds = F.filter(F.array(*map(F.lit, ranks)), lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("n")))
-    found = {r: v["v"] for v in ranked.select("v", holds.alias("ranks")).where(F.size("ranks") > 0).collect()
-             for r in v["ranks"]} if ranks else {}
-    return {name: found[wanted[i][0]] + (found[wanted[i][1]] - found[wanted[i][0]]) * wanted[i][2]
-            if i in wanted else None for i, name in enumerate(columns)}
+    cells = [(F.col(c) if isinstance(c, str) else c).cast("double") for c in columns.values()]
+    values = df.select(*[F.when(F.abs(c) < np.inf, c).alias(f"_v{i}") for i, c in enumerate(cells)])
+    ranges = [(-np.inf, np.inf)] * len(cells)
+    ranks = None
+    open_values = few + 1
+    while open_values > few:
+        found = values.agg(*[x for v, ends in zip(values.columns, ranges) for x in _sketch(v, *ends)]).first()
+        found = [found[i:i + 3] for i in range(0, len(found), 3)]
+        if ranks is None:
+            ranks = [p * max(size - 1, 0) for _, size, _ in found]
+        narrowed = [_narrow(ends, rank, *f) for ends, rank, f in zip(ranges, ranks, found)]
+        ranges, open_values = [ends for ends, _ in narrowed], max(n for _, n in narrowed)
+    # Values outside a range count as its ends, which keeps every rank in place.
+    cells = F.array(*[F.struct(F.lit(i).alias("m"), F.when(F.col(v).isNotNull(), F.greatest(F.least(v, F.lit(high)), F.lit(low))).alias("v"))
+                      for i, (v, (low, high)) in enumerate(zip(values.columns, ranges))])
+    counts = (values.select(F.explode(cells).alias("_cell")).select("_cell.*").where("v is not null")
+              .groupBy("m", "v").agg(F.count("*").alias("n")).collect())
+    out = {}
+    for i, (name, rank) in enumerate(zip(columns, ranks)):
+        mine = sorted((r["v"], r["n"]) for r in counts if r["m"] == i)
+        if mine:
+            last = np.cumsum([n for _, n in mine])
+            low, high = (mine[int(np.searchsorted(last, r, side="right"))][0] for r in (np.floor(rank), np.ceil(rank)))
+            out[name] = low + (high - low) * (rank - np.floor(rank))
+        else:
+            out[name] = None
+    return {name: None if q is None else float(q) for name, q in out.items()}
+
+
+def _sketch(value: str, low: float, high: float) -> list:
+    """How many values lie up to ``low``, how many between the ends, and a sketch of those."""
+    within = F.when((F.col(value) > low) & (F.col(value) < high), F.col(value))
+    return [F.count_if(F.col(value) <= low), F.count(within),
+            F.percentile_approx(within, [k / STEPS for k in range(STEPS + 1)], 10_000)]
+
+
+def _narrow(ends, rank: float, below: int, size: int, sketch) -> tuple[tuple[float, float], float]:
+    """The part of a range that must hold the values at ``rank``, and how many values
+    can lie inside it."""
+    if not size:
+        return ends, 0
+    slack = SKETCH_ERROR * size + 1
+    first = int(np.floor((np.floor(rank) - below - slack) / size * STEPS))
+    last = int(np.ceil((np.ceil(rank) - below + slack) / size * STEPS))
+    low = sketch[min(first, STEPS)] if first >= 0 else ends[0]
+    high = sketch[max(last, 0)] if last <= STEPS else ends[1]
+    steps = max(min(last, STEPS) - max(first, 0), 0)
+    return (low, high), 0 if low == high else steps / STEPS * size + 2 * slack
 
 
 def grouped_quantiles(df: DataFrame, by: str, value: str, p: float = 0.95) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import REGIONS
 from ..operators import anomalies, changes, facts, finance, forecast, merging, metrics, products, quality
 from ..operators import customers as cust
 from ..session import materialize
@@ -26,85 +26,33 @@ def _store_tables(store: Store) -> dict[str, DataFrame]:
     return {t: store.table(t) for t in STORE_TABLES}
 
 
-def quarantine_rules(tables: dict[str, DataFrame]) -> DataFrame:
-    """(tbl, id, rule) for every distinct row that breaks a stored rule.
-
-    Keys are checked for conflicts among distinct rows (exact repeats are
-    removed by the load, not quarantined); references are checked against
-    the raw distinct parent tables.
-    """
-    dup = quality.duplicate_keys(tables, distinct=True)
-    dup_rows = []
-    for tbl in STORE_TABLES:
-        d = facts.distinct_rows(tables[tbl])
-        keys = dup.where(F.col("tbl") == tbl)
-        ids = keys.where(F.col("key_column") == "id").select(F.col("key_value").alias("_k"))
-        dup_rows.append(d.join(ids, d["id"].cast("string") == ids["_k"], "left_semi")
-                        .select(F.lit(tbl).alias("tbl"), "id", F.lit("unique:id").alias("rule")))
-        if tbl == "shop_customer":
-            em = keys.where(F.col("key_column") == "email").select(F.col("key_value").alias("_k"))
-            dup_rows.append(d.join(em, d["email"] == em["_k"], "left_semi")
-                            .select(F.lit(tbl).alias("tbl"), "id",
-                                    F.lit("unique:email").alias("rule")))
-    out = (quality.item_rule_violations(tables["shop_order_item"])
-           .unionByName(quality.column_violations(tables))
-           .unionByName(quality.orphan_references(tables)))
-    for d in dup_rows:
-        out = out.unionByName(d)
-    return out
-
-
 def load_validate_publish(store: Store, dest: str, only_if_empty: bool = False) -> DataFrame:
     """Reads the four tables with their fixed schemas, quarantines rows that
-    break any stored rule (with the rule names) and publishes the clean
+    break any stored rule (with the names of the rules) and publishes the clean
     tables as one new version under ``dest``.
 
+    Exact repeats are removed, not quarantined; of rows that differ but share a key
+    all are quarantined.  References are checked against the parent rows as read.
     Returns per table: rows read, distinct rows, quarantined and published.
     With ``only_if_empty`` and an already published ``dest`` nothing is
     written and the counts are still reported.
     """
     spark = store.spark
     tables = _store_tables(store)
-    violations = materialize(quarantine_rules(tables))
-    rules = violations.groupBy("tbl", "id").agg(
-        F.sort_array(F.collect_set("rule")).alias("rules"))
-    # Each table's distinct rows are tagged once with the rules they break
-    # (null when none) and kept for this job: the clean table, the
-    # quarantine table and all counts are read from the tagged rows.
-    tagged = {}
-    for tbl in STORE_TABLES:
-        d = facts.distinct_rows(tables[tbl])
-        r = rules.where(F.col("tbl") == tbl).select(F.col("id").alias("_qid"), "rules")
-        tagged[tbl] = (d.join(r, d["id"].eqNullSafe(r["_qid"]), "left").drop("_qid")
-                       .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        clean = {t: tagged[t].where(F.col("rules").isNull()).drop("rules") for t in STORE_TABLES}
-        # Orders are written sorted by day within each file, so Parquet
-        # row-group statistics let date-range selections skip most of them.
-        clean["shop_order"] = clean["shop_order"].sortWithinPartitions("order_date", "id")
+    with sinks.JobTables(spark, "validated") as job:
+        checked = {t: job.save(df, t) for t, df in quality.broken_rules(tables).items()}
         if not (only_if_empty and sinks.holds_data(spark, dest)):
-            # Each quarantine table holds the violating rows themselves, with
-            # the names of the rules they break.
-            quarantine = {f"quarantine_{t}": tagged[t].where(F.col("rules").isNotNull())
-                          for t in STORE_TABLES}
+            clean = {t: df.where(F.size("rules") == 0).drop("rules") for t, df in checked.items()}
+            # Orders are written sorted by day within each file, so Parquet
+            # row-group statistics let date-range selections skip most of them.
+            clean["shop_order"] = clean["shop_order"].sortWithinPartitions("order_date", "id")
+            quarantine = {f"quarantine_{t}": df.where(F.size("rules") > 0) for t, df in checked.items()}
             sinks.publish_tables(spark, {**clean, **quarantine}, dest)
-        parts = []
-        for t in STORE_TABLES:
-            parts.append(tables[t].agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(t).alias("tbl"), F.lit("read").alias("what"), "n"))
-            parts.append(tagged[t].agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(t).alias("tbl"), F.lit("distinct").alias("what"), "n"))
-            parts.append(tagged[t].agg(F.count("rules").alias("n"))
-                         .select(F.lit(t).alias("tbl"), F.lit("quarantined").alias("what"), "n"))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        n = {(r["tbl"], r["what"]): r["n"] for r in union.collect()}
-    finally:
-        for df in tagged.values():
-            df.unpersist()
-    rows = [(t, n[(t, "read")], n[(t, "distinct")], n[(t, "quarantined")],
-             n[(t, "distinct")] - n[(t, "quarantined")]) for t in STORE_TABLES]
+        parts = [df.agg(F.lit(t).alias("tbl"), F.count("*").alias("rows"), F.count_if(bad).alias("bad"))
+                 for t in STORE_TABLES for df, bad in ((tables[t], F.lit(False)), (checked[t], F.size("rules") > 0))]
+        counts = reduce(DataFrame.unionByName, parts).collect()
+    rows = [(t, read["rows"], kept["rows"], kept["bad"], kept["rows"] - kept["bad"])
+            for t, read, kept in zip(STORE_TABLES, counts[::2], counts[1::2])]
     return spark.createDataFrame(
         rows, "tbl string, rows_read bigint, rows_distinct bigint, rows_quarantined bigint, "
               "rows_published bigint")
@@ -227,65 +175,69 @@ def forecast_backtest(fact: DataFrame, dest: str) -> DataFrame:
 
 def anomaly_report(sel: DataFrame, dest: str, seed: int = 42) -> tuple[DataFrame, int, str]:
     """Flags lines with the isolation forest, explains each flag and writes
-    the report as one CSV file.  Returns (report, flagged count, csv path)."""
-    feats = materialize(anomalies.anomaly_features(sel))
-    flags = anomalies.isolation_forest(feats, seed=seed)
-    cats = anomalies.categorize_anomalies(feats)
-    report = materialize(anomalies.anomaly_export(flags, sel, cats))
+    the report as one CSV file.
+
+    ``dest/risk_map`` holds every examined line with its score and label (-1 when
+    flagged), ``dest/flagged`` the report as a table.  Returns (report, flagged
+    count, csv path).
+    """
+    spark = sel.sparkSession
+    with sinks.JobTables(spark, "anomalies") as job:
+        lines = job.save(anomalies.anomaly_features(sel), "lines")
+        lines.join(anomalies.isolation_forest(lines, seed=seed), "item_id").write.mode("overwrite").parquet(f"{dest}/risk_map")
+        flagged = job.save(spark.read.parquet(f"{dest}/risk_map").where("label = -1"), "flagged")
+        categories = anomalies.categorize_anomalies(lines, explained=flagged)
+        anomalies.anomaly_export(flagged, categories).write.mode("overwrite").parquet(f"{dest}/flagged")
+    report = spark.read.parquet(f"{dest}/flagged").orderBy(F.desc("revenue"), "item_id")
     path = sinks.export_csv(report, f"{dest}/anomaly_report")
     return report, report.count(), path
 
 
 def dashboard_extract(store: Store, dest: str, start=None, end=None,
-                      regions=None) -> DataFrame:
+                      regions=None, day: dt.date | None = None) -> DataFrame:
     """Every figure of the dashboard for one date range and region choice.
 
-    The selection is computed once and checkpointed to the shared folder;
-    each figure is written under ``dest/<figure>``.  Returns one row per
-    figure with its row count.
+    The live panel shows ``day`` (default: the last one with completed sales) and all
+    regions.  Sales lines are built once and shared by all figures; each figure is
+    written under ``dest/<figure>``, the anomaly report also as a CSV file.  Returns
+    one row per figure with its row count.
     """
     spark = store.spark
-    fact = materialize(facts.sales_fact(store.orders, store.items, store.products,
-                                        store.customers, store.state_regions))
-    from ..functions import REGIONS
-    sel = materialize(facts.filter_sales(fact, start, end,
-                                         REGIONS if regions is None else regions))
-    regions_df = facts.customer_region_table(store.customers, store.state_regions)
-    cohorts = cust.assign_cohort(sel)
-    counts = cust.cohort_counts(cohorts)
-    retention = cust.cohort_retention(counts)
-    scores = cust.rfm(sel)
-    segments = cust.rfm_segments(scores)
-    pairs = products.basket_pairs(sel)
-    catalog = products.catalog_sales(store.products, fact)
-    lines = metrics.completed_lines(store.orders, store.items)
-    states = finance.state_summary(sel)
-    figures = {
-        "domain": facts.sales_domain(fact),
-        "financial_summary": finance.financial_summary(sel),
-        "monthly_trend": finance.monthly_trend(sel),
-        "cohort_retention": retention,
-        "retention_matrix": cust.retention_matrix(retention),
-        "lifecycle_mix": products.lifecycle_mix(store.products),
-        "catalog": products.product_catalog(store.products),
-        "lifecycle_reasons": products.lifecycle_reasons(catalog),
-        "top_products": products.top_products(sel),
-        "leaderboard": products.tag_lifecycle(products.product_leaderboard(
-            metrics.product_quantity_totals(lines, store.products)), store.products),
-        "top_pairs": products.top_pairs(pairs),
-        "rfm_segments": segments,
-        "segment_mix": cust.segment_mix(segments),
-        "revenue_by_region": finance.revenue_by_region(sel),
-        "state_summary": states,
-        "top_states": finance.top_states(states),
-        "weekly_forecast": forecast.weekly_revenue_forecast(sel),
-        "customer_regions": regions_df,
-    }
     rows = []
-    for name, df in figures.items():
-        path = f"{dest}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count()))
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{dest}/{name}")
+        written = spark.read.schema(df.schema).parquet(f"{dest}/{name}")
+        rows.append((name, written.count()))
+        return written
+
+    with sinks.JobTables(spark, "dashboard") as job:
+        fact = job.save(facts.sales_fact(store.orders, store.items, store.products,
+                                         store.customers, store.state_regions), "fact")
+        sel = facts.filter_sales(fact, start, end, REGIONS if regions is None else regions)
+        lines = job.save(metrics.completed_lines(store.orders, store.items), "lines")
+        day = day or lines.agg(F.max("order_date")).first()[0]
+        board = products.product_leaderboard(metrics.product_quantity_totals(lines, store.products))
+        write("live_panel", metrics.day_snapshot(metrics.daily_metrics(lines), metrics.active_customers(lines), board, day))
+        write("leaderboard", products.tag_lifecycle(board, store.products))
+        write("domain", facts.sales_domain(fact))
+        write("financial_summary", finance.financial_summary(sel))
+        write("monthly_trend", finance.monthly_trend(sel))
+        retention = write("cohort_retention", cust.cohort_retention(cust.cohort_counts(cust.assign_cohort(sel))))
+        write("retention_matrix", cust.retention_matrix(retention))
+        write("lifecycle_mix", products.lifecycle_mix(store.products))
+        write("catalog", products.product_catalog(store.products))
+        write("lifecycle_reasons", products.lifecycle_reasons(products.catalog_sales(store.products, fact)))
+        write("top_products", products.top_products(sel))
+        write("top_pairs", products.top_pairs(products.basket_pairs(sel)))
+        segments = write("rfm_segments", cust.rfm_segments(cust.rfm(sel)))
+        write("segment_mix", cust.segment_mix(segments))
+        write("revenue_by_region", finance.revenue_by_region(sel))
+        write("top_states", finance.top_states(write("state_summary", finance.state_summary(sel))))
+        write("weekly_forecast", forecast.weekly_revenue_forecast(sel))
+        write("customer_regions", facts.customer_region_table(store.customers, store.state_regions))
+        _, flagged, _ = anomaly_report(sel, f"{dest}/anomalies")
+        rows.append(("anomalies", flagged))
     return spark.createDataFrame(rows, "figure string, rows bigint")
 
 

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
@@ -109,6 +111,30 @@ class VersionWriter:
             fs.delete(p, True)
 
 
+class JobTables:
+    """Parquet tables that one job keeps between its steps, in a folder of its own
+    under the cluster's checkpoint folder.
+
+    Later steps read a table in place of repeating its work, also after an
+    executor is lost.  The folder is removed when the job ends, so nothing that a
+    caller still reads may be built on it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, scratch_path(spark, name)
+
+    def __enter__(self) -> JobTables:
+        return self
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def __exit__(self, *failure) -> None:
+        fs, p = _fs(self.spark, self.path)
+        fs.delete(p, True)
+
+
 def read_published(spark: SparkSession, dest: str, name: str) -> DataFrame:
     """Reads one table of the newest published version."""
     v = latest_version(spark, dest)
