@@ -55,3 +55,20 @@ def test_added_kinds_and_redaction(spark):
     docs = spark.createDataFrame([(t, "x") for t in cases], "text string, kind string")
     rows = docs.select("text", pd.redacted(F.col("text"), pd.private_spans(F.col("text"))).alias("clean")).collect()
     assert {r["text"]: r["clean"] for r in rows} == cases
+
+
+def test_long_texts_with_many_spans(spark):
+    # More spans and characters than one block holds, close together and far apart.
+    rng = random.Random(3)
+    texts = ["".join(f"{'é🙂 word ' * rng.choice((0, 1, 90))}a{i}@b.org, " for i in range(n)) + "end" * (n % 2)
+             for n in (1, 255, 256, 257, 1500)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = docs.select("text", pd.redacted(F.col("text"), pd.private_spans(F.col("text"))).alias("clean")).collect()
+    assert [r["clean"] for r in rows] == [re.sub(BASE["email"][0], "[email]", t) for t in texts]
+
+
+def test_empty_table_and_a_column_of_the_same_name(spark):
+    docs = spark.createDataFrame([("a@b.org", "old")], "text string, private_spans string")
+    assert pd.with_private_spans(docs.limit(0)).count() == 0
+    found = pd.with_private_spans(docs)
+    assert found.columns == docs.columns and found.first()["private_spans"][0]["end"] == 7

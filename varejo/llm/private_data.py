@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+#: States that are gathered in one array, and characters of one piece of a text.
+BLOCK = 256
 MIN_SCORE = 0.5
 
 
@@ -87,30 +89,58 @@ KINDS = (
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
 
+def bound(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def running(items: Column, first: Column, step) -> Column:
+    """The states that ``step(state, item)`` goes through along an array.
+
+    They are gathered in blocks: appending to one long array would copy all of it
+    for every item, and take time with the square of its length.
+    """
+    none = F.slice(F.array(first), 1, 0)
+
+    def walk(a: Column, item: Column) -> Column:
+        return bound(step(a["last"], item), lambda s: F.struct(
+            s.alias("last"), F.array_append(a["states"], s).alias("states")))
+
+    def blocks(items: Column) -> Column:
+        def block(a: Column, i: Column) -> Column:
+            inner = F.aggregate(F.slice(items, i, F.lit(BLOCK)), F.struct(a["last"].alias("last"), none.alias("states")), walk)
+            return bound(inner, lambda b: F.struct(
+                b["last"].alias("last"), F.array_append(a["blocks"], b["states"]).alias("blocks")))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        state = F.struct(first.alias("last"), F.slice(F.array(none), 1, 0).alias("blocks"))
+        return F.flatten(F.aggregate(starts, state, block)["blocks"])
+
+    return bound(items, blocks)
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind: leftmost matches that don't overlap."""
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string>>").alias("found"))
+    first = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match"), F.lit("").alias("before"))
 
     def walk(a: Column, pair: Column) -> Column:
-        start = a["at"] + F.length(pair["gap"])
-        keep = kind.valid(pair["match"]) if kind.valid else F.lit(True)
-        span = F.struct(start.alias("start"), pair["match"].alias("match"))
-        return F.struct((start + F.coalesce(F.length(pair["match"]), F.lit(0))).alias("at"),
-                        F.when(pair["match"].isNotNull() & keep, F.array_append(a["found"], span))
-                        .otherwise(a["found"]).alias("found"))
-
-    def scored(span: Column) -> Column:
+        start = a["end"] + F.length(pair["gap"])
+        before = F.substring(F.concat(a["before"], a["match"], pair["gap"]), -CONTEXT_CHARS, CONTEXT_CHARS)
+        return F.struct(start.alias("start"), (start + F.coalesce(F.length(pair["match"]), F.lit(0))).alias("end"),
+                        pair["match"].alias("match"), (before if kind.context else F.lit("")).alias("before"))
+
+    def confirmed(m: Column) -> Column:
+        return m["match"].isNotNull() & (kind.valid(m["match"]) if kind.valid else F.lit(True))
+
+    def scored(m: Column) -> Column:
         score = F.lit(kind.score)
         if kind.context:
-            begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-            before = F.substr(text, begin + 1, span["start"] - begin)
-            score = score + F.when(before.rlike(f"(?i){kind.context}"), 0.5).otherwise(0.0)
-        return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"),
-                        (span["start"] + F.length(span["match"])).alias("end"), score.alias("score"))
+            score = score + F.when(m["before"].rlike(f"(?i){kind.context}"), 0.5).otherwise(0.0)
+        return F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), score.alias("score"))
 
-    found = F.transform(F.aggregate(pairs, state, walk)["found"], scored)
+    found = F.transform(F.filter(running(pairs, first, walk), confirmed), scored)
     found = F.filter(found, lambda s: s["score"] >= MIN_SCORE)
     return F.when(text.rlike(kind.needs), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
@@ -124,20 +154,32 @@ def private_spans(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
 
 
 def with_private_spans(docs: DataFrame, column: str = "private_spans") -> DataFrame:
-    """``docs`` with the spans of every whole text in a new column."""
+    """``docs`` with the spans of every whole text in ``column``, which replaces
+    one of that name."""
     return docs.withColumn(column, private_spans(F.col("text")))
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping
     spans become one, named after the first."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    first = F.struct(F.lit(0).alias("at"), F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"))
 
     def step(a: Column, s: Column) -> Column:
-        gap = F.substr(text, a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0)))
-        mark = F.when(s["start"] >= a["at"], F.concat(gap, F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], mark).alias("out"))
-
-    whole = F.aggregate(ordered, state, step, lambda a: F.concat(a["out"], F.substr(text, a["at"] + 1)))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+        return F.struct(a["end"].alias("at"), s["start"].alias("start"), F.greatest(a["end"], s["end"]).alias("end"),
+                        s["kind"].alias("kind"))
+
+    def whole(pieces: Column, places: Column) -> Column:
+        # Spark finds a character by counting from the start of a string, so each
+        # part is cut from the few short pieces that hold it.
+        def part(start: Column, end: Column) -> Column:
+            held = F.slice(pieces, F.floor(start / BLOCK).cast("int") + 1, F.floor(end / BLOCK).cast("int") - F.floor(start / BLOCK).cast("int") + 1)
+            return F.substr(F.array_join(held, ""), start % BLOCK + 1, end - start)
+
+        marked = F.transform(places, lambda p: F.when(p["start"] >= p["at"], F.concat(
+            part(p["at"], p["start"]), F.lit("["), p["kind"], F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(marked, ""), part(F.element_at(places, -1)["end"], F.length(text)))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, bound(pieces, lambda cut: bound(
+        running(ordered, first, step), lambda places: whole(cut, places)))).otherwise(text)
