@@ -123,16 +123,17 @@ def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind: leftmost matches that don't overlap."""
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
+    pairs = F.filter(pairs, lambda pair: pair["match"].isNotNull())
     first = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("match"), F.lit("").alias("before"))
 
     def walk(a: Column, pair: Column) -> Column:
         start = a["end"] + F.length(pair["gap"])
         before = F.substring(F.concat(a["before"], a["match"], pair["gap"]), -CONTEXT_CHARS, CONTEXT_CHARS)
-        return F.struct(start.alias("start"), (start + F.coalesce(F.length(pair["match"]), F.lit(0))).alias("end"),
+        return F.struct(start.alias("start"), (start + F.length(pair["match"])).alias("end"),
                         pair["match"].alias("match"), (before if kind.context else F.lit("")).alias("before"))
 
     def confirmed(m: Column) -> Column:
-        return m["match"].isNotNull() & (kind.valid(m["match"]) if kind.valid else F.lit(True))
+        return kind.valid(m["match"]) if kind.valid else F.lit(True)
 
     def scored(m: Column) -> Column:
         score = F.lit(kind.score)
