@@ -10,6 +10,7 @@ intervals, which are cut from the texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -142,9 +143,21 @@ def repeated_intervals(rows: DataFrame, window: int) -> DataFrame:
         settle, "doc_id long, row long, start long, end long")
 
 
-def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_words(text: bytes, parts: list) -> bytes:
+    """``text`` without the words from ``start`` up to ``end`` of each part, and
+    without the white space after them."""
+    places = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
+    kept, at = [], 0
+    for part in sorted(parts, key=lambda p: p["start"]):
+        kept.append(text[at:places[part["start"]]])
+        at = max(at, places[part["end"]])
+    return b"".join([*kept, text[at:]])
+
+
+def without_repeats(docs: DataFrame, window: int = 50, layout: bool = False) -> DataFrame:
     """``docs`` with three more columns: n_words, n_removed and kept_text, the
-    words that stay, joined by one space.
+    words that stay, joined by one space, or with ``layout`` by the white space
+    that the text has there, so that lines and paragraphs stay.
 
     A word goes when a window of ``window`` words that covers it also starts in
     a document with a smaller doc_id; windows are judged on the texts as given.
@@ -167,12 +180,12 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         for batch, texts in text_slices(batches):
             out = []
             for text, parts in zip(texts.to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-                words, at, kept = text.encode().split(), 0, []
-                for part in sorted((parts or []), key=lambda p: p["start"]):
-                    kept += words[at:part["start"]]
-                    at = max(at, part["end"])
-                kept += words[at:]
-                out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+                text = text.encode()
+                words = kept = text.split()
+                if parts:
+                    text = without_words(text, parts)
+                    kept = text.split()
+                out.append((len(words), len(words) - len(kept), (text if layout else b" ".join(kept)).decode()))
             columns = zip(*out)
             yield pa.record_batch([*batch.columns[:-1], *(pa.array(c) for c in columns)], names)
 
