@@ -78,10 +78,11 @@ def retention_matrix(retention: DataFrame) -> DataFrame:
 
 def cohort_revenue(sel: DataFrame) -> DataFrame:
     """Distinct customers and revenue per cohort and period."""
-    tagged = sel.join(first_purchase(sel), "customer_id")
-    return (tagged.groupBy("cohort", month_of("order_date").alias("_month"))
-            .agg(F.count_distinct("customer_id").alias("customers"),
-                 F.sum("revenue").alias("revenue"))
+    # The first months join one row per customer and month, not every line.
+    months = sel.groupBy("customer_id", month_of("order_date").alias("order_date")).agg(F.sum("revenue").alias("revenue"))
+    tagged = months.join(first_purchase(months), "customer_id")
+    return (tagged.groupBy("cohort", F.col("order_date").alias("_month"))
+            .agg(F.count("*").alias("customers"), F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
             .select("cohort", month_index("cohort", "_month").alias("period"),
                     "customers", "revenue"))
 
