@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from varejo.operators import calendar, customers, facts, finance, merging, metrics, products, quality
+from varejo.operators import calendar, customers, facts, finance, labels, merging, metrics, products, quality
 from varejo.operators import quantiles, recommendations, sampling
 from varejo.plans import reports
 from varejo.streaming import feed
@@ -38,6 +38,7 @@ CASES = {
     "segment_by_region": (reports.segment_by_region, customers.SEGMENT_BY_REGION_SQL),
     "customer_profile": (reports.customer_profile, customers.CUSTOMER_PROFILE_SQL),
     "product_catalog": (reports.product_catalog, products.PRODUCT_CATALOG_SQL),
+    "harmonise_values": (reports.harmonise_values, labels.HARMONISE_VALUES_SQL),
     "lifecycle_mix": (reports.lifecycle_mix, products.LIFECYCLE_MIX_SQL),
     "product_sales": (reports.product_sales, products.PRODUCT_SALES_SQL),
     "catalog_sales": (reports.catalog_sales, products.CATALOG_SALES_SQL),

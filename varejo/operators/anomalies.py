@@ -31,7 +31,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -230,6 +230,35 @@ def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
     return base.mapInPandas(score, f"{key} long, score double")
 
 
+def forest_score(spark: SparkSession, nodes: pd.DataFrame, features=FEATURES) -> Column:
+    """The score of each row as a column, for rows with any other columns."""
+    max_depth = nodes.attrs["max_depth"]
+    forest = spark.sparkContext.broadcast(_pack(nodes))
+    c_psi = float(average_path_length([nodes.attrs["psi"]])[0]) or 1.0
+
+    @F.pandas_udf("double")
+    def score(*columns: pd.Series) -> pd.Series:
+        h = path_lengths(np.column_stack([c.to_numpy(float) for c in columns]), forest.value, max_depth)
+        return pd.Series(np.power(2.0, -h.mean(axis=1) / c_psi))
+
+    return score(*[F.col(c).cast("double") for c in features])
+
+
+def scored_forest(rows: DataFrame, features=FEATURES, key: str = "item_id", contamination: float = CONTAMINATION,
+                  seed: int = 42, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+                  min_rows: int = MIN_ROWS) -> tuple[pd.DataFrame, DataFrame, float] | None:
+    """(forest, scores, cut): the fitted forest, every row's score and the
+    (1 - contamination) quantile of all scores; None for ``min_rows`` rows or fewer."""
+    n = rows.count()
+    if n <= min_rows:
+        return None
+    nodes = fit_forest(rows, features, key, n, n_trees, max_samples, seed)
+    # Scores feed both the cut and the labels, so they are materialised once
+    # in the shared checkpoint folder instead of being recomputed.
+    scored = materialize(score_rows(rows, nodes, features, key))
+    return nodes, scored, exact_quantiles(scored, {"q": "score"}, 1.0 - contamination)["q"]
+
+
 def isolation_forest(df: DataFrame, features=FEATURES, key: str = "item_id",
                      contamination: float = CONTAMINATION, seed: int = 42,
                      n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
@@ -239,19 +268,11 @@ def isolation_forest(df: DataFrame, features=FEATURES, key: str = "item_id",
 
     Rows with a null feature are not scored.
     """
-    feats = list(features)
-    spark = df.sparkSession
-    rows = df.where(F.col(key).isNotNull())
-    for c in feats:
-        rows = rows.where(F.col(c).isNotNull())
-    n = rows.count()
-    if n <= min_rows:
-        return spark.createDataFrame([], f"{key} long, score double, label int")
-    nodes = fit_forest(rows, feats, key, n, n_trees, max_samples, seed)
-    # Scores feed both the cut and the labels, so they are materialised once
-    # in the shared checkpoint folder instead of being recomputed.
-    scored = materialize(score_rows(rows, nodes, feats, key))
-    cut = exact_quantiles(scored, {"q": "score"}, 1.0 - contamination)["q"]
+    found = scored_forest(df.dropna(subset=[key, *features]), features, key, contamination, seed, n_trees, max_samples,
+                          min_rows)
+    if found is None:
+        return df.sparkSession.createDataFrame([], f"{key} long, score double, label int")
+    _, scored, cut = found
     return scored.withColumn("label", F.when(F.col("score") > F.lit(cut), -1).otherwise(1)
                              .cast("int"))
 
@@ -260,16 +281,13 @@ def _money(x: float) -> str:
     return f"{x:.2f}"
 
 
-def categorize_anomalies(lines: DataFrame, min_rows: int = MIN_ROWS, p: float = 0.95,
-                         explained: DataFrame | None = None) -> DataFrame:
-    """Type and reason of each line against 95th-percentile limits of
-    quantity, unit price and revenue over all lines; first match wins.
+def normal_limits(lines: DataFrame, p: float = 0.95) -> dict[str, float]:
+    """Exact quantiles of quantity (q), unit price (p) and revenue (r)."""
+    return exact_quantiles(lines, {"q": "quantity", "p": "unit_price", "r": "revenue"}, p)
 
-    ``explained`` names the lines to explain, if not all of them."""
-    spark = lines.sparkSession
-    if lines.count() <= min_rows:
-        return spark.createDataFrame([], "item_id long, anomaly_type string, reason string")
-    lim = exact_quantiles(lines, {"q": "quantity", "p": "unit_price", "r": "revenue"}, p)
+
+def explanation(lim: dict[str, float]) -> tuple[Column, Column]:
+    """Type and reason of a line against the limits; first match wins."""
     lq = str(int(math.trunc(lim["q"])))
     lp, lr = _money(lim["p"]), _money(lim["r"])
     q = F.col("quantity")
@@ -286,6 +304,19 @@ def categorize_anomalies(lines: DataFrame, min_rows: int = MIN_ROWS, p: float =
         .when(kind == TYPE_TOTAL, F.concat(
             F.lit("Faturamento anormal: R$ "), rev, F.lit(f" (limite: R$ {lr})")))
         .otherwise(F.lit("Padrão anômalo detectado")))
+    return kind, reason
+
+
+def categorize_anomalies(lines: DataFrame, min_rows: int = MIN_ROWS, p: float = 0.95,
+                         explained: DataFrame | None = None) -> DataFrame:
+    """Type and reason of each line against 95th-percentile limits of
+    quantity, unit price and revenue over all lines; first match wins.
+
+    ``explained`` names the lines to explain, if not all of them."""
+    spark = lines.sparkSession
+    if lines.count() <= min_rows:
+        return spark.createDataFrame([], "item_id long, anomaly_type string, reason string")
+    kind, reason = explanation(normal_limits(lines, p))
     return (lines if explained is None else explained).select(
         "item_id", kind.alias("anomaly_type"), reason.alias("reason"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import REGIONS
-from ..operators import anomalies, changes, facts, finance, forecast, merging, metrics, products, quality
+from ..operators import anomalies, changes, facts, finance, forecast, labels, merging, metrics, products, quality
 from ..operators import customers as cust
 from ..session import materialize
 from ..sources import sinks
@@ -121,6 +121,26 @@ def merge_customers(store: Store, dest: str) -> DataFrame:
                                    for t in ("shop_customer", "shop_order", "customer_map")))
 
 
+def harmonise_values(store: Store, dest: str) -> DataFrame:
+    """Gives every label one spelling in the stored customers, products and orders.
+
+    Publishes the three tables, otherwise unchanged, and ``label_values``, the new
+    spelling of every stored value, as one version under ``dest``.  Returns
+    ``label_values``.
+    """
+    spark = store.spark
+    tables = {t: store.table(t) for t in labels.LABEL_COLUMNS}
+    with sinks.JobTables(spark, "labels") as job:
+        values = job.save(reduce(DataFrame.unionByName, [
+            labels.stored_values(tables[t], t, columns) for t, columns in labels.LABEL_COLUMNS.items()]), "stored")
+        found = job.save(labels.harmonised_values(values), "harmonised")
+        # By column, so that the join of each one sees how few values it changes.
+        changed = job.save(found.where("harmonised <> stored_value"), "changed", by=("tbl", "column_name"))
+        base = sinks.publish_tables(spark, {"label_values": found} | {
+            t: labels.with_harmonised(tables[t], t, columns, changed) for t, columns in labels.LABEL_COLUMNS.items()}, dest)
+    return spark.read.schema(found.schema).parquet(f"{base}/label_values")
+
+
 def version_changes(old: dict[str, DataFrame], new: dict[str, DataFrame], dest: str) -> DataFrame:
     """(tbl, id, change, changed_columns) of every row that differs between two
     versions of the shop's tables.

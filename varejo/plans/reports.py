@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomalies, calendar, changes, churn, facts, finance, forecast, metrics, products
+from ..operators import anomalies, calendar, changes, churn, demand, facts, finance, forecast, metrics, products
 from ..operators import customers as cust
 from ..operators import quality, quantiles, recommendations, sampling
 from ..session import materialize, scratch_path
 from ..sources.schemas import SHOP_LINE_FEED, STORE_TABLES
 from ..sources.sinks import VersionWriter, read_published
 from ..sources.tables import load_tables
-from ..streaming import feed
+from ..streaming import alerts, feed
 from . import jobs
 
 
@@ -377,6 +377,10 @@ def cascade_delete(spark: SparkSession, base_dir: str, customer_ids=(), product_
                                order_ids)
 
 
+def harmonise_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.harmonise_values(load_tables(spark, base_dir), scratch_path(spark, "labels"))
+
+
 def version_changes(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """What changed in the shop's tables since ``day``, merged customers included."""
     s = load_tables(spark, base_dir)
@@ -420,6 +424,11 @@ def demand_baseline(spark: SparkSession, base_dir: str, seed: int = 42) -> DataF
     return calendar.demand_baseline(s.orders, daily, s.market_events, seed=seed)
 
 
+def demand_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = load_tables(spark, base_dir)
+    return demand.demand_drivers(s.orders, s.market_events)
+
+
 def weighted_sample(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     return sampling.sample_products(load_tables(spark, base_dir).products, k, seed)
 
@@ -504,6 +513,13 @@ def late_line_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.correct_late_lines(spark, f"{run}/out")
 
 
+def stream_fraud_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suspicious feed lines, judged by the stored sales."""
+    run = scratch_path(spark, "fraud")
+    alerts.run_fraud_alerts(feed.read_feed(spark, base_dir), selection_of(spark, base_dir), f"{run}/out", f"{run}/checkpoint")
+    return alerts.read_alerts(spark, f"{run}/out")
+
+
 def stream_product_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream-board")
     feed.run_product_leaderboard(feed.read_feed(spark, base_dir),

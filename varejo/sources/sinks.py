@@ -126,8 +126,8 @@ class JobTables:
     def __enter__(self) -> JobTables:
         return self
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.path}/{name}")
+    def save(self, df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+        df.write.partitionBy(*by).parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
     def __exit__(self, *failure) -> None:

@@ -80,7 +80,7 @@ def counted_lines(lines: DataFrame, check_price: bool = True) -> DataFrame:
     return lines.where(cond)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_query(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
@@ -94,7 +94,7 @@ def ingest_lines(stream: DataFrame, dest: str, checkpoint: str,
     """Appends each distinct event to the Parquet table at ``dest`` exactly once."""
     w = (distinct_events(stream).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", dest))
-    return _run(w, available_now)
+    return run_query(w, available_now)
 
 
 def daily_from_lines(lines: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def run_daily_metrics(stream: DataFrame, dest: str, checkpoint: str,
 
     w = (distinct_events(stream).writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint))
-    return _run(w, available_now)
+    return run_query(w, available_now)
 
 
 def write_lines(rows: DataFrame, dest: str) -> None:
@@ -203,7 +203,7 @@ def run_product_leaderboard(stream: DataFrame, products: DataFrame, dest: str, c
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(process)
          .option("checkpointLocation", checkpoint))
-    return _run(w, available_now)
+    return run_query(w, available_now)
 
 
 def run_regional_totals(stream: DataFrame, customers: DataFrame, dest: str, checkpoint: str,
@@ -229,7 +229,7 @@ def run_regional_totals(stream: DataFrame, customers: DataFrame, dest: str, chec
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(process)
          .option("checkpointLocation", checkpoint))
-    return _run(w, available_now)
+    return run_query(w, available_now)
 
 
 def batch_daily_metrics(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
