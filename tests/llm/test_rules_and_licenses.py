@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from varejo.llm import licenses, quality_rules
 
 
@@ -69,3 +71,24 @@ def test_whole_licences_in_comments(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = sorted((r["doc_id"], r["license"]) for r in licenses.license_spans(docs).collect())
     assert rows == [*enumerate(names), (5, "All rights reserved"), (8, "BSD name"), (9, "CC-BY-NC-SA-3.0")]
+
+
+def test_the_cascade_keeps_what_the_verdict_keeps(spark, documents_of_all_kinds):
+    docs = documents_of_all_kinds
+    judged = quality_rules.with_verdict(docs)
+    want = {r["doc_id"] for r in judged.select("doc_id", "kept").collect() if r["kept"]}
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == want == {0}
+    kept = quality_rules.kept_documents(docs)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == want
+    assert quality_rules.kept_documents(docs, rules=()).count() == docs.count()
+    assert quality_rules.kept_documents(docs.limit(0)).count() == 0
+
+
+@pytest.fixture
+def documents_of_all_kinds(spark):
+    """One good text and one for each rule that rejects it."""
+    words = [f"word{n}" for n in range(60)]
+    texts = [" ".join(words), "", None, "too short", " ".join(["same words again"] * 30), " ".join(words) + " #$%" * 10,
+             "\n".join(words[:40] + ["one line"] * 30), " ".join("x" * 20 + w for w in words), " ".join(words).upper(),
+             " ".join(w + "!" for w in words)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

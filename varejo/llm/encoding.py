@@ -37,12 +37,17 @@ def read_ranks(folder: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def long_word_ids(folder: str, text: str) -> bytes:
-    """Ids from the library whose time and memory stay in proportion to the
-    length even of a single endless word or run of white space."""
+@lru_cache(maxsize=1)
+def long_word_tokenizer(folder: str) -> Tokenizer:
+    """The library whose time and memory stay in proportion to the length even of
+    a single endless word or run of white space."""
     tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    return tokenizer
+
+
+def long_word_ids(folder: str, text: str) -> bytes:
+    return array("I", long_word_tokenizer(folder).encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class Encoder(dict):
