@@ -249,6 +249,16 @@ def test_streams_equal_batch_after_restart(spark, sf01):
     assert late.count() == held.count() == late.intersect(held).count()
 
 
+@pytest.mark.parametrize("report", ["stream_daily_metrics"])
+def test_streams_read_a_feed_stored_as_a_folder(spark, sf0001, tmp_path, report):
+    for name in os.listdir(sf0001):
+        if name.startswith("shop_"):
+            spark.read.parquet(f"{sf0001}/{name}").repartition(2).write.parquet(str(tmp_path / name))
+    want = rows_of_spark(getattr(reports, report)(spark, sf0001))
+    assert want
+    assert_same_rows(rows_of_spark(getattr(reports, report)(spark, str(tmp_path))), want)
+
+
 def test_running_aggregates_after_restart(spark, sf01):
     paths = split_feed(sf01, 3)
     source, run = scratch(), scratch()

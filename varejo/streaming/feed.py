@@ -47,11 +47,12 @@ LINE_SCHEMA = ("event_id string, order_id long, customer_id long, revenue decima
 
 def read_feed(spark: SparkSession, source_dir: str, pattern: str = FEED_PATTERN,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder as a stream, oldest files first."""
-    r = spark.readStream.schema(SHOP_LINE_FEED).option("pathGlobFilter", pattern)
+    """The feed as a stream, oldest files first: everything in ``source_dir`` that
+    matches ``pattern``, be it a single file or a folder of files."""
+    r = spark.readStream.schema(SHOP_LINE_FEED)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(source_dir)
+    return r.parquet(f"{source_dir}/{pattern}")
 
 
 def distinct_events(lines: DataFrame, redelivery_within: str | None = None) -> DataFrame:
