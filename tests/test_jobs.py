@@ -249,7 +249,7 @@ def test_streams_equal_batch_after_restart(spark, sf01):
     assert late.count() == held.count() == late.intersect(held).count()
 
 
-@pytest.mark.parametrize("report", ["stream_daily_metrics", "stream_product_leaderboard"])
+@pytest.mark.parametrize("report", ["stream_daily_metrics", "stream_product_leaderboard", "stream_regional_totals"])
 def test_streams_read_a_feed_stored_as_a_folder(spark, sf0001, tmp_path, report):
     for name in os.listdir(sf0001):
         if name.startswith("shop_"):
