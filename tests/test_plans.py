@@ -94,3 +94,9 @@ def test_hot_product_partition_is_split(spark):
     assert rows > 0 and "isFinalPlan=true" in text
     assert any("SortMergeJoin(skew=true)" in line and "product_id" in line
                for line in text.splitlines())
+
+
+@pytest.mark.parametrize("report", [reports.basket_pairs])
+def test_pairs_build_the_sales_lines_once(spark, sf01, report):
+    items = [s for s in scans(report(spark, sf01)) if "shop_order_item.parquet" in s]
+    assert len(items) == 1

@@ -140,16 +140,14 @@ def tag_lifecycle(top: DataFrame, products: DataFrame) -> DataFrame:
 def basket_pairs(sel: DataFrame) -> DataFrame:
     """Orders holding each unordered pair of distinct product names.
 
-    Each basket is reduced to its distinct (order, name) rows, then joined to
-    itself on the order with ``name_a < name_b``; pair counts are summed with
-    partial aggregation.  The join is an equi-join on ``order_id``, so a very
-    large basket is split across tasks by adaptive skew handling instead of
-    being expanded inside one row.
+    Each order's basket is gathered once as a set of names.  Every name is then
+    paired with the later ones of its basket, row by row, so no task holds more
+    than one basket's names for it; pair counts are summed with partial
+    aggregation.
     """
-    names = sel.select("order_id", F.col("product_name").alias("name")).distinct()
-    a = names.select("order_id", F.col("name").alias("name_a"))
-    b = names.select("order_id", F.col("name").alias("name_b"))
-    pairs = a.join(b, "order_id").where(F.col("name_a") < F.col("name_b"))
+    baskets = sel.groupBy("order_id").agg(F.collect_set("product_name").alias("names"))
+    first = baskets.where(F.size("names") > 1).select("names", F.explode("names").alias("name_a"))
+    pairs = first.select("name_a", F.explode(F.filter("names", lambda n: n > F.col("name_a"))).alias("name_b"))
     return pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
