@@ -96,7 +96,7 @@ def test_hot_product_partition_is_split(spark):
                for line in text.splitlines())
 
 
-@pytest.mark.parametrize("report", [reports.basket_pairs])
+@pytest.mark.parametrize("report", [reports.basket_pairs, reports.top_pairs])
 def test_pairs_build_the_sales_lines_once(spark, sf01, report):
     items = [s for s in scans(report(spark, sf01)) if "shop_order_item.parquet" in s]
     assert len(items) == 1
