@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from varejo.operators import facts, finance
+from varejo.operators import facts, finance, recommendations
 from varejo.plans import reports
 
 
@@ -100,3 +100,10 @@ def test_hot_product_partition_is_split(spark):
 def test_pairs_build_the_sales_lines_once(spark, sf01, report):
     items = [s for s in scans(report(spark, sf01)) if "shop_order_item.parquet" in s]
     assert len(items) == 1
+
+
+def test_recommendation_scores_are_added_up_without_a_shuffle(spark):
+    sel = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (2, 2, "b"), (2, 2, "c")],
+                                "customer_id long, order_id long, product_name string")
+    text = plan(recommendations.product_recommendations(sel))
+    assert text.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in text

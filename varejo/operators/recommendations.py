@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, scratch_path
 from .facts import SALES_SELECTION_SQL
 from .products import basket_pairs
 
@@ -48,10 +48,23 @@ def product_recommendations(sel: DataFrame, top: int = 10, k: int = 20) -> DataF
     """
     # Read by the pair counts, the basket counts and each customer's names.
     baskets = materialize(sel.select("customer_id", "order_id", "product_name").distinct())
-    bought = baskets.select("customer_id", F.col("product_name").alias("name")).distinct()
-    scored = (bought.join(neighbours(baskets, k), "name").groupBy("customer_id", F.col("neighbour").alias("name"))
-              .agg(F.sum("likeness").alias("score"))
-              .join(bought, ["customer_id", "name"], "left_anti"))
+    # One row a name, saved so that the planner knows its size and broadcasts it unless
+    # the catalogue is very large.  Each customer's names lie in one task, so their
+    # scores then need no shuffle.  A name is its own neighbour without likeness, which
+    # marks what a customer has bought.
+    near = neighbours(baskets, k).groupBy("name").agg(F.collect_list(F.struct("neighbour", "likeness")).alias("near"))
+    own = F.struct(F.col("name").alias("neighbour"), F.lit(None).cast("double").alias("likeness"))
+    near = near.select(F.col("name").alias("product_name"), F.array_append("near", own).alias("near"))
+    path = scratch_path(sel.sparkSession, "neighbours")
+    near.write.parquet(path)
+    near = sel.sparkSession.read.schema(near.schema).parquet(path)
+    # Every row becomes k + 1, hence more tasks than usual.
+    tasks = 4 * int(sel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bought = baskets.select("customer_id", "product_name").repartition(tasks, "customer_id").distinct()
+    scored = (bought.join(near, "product_name").select("customer_id", F.inline("near"))
+              .groupBy("customer_id", F.col("neighbour").alias("name"))
+              .agg(F.sum("likeness").alias("score"), F.count_if(F.col("likeness").isNull()).alias("_own"))
+              .where("_own = 0"))
     best = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", COMPARED_DIGITS)), "name")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("customer_id", "rank", "name", "score"))
