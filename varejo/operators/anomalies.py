@@ -13,7 +13,8 @@ Isolation forest (Liu, Ting and Zhou, 2008), distributed:
    bounded sample with NumPy (random feature, random split between the
    node's minimum and maximum, depth limit ceil(log2 psi)).
 3. Scoring.  The forest (at most 2 psi nodes per tree) is broadcast and every
-   row is scored in Arrow batches with ``mapInPandas``: score =
+   row is scored in Arrow batches with ``mapInPandas``, by one lookup per feature
+   for all trees at once: score =
    2 ^ (-E[h(x)] / c(psi)); higher means more anomalous.  A row outside a
    tree's sample range in some feature counts as isolated by that tree's
    first split (path length 1); otherwise a huge value would follow the
@@ -157,71 +158,72 @@ def fit_forest(df: DataFrame, features=FEATURES, key: str = "item_id", n: int |
 
 
 def _pack(nodes: pd.DataFrame) -> dict:
-    """The forest as flat arrays indexed by tree * width + node.
+    """The forest as one table of reachable leaves per feature.
 
-    Children are stored as local node numbers; ``path`` is the node's depth
-    plus c(size), the path length a row ending there is charged.
+    The thresholds of all trees (``cuts``) divide the values of a feature into
+    ranges.  ``leaves`` has, for every range, the leaves of each tree that such a
+    value can reach, as the bits of ``words`` 64-bit numbers.  ``path`` is a leaf's
+    depth plus c(size), the path length a row ending there is charged.
     """
-    n_trees = int(nodes["tree"].max()) + 1
-    width = int(nodes["node"].max()) + 1
-    cells = n_trees * width
-    feature = np.full(cells, -1, dtype=np.int32)
-    threshold = np.zeros(cells)
-    left = np.zeros(cells, dtype=np.int32)
-    right = np.zeros(cells, dtype=np.int32)
-    path = np.zeros(cells)
-    g = nodes["tree"].to_numpy() * width + nodes["node"].to_numpy()
-    feature[g] = nodes["feature"].to_numpy()
-    threshold[g] = nodes["threshold"].to_numpy()
-    left[g] = nodes["left"].to_numpy()
-    right[g] = nodes["right"].to_numpy()
-    path[g] = nodes["depth"].to_numpy() + average_path_length(nodes["size"].to_numpy())
     roots = nodes[nodes["node"] == 0].sort_values("tree")
-    return {"n_trees": n_trees, "width": width, "feature": feature, "threshold": threshold,
-            "left": left, "right": right, "path": path,
-            "lo": np.stack([np.asarray(v, dtype=float) for v in roots["lo"]]),
-            "hi": np.stack([np.asarray(v, dtype=float) for v in roots["hi"]])}
-
-
-def path_lengths(x: np.ndarray, f: dict, max_depth: int) -> np.ndarray:
+    lo, hi = (np.stack([np.asarray(v, dtype=float) for v in roots[c]]) for c in ("lo", "hi"))
+    cuts = [np.unique(nodes["threshold"][nodes["feature"] == k]) for k in range(lo.shape[1])]
+    words = -(-int((nodes["feature"] < 0).groupby(nodes["tree"]).sum().max()) // 64)
+    leaves = [np.zeros((len(c) + 1, len(roots) * words), dtype=np.uint64) for c in cuts]
+    path = np.zeros(len(roots) * words * 64)
+    for t, (_, tree) in enumerate(nodes.sort_values(["tree", "node"]).groupby("tree")):
+        feature, threshold, left, right = (tree[c].to_numpy() for c in ("feature", "threshold", "left", "right"))
+        charged = tree["depth"].to_numpy() + average_path_length(tree["size"].to_numpy())
+        leaf = t * words * 64
+        stack = [(0, [(0, len(c) + 1) for c in cuts])]
+        while stack:
+            node, ranges = stack.pop()
+            k = feature[node]
+            if k >= 0:
+                cut = int(np.searchsorted(cuts[k], threshold[node])) + 1
+                first, end = ranges[k]
+                stack.append((left[node], [*ranges[:k], (first, min(cut, end)), *ranges[k + 1:]]))
+                stack.append((right[node], [*ranges[:k], (max(cut, first), end), *ranges[k + 1:]]))
+                continue
+            for table, (first, end) in zip(leaves, ranges):
+                table[first:end, leaf // 64] |= np.uint64(1 << leaf % 64)
+            path[leaf] = charged[node]
+            leaf += 1
+    return {"cuts": cuts, "leaves": leaves, "path": path, "lo": lo, "hi": hi}
+
+
+def path_lengths(x: np.ndarray, f: dict) -> np.ndarray:
     """(rows x trees) path lengths of the rows of ``x`` in every tree."""
-    m, n_feat = x.shape
-    base = (np.arange(f["n_trees"], dtype=np.int64) * f["width"])[None, :]
-    g = np.repeat(base, m, axis=0)
-    flat = x.ravel()
-    row_start = (np.arange(m, dtype=np.int64) * n_feat)[:, None]
-    for _ in range(max_depth + 1):
-        feat = f["feature"].take(g)
-        internal = feat >= 0
-        if not internal.any():
-            break
-        xi = flat.take(row_start + np.maximum(feat, 0))
-        child = np.where(xi < f["threshold"].take(g), f["left"].take(g), f["right"].take(g))
-        g = np.where(internal, base + child, g)
-    h = f["path"].take(g)
+    # In each tree a row ends in the one leaf that all its features can reach.
+    ends = None
+    for k, (cuts, leaves) in enumerate(zip(f["cuts"], f["leaves"])):
+        reached = leaves.take(np.searchsorted(cuts, x[:, k], side="right"), axis=0)
+        ends = reached if ends is None else np.bitwise_and(ends, reached, out=ends)
+    word = np.flatnonzero(ends)
+    bit = np.frexp(ends.ravel()[word].astype(float))[1] - 1
+    h = f["path"].take(word % ends.shape[1] * 64 + bit).reshape(len(x), len(f["lo"]))
     # A value beyond the tree's sample range in any feature would be cut
     # off by the first split drawn over the extended range, so the row is
     # isolated at depth 1 in that tree.
-    outside = ((x[:, None, :] < f["lo"][None, :, :])
-               | (x[:, None, :] > f["hi"][None, :, :])).any(axis=2)
-    return np.where(outside, 1.0, h)
+    for k in range(x.shape[1]):
+        h[(x[:, k, None] < f["lo"][:, k]) | (x[:, k, None] > f["hi"][:, k])] = 1.0
+    return h
 
 
 def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
                key: str = "item_id") -> DataFrame:
-    """Adds ``score`` to every row by walking the broadcast forest in Arrow
-    batches: all trees advance together, one level per step."""
+    """Adds ``score`` to every row by looking its leaves up in the broadcast
+    forest, in Arrow batches."""
     feats = list(features)
     spark = df.sparkSession
     psi = nodes.attrs["psi"]
-    max_depth = nodes.attrs["max_depth"]
     forest = spark.sparkContext.broadcast(_pack(nodes))
     c_psi = float(average_path_length([psi])[0]) or 1.0
 
     def score(batches):
         f = forest.value
         for pdf in batches:
-            h = path_lengths(pdf[feats].to_numpy(dtype=float), f, max_depth)
+            h = path_lengths(pdf[feats].to_numpy(dtype=float), f)
             out = pdf[[key]].copy()
             out["score"] = np.power(2.0, -h.mean(axis=1) / c_psi)
             yield out
@@ -232,13 +234,12 @@ def score_rows(df: DataFrame, nodes: pd.DataFrame, features=FEATURES,
 
 def forest_score(spark: SparkSession, nodes: pd.DataFrame, features=FEATURES) -> Column:
     """The score of each row as a column, for rows with any other columns."""
-    max_depth = nodes.attrs["max_depth"]
     forest = spark.sparkContext.broadcast(_pack(nodes))
     c_psi = float(average_path_length([nodes.attrs["psi"]])[0]) or 1.0
 
     @F.pandas_udf("double")
     def score(*columns: pd.Series) -> pd.Series:
-        h = path_lengths(np.column_stack([c.to_numpy(float) for c in columns]), forest.value, max_depth)
+        h = path_lengths(np.column_stack([c.to_numpy(float) for c in columns]), forest.value)
         return pd.Series(np.power(2.0, -h.mean(axis=1) / c_psi))
 
     return score(*[F.col(c).cast("double") for c in features])
